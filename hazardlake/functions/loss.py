@@ -54,7 +54,7 @@ def parse_loss_rounded(text: Column) -> Column:
     has_suffix = suffix.isin("K", "M", "B")
     rest = F.trim(F.substring(text, F.lit(1), F.length(text) - 1))
     scaled = F.rint(F.when(rest.rlike(NUMBER_PATTERN), rest.try_cast("double")) * _multiplier(suffix))
-    plain = F.when(text.rlike(INTEGER_PATTERN), F.trim(text, " \t\n\r\x0b\f").try_cast("bigint"))
+    plain = F.when(text.rlike(INTEGER_PATTERN), F.trim(text, F.lit(" \t\n\r\x0b\f")).try_cast("bigint"))
     return (F.when(text.isNull() | (text == ""), F.lit(None).cast("bigint"))
             .when(has_suffix, scaled.try_cast("bigint"))
             .otherwise(plain))

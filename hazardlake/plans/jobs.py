@@ -7,13 +7,21 @@ into a fresh folder under the session's checkpoint root and return what they wro
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazardlake.functions import classify as cls
+from hazardlake.functions import dates, fields
 from hazardlake.functions import loss as lossf
+from hazardlake.operators import gazetteer as gaz
+from hazardlake.operators import locations as locs
 from hazardlake.plans import analytics
+from hazardlake.plans import warehouse as wh
 from hazardlake.plans.facts import report_facts
+from hazardlake.sources import packets, profiles, quakes
+from hazardlake.session import fresh_folder
 from hazardlake.tables import read_table
 
 
@@ -75,3 +83,258 @@ def kpi_totals(spark: SparkSession, data_dir: str, start_date=None, end_date=Non
 
 def kpi_cards(spark: SparkSession, data_dir: str, start_date=None, end_date=None) -> DataFrame:
     return analytics.kpi_cards(kpi_totals(spark, data_dir, start_date, end_date))
+
+
+# ---------------------------------------------------------------- feeds
+
+def _packets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "event_packets")
+
+
+def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "country_profiles")
+
+
+def normalize_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = _packets(spark, data_dir)
+    return p.select("packet_id", F.col("event.event_type").alias("raw_type"),
+                    cls.normalize_type(F.col("event.event_type")).alias("disaster_type"))
+
+
+def parse_event_date(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    p = _packets(spark, data_dir)
+    return p.select("packet_id", F.col("temporal.start_date").alias("start_date"),
+                    dates.parse_event_date(F.col("temporal.start_date"), dates.as_of_column(as_of)).alias("event_time"))
+
+
+def impact_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = _packets(spark, data_dir)
+    return p.select("packet_id", fields.packet_fatalities(F.col("impact.deaths")).alias("fatalities"),
+                    fields.packet_affected(F.col("impact.injured"), F.col("impact.displaced")).alias("affected"))
+
+
+def pick_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = _packets(spark, data_dir)
+    return p.select("packet_id", fields.pick_location(F.col("spatial.primary_location"),
+                                                      F.col("spatial.affected_locations")).alias("location_text"))
+
+
+def filter_packets(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    p = packets.with_skip_reason(_packets(spark, data_dir), dates.as_of_column(as_of))
+    return p.select("packet_id", "timestamp", "kept", "skip_reason")
+
+
+def normalize_packets(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    recs = packets.normalize_packets(_packets(spark, data_dir), dates.as_of_column(as_of))
+    return recs.select("source_event_id", "timestamp", "event_time", "disaster_type", "location_text",
+                       "fatalities", "affected", "source_name")
+
+
+def filter_profile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.filter_profile_rows(_profiles(spark, data_dir)).select(
+        "resource_name", "year", "country", "iso3", "type_name", "subtype_name", "total_deaths",
+        "total_affected", "damage_adjusted_usd", "damage_original_usd", "year_num")
+
+
+def filter_profile_dates(spark: SparkSession, data_dir: str, start_date=None, end_date=None) -> DataFrame:
+    valid = profiles.filter_profile_rows(_profiles(spark, data_dir))
+    return profiles.filter_profile_dates(valid, start_date, end_date).select(
+        "resource_name", "country", "type_name", "year_num", "event_date")
+
+
+def profile_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.profile_labels(profiles.filter_profile_rows(_profiles(spark, data_dir)))
+
+
+def raw_payload(spark: SparkSession, data_dir: str) -> DataFrame:
+    valid = profiles.filter_profile_rows(_profiles(spark, data_dir))
+    return profiles.raw_payload(valid).select(
+        "resource_name", "year", "raw_json", F.size(F.json_object_keys("raw_json")).alias("member_count"))
+
+
+def format_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = _profiles(spark, data_dir)
+    damage = lossf.profile_damage(F.col("damage_adjusted_usd"), F.col("damage_original_usd"))
+    return p.select("damage_adjusted_usd", "damage_original_usd", lossf.format_loss(damage).alias("economic_loss"))
+
+
+def normalize_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    valid = profiles.filter_profile_rows(_profiles(spark, data_dir))
+    return profiles.normalize_profiles(valid).drop("raw_json")
+
+
+def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "quake_responses")
+
+
+def scan_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quakes.scan_geojson(_responses(spark, data_dir)).select(*quakes.SCAN_COLUMNS)
+
+
+def epoch_to_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = quakes.scan_geojson(_responses(spark, data_dir))
+    return f.select("response_id", "position", "time", dates.epoch_to_time(F.col("time")).alias("event_time"))
+
+
+def normalize_quakes(spark: SparkSession, data_dir: str) -> DataFrame:
+    recs = quakes.normalize_quakes(quakes.scan_geojson(_responses(spark, data_dir)))
+    return recs.select("response_id", "position", "source_event_id", "event_time", "location_text", "latitude",
+                       "longitude", "magnitude_value", "disaster_type", "magnitude_unit", "source_name")
+
+
+def filter_quakes(spark: SparkSession, data_dir: str, start=None, end=None, min_magnitude: float = 4.0,
+                  as_of=None) -> DataFrame:
+    recs = quakes.normalize_quakes(quakes.scan_geojson(_responses(spark, data_dir)))
+    return quakes.filter_quakes(recs, start, end, min_magnitude, as_of).select(
+        "response_id", "position", "source_event_id", "event_time", "magnitude_value")
+
+
+def join_quake_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = quakes.scan_geojson(_responses(spark, data_dir))
+    joined = quakes.join_quake_losses(f, read_table(spark, data_dir, "quake_details"),
+                                      read_table(spark, data_dir, "loss_documents"))
+    return joined.select("response_id", "position", F.col("id").alias("source_event_id"), "loss_url",
+                         "fatalities", "economic_loss")
+
+
+# ---------------------------------------------------------------- gazetteer lookups and locations
+
+def _gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "gazetteer")
+
+
+def _codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "country_codes")
+
+
+def geocode(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gaz.geocode(_raw(spark, data_dir), _gazetteer(spark, data_dir))
+
+
+def resolve_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gaz.resolve_country(_raw(spark, data_dir), _gazetteer(spark, data_dir), _codes(spark, data_dir))
+
+
+def geo_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gaz.place_distance(_raw(spark, data_dir), _gazetteer(spark, data_dir))
+
+
+def known_locations(gazetteer: DataFrame) -> DataFrame:
+    """One known location per distinct gazetteer point, id = 0-based rank by (latitude, longitude).
+
+    The gazetteer is a fixed-size reference table, so ranking its distinct points in one window is bounded.
+    """
+    pts = gazetteer.select("latitude", "longitude").distinct()
+    w = Window.orderBy("latitude", "longitude")
+    return pts.select((F.row_number().over(w) - 1).cast("bigint").alias("location_id"), "latitude", "longitude")
+
+
+def radius_join(spark: SparkSession, data_dir: str, radius_m: float = 1_000.0) -> DataFrame:
+    gz = _gazetteer(spark, data_dir)
+    probes = gaz.geocode(_raw(spark, data_dir), gz).where(
+        F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    return locs.nearest_known(probes, known_locations(gz), radius_m)
+
+
+def _timed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = _raw(spark, data_dir).where(F.col("event_time").isNotNull())
+    placed = gaz.fill_coordinates(gaz.attach_place(raw, _gazetteer(spark, data_dir)))
+    return gaz.attach_country(placed, _codes(spark, data_dir))
+
+
+def upsert_locations(spark: SparkSession, data_dir: str, radius_m: float = 1_000.0) -> DataFrame:
+    reports = _timed_reports(spark, data_dir).select(
+        "staging_id", "ingested_at", "latitude", "longitude", "location_text", "country_iso3")
+    return locs.snap_locations(reports, radius_m)
+
+
+# ---------------------------------------------------------------- warehouse load
+
+def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "load_ledger")
+
+
+def scan_pending(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wh.pending(_raw(spark, data_dir), _ledger(spark, data_dir))
+
+
+def oldest_pending(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:
+    return wh.oldest_pending(wh.pending(_raw(spark, data_dir), _ledger(spark, data_dir)), n)
+
+
+def transform_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = wh.transform_staging(_raw(spark, data_dir), _gazetteer(spark, data_dir), _codes(spark, data_dir))
+    return out.select("staging_id", "economic_loss_usd", "latitude", "longitude", "country_iso3", "disaster_group",
+                      F.col("class_type").alias("disaster_type"), "disaster_subtype", "magnitude_value",
+                      F.col("magnitude_unit_inferred").alias("magnitude_unit"))
+
+
+def validate_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = wh.validate(_raw(spark, data_dir))
+    return out.select("staging_id", F.col("reject_reason").isNull().alias("valid"), "reject_reason")
+
+
+def _load(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
+    warehouse = fresh_folder(spark, "warehouse")
+    results = wh.run_load(spark, _raw(spark, data_dir), _ledger(spark, data_dir), _gazetteer(spark, data_dir),
+                          _codes(spark, data_dir), warehouse)
+    return results, warehouse
+
+
+def run_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _load(spark, data_dir)[0]
+
+
+def _loaded_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    _, warehouse = _load(spark, data_dir)
+    return spark.read.parquet(os.path.join(warehouse, name))
+
+
+def load_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _loaded_table(spark, data_dir, "event_fact").drop("event_month")
+
+
+def load_magnitudes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _loaded_table(spark, data_dir, "magnitude_dim")
+
+
+def load_source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _loaded_table(spark, data_dir, "source_audit_dim").drop("ingest_timestamp")
+
+
+def load_junction(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _loaded_table(spark, data_dir, "event_source_junction")
+
+
+def mark_processed(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, warehouse = _load(spark, data_dir)
+    before = _ledger(spark, data_dir)
+    after = before.unionByName(spark.read.parquet(os.path.join(warehouse, "load_ledger")))
+    return wh.ledger_status(_raw(spark, data_dir), before, after)
+
+
+def etl_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wh.etl_summary(_ledger(spark, data_dir))
+
+
+def write_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    facts = report_facts(_raw(spark, data_dir))
+    path = os.path.join(fresh_folder(spark, "event-fact"), "event_fact")
+    wh.write_facts(facts, path)
+    back = spark.read.parquet(path)
+    return (back.groupBy("event_month").agg(F.count(F.lit(1)).alias("fact_count"),
+                                            F.min("event_time").alias("min_event_time"),
+                                            F.max("event_time").alias("max_event_time"))
+            .orderBy("event_month"))
+
+
+def upsert_event_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = cls.classify_disaster(F.col("disaster_type"))
+    triples = _raw(spark, data_dir).select(c["disaster_group"].alias("disaster_group"),
+                                           c["disaster_type"].alias("disaster_type"),
+                                           c["disaster_subtype"].alias("disaster_subtype"))
+    return wh.upsert_event_types(wh.seed_event_types(spark), triples)
+
+
+def disaster_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.disaster_groups(upsert_event_types(spark, data_dir))
