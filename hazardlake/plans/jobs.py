@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from hazardlake.functions import classify as cls
 from hazardlake.functions import dates, fields
 from hazardlake.functions import loss as lossf
+from hazardlake.operators import dedup
 from hazardlake.operators import gazetteer as gaz
 from hazardlake.operators import locations as locs
 from hazardlake.plans import analytics
 from hazardlake.plans import warehouse as wh
 from hazardlake.plans.facts import report_facts
 from hazardlake.sources import packets, profiles, quakes
-from hazardlake.session import fresh_folder
+from hazardlake.session import cut_lineage, fresh_folder
 from hazardlake.tables import read_table
 
 
@@ -338,3 +339,95 @@ def upsert_event_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def disaster_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.disaster_groups(upsert_event_types(spark, data_dir))
+
+
+# ---------------------------------------------------------------- deduplication and the master view
+
+def dedup_candidates(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(nodes, candidates): every fact, and the facts that can match (not country-year aggregates,
+    both coordinates after the gazetteer fill), typed by classification."""
+    raw = _raw(spark, data_dir).where(F.col("event_time").isNotNull())
+    c = cls.classify_disaster(F.col("disaster_type"))
+    placed = gaz.fill_coordinates(gaz.attach_place(raw, _gazetteer(spark, data_dir)))
+    nodes = placed.select(F.col("staging_id").alias("event_id"), "event_time", "source_name",
+                          c["disaster_type"].alias("disaster_type"), "latitude", "longitude")
+    candidates = nodes.where((F.col("source_name") != profiles.SOURCE_NAME) & F.col("latitude").isNotNull()
+                             & F.col("longitude").isNotNull())
+    return nodes, candidates
+
+
+def duplicate_pairs(spark: SparkSession, data_dir: str, hours: float = 48.0, meters: float = 100_000.0) -> DataFrame:
+    _, candidates = dedup_candidates(spark, data_dir)
+    return dedup.duplicate_pairs(candidates, hours, meters)
+
+
+def elect_masters(spark: SparkSession, data_dir: str, hours: float = 48.0, meters: float = 100_000.0) -> DataFrame:
+    nodes, candidates = dedup_candidates(spark, data_dir)
+    return dedup.elect_masters(nodes, candidates, hours, meters)
+
+
+def _clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cut_lineage(elect_masters(spark, data_dir))
+
+
+def dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    clusters = _clusters(spark, data_dir)
+    facts = report_facts(_raw(spark, data_dir)).drop("is_master_event")
+    folder = fresh_folder(spark, "dedup")
+    snapshot = facts.join(clusters.select("event_id", "is_master_event", "master_event_id", "cluster_size"), "event_id")
+    wh.write_facts(snapshot, os.path.join(folder, "event_fact"))
+    junction = clusters.select("event_id", "master_event_id").join(
+        facts.select("event_id", "event_time"), "event_id")
+    (junction.select(F.coalesce("master_event_id", "event_id").alias("event_id"),
+                     F.col("event_id").alias("source_record_id"), F.lit(1.0).alias("contribution_weight"))
+     .write.mode("errorifexists").parquet(os.path.join(folder, "event_source_junction")))
+    back = spark.read.parquet(os.path.join(folder, "event_fact"))
+    return back.select("event_id", "is_master_event", "master_event_id", F.col("cluster_size").cast("bigint"))
+
+
+def event_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    clusters = _clusters(spark, data_dir)
+    src = _raw(spark, data_dir).select(F.col("staging_id").alias("event_id"), "source_name")
+    members = clusters.join(src, "event_id").select(
+        F.coalesce("master_event_id", "event_id").alias("master"), "source_name")
+    per_master = members.groupBy("master").agg(F.array_sort(F.collect_set("source_name")).alias("sources"),
+                                                F.count(F.lit(1)).alias("report_count"))
+    return per_master.select(F.col("master").alias("event_id"), "sources", "report_count")
+
+
+def monthly_by_group_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    clusters = _clusters(spark, data_dir).select("event_id", F.col("is_master_event").alias("is_master"))
+    facts = report_facts(_raw(spark, data_dir)).join(clusters, "event_id").withColumn(
+        "is_master_event", F.col("is_master"))
+    return analytics.monthly_by_group(analytics.filter_master_events(facts))
+
+
+def master_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Master facts with type, location (first writer wins), magnitude and sources."""
+    reports = _timed_reports(spark, data_dir)
+    located = locs.snap_locations(reports.select("staging_id", "ingested_at", "latitude", "longitude",
+                                                 "location_text", "country_iso3"))
+    facts = report_facts(_raw(spark, data_dir))
+    src = _raw(spark, data_dir).select(F.col("staging_id").alias("event_id"), "source_name")
+    loc = located.select(F.col("staging_id").alias("event_id"), "location_name", "country_iso3",
+                         "latitude", "longitude")
+    return (facts.join(loc, "event_id", "left").join(src, "event_id", "left")
+            .select("event_id", "event_time", F.lit(None).cast("timestamp").alias("event_time_end"),
+                    "fatalities_total", "economic_loss_usd", "affected_total", "disaster_group", "disaster_type",
+                    "disaster_subtype", "location_name", F.lit(None).cast("string").alias("city"),
+                    F.lit(None).cast("string").alias("state"), "country_iso3", "latitude", "longitude",
+                    "magnitude", F.when(F.col("magnitude").isNotNull(), F.col("magnitude_unit")).alias("magnitude_unit"),
+                    F.when(F.col("source_name").isNotNull(), F.array("source_name"))
+                    .otherwise(F.array().cast("array<string>")).alias("sources")))
+
+
+def master_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return master_view(spark, data_dir)
+
+
+def recent_events(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    return analytics.recent_events(master_view(spark, data_dir), n)
+
+
+def format_report(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    return analytics.format_report(recent_events(spark, data_dir, n))
