@@ -18,10 +18,11 @@ from hazardlake.functions import loss as lossf
 from hazardlake.operators import dedup
 from hazardlake.operators import gazetteer as gaz
 from hazardlake.operators import locations as locs
+from hazardlake.operators import web
 from hazardlake.plans import analytics
 from hazardlake.plans import warehouse as wh
 from hazardlake.plans.facts import report_facts
-from hazardlake.sources import packets, profiles, quakes
+from hazardlake.sources import packets, profiles, quakes, staging
 from hazardlake.session import cut_lineage, fresh_folder
 from hazardlake.tables import read_table
 
@@ -431,3 +432,175 @@ def recent_events(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
 
 def format_report(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     return analytics.format_report(recent_events(spark, data_dir, n))
+
+
+# ---------------------------------------------------------------- web extraction
+
+def _hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "search_hits")
+
+
+def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "crawled_pages")
+
+
+def _answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "model_responses")
+
+
+def unwrap_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return web.resolve_hits(_hits(spark, data_dir)).select("request_id", "rank", "url", "domain")
+
+
+def top_search_hits(spark: SparkSession, data_dir: str, max_urls: int = 5) -> DataFrame:
+    return web.top_search_hits(_hits(spark, data_dir), max_urls)
+
+
+def scan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return web.scan_pages(_pages(spark, data_dir), _hits(spark, data_dir))
+
+
+def extract_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return web.extract_paragraphs(scan_pages(spark, data_dir))
+
+
+def number_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return web.number_paragraphs(extract_paragraphs(spark, data_dir))
+
+
+def context_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return web.context_batches(extract_paragraphs(spark, data_dir))
+
+
+def extract_search_hits(spark: SparkSession, data_dir: str, max_urls: int = 5) -> DataFrame:
+    return web.extract_search_hits(web.result_page_html(_hits(spark, data_dir)), max_urls)
+
+
+def parse_model_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    return web.model_events(_answers(spark, data_dir)).select(*web.PARSED_COLUMNS)
+
+
+def build_packets(spark: SparkSession, data_dir: str) -> DataFrame:
+    packets_df = web.build_packets(web.model_events(_answers(spark, data_dir)), _hits(spark, data_dir))
+    return packets_df.select("request_id", "attempt", "event_index", "packet_id", "event_type", "severity",
+                             "confidence", "start_date", "is_ongoing", "primary_location", "num_locations", "deaths",
+                             "injured", "displaced", "total_affected", "source_url", "source_domain", "priority",
+                             "requires_time_normalization")
+
+
+def extract_events(spark: SparkSession, data_dir: str, model=None) -> DataFrame:
+    """Model answers for every request context: a live ``model`` when given, else the recorded answers.
+
+    Recorded answers are the persisted output of earlier model calls; each context is paired with its
+    request's latest attempt.
+    """
+    contexts = context_batches(spark, data_dir)
+    topics = _hits(spark, data_dir).groupBy("request_id").agg(F.min("topic").alias("topic"))
+    if model is not None:
+        return web.call_model(contexts.join(topics, "request_id", "left"), model)
+    answers = web.latest_attempts(_answers(spark, data_dir))
+    return (contexts.join(answers, "request_id", "left")
+            .select("request_id", "paragraph_count", "attempt", "model_name", "response_text", "responded_at"))
+
+
+def extraction_funnel(spark: SparkSession, data_dir: str, max_urls: int = 5, as_of=None) -> DataFrame:
+    hits = _hits(spark, data_dir)
+    paragraphs = extract_paragraphs(spark, data_dir)
+    events = web.model_events(_answers(spark, data_dir))
+    return web.extraction_funnel(hits, web.top_search_hits(hits, max_urls), paragraphs,
+                                 web.context_batches(paragraphs), events, web.build_packets(events, hits),
+                                 dates.as_of_column(as_of))
+
+
+def pages_to_packets(spark: SparkSession, data_dir: str, max_urls: int = 5, as_of=None, model=None) -> DataFrame:
+    """The whole web chain per request: hits, pages, paragraphs, context, answer, events, packets.
+
+    Only requests whose pages yielded context reach the model; the packets of each request's latest
+    attempt are returned in the event-packet message layout.
+    """
+    hits = _hits(spark, data_dir)
+    top = web.top_search_hits(hits, max_urls)
+    pages = _pages(spark, data_dir).join(top.select("request_id", "rank"), ["request_id", "rank"], "left_semi")
+    contexts = web.context_batches(web.extract_paragraphs(web.scan_pages(pages, hits)))
+    if model is not None:
+        topics = hits.groupBy("request_id").agg(F.min("topic").alias("topic"))
+        answers = web.call_model(contexts.join(topics, "request_id", "left"), model)
+    else:
+        answers = web.latest_attempts(_answers(spark, data_dir)).join(
+            contexts.select("request_id"), "request_id", "left_semi")
+    built = web.build_packets(web.model_events(answers), hits)
+    return web.packet_messages(built, dates.as_of_column(as_of))
+
+
+# ---------------------------------------------------------------- ingestion into staging
+
+def _staging_target(spark: SparkSession) -> str:
+    return os.path.join(fresh_folder(spark, "staging"), "raw_events")
+
+
+def _ingest(spark: SparkSession, data_dir: str, records: DataFrame) -> DataFrame:
+    """Stage the distinct records that raw_events does not hold yet; returns the appended rows."""
+    written, _ = staging.stage(staging.to_record_schema(records), _raw(spark, data_dir), _staging_target(spark))
+    return written
+
+
+def ingest_quake_responses(spark: SparkSession, data_dir: str, start=None, end=None, min_magnitude: float = 4.0,
+                           as_of=None) -> DataFrame:
+    responses = _responses(spark, data_dir)
+    quarantine = quakes.quarantined_bodies(responses)
+    quarantine.write.mode("errorifexists").parquet(fresh_folder(spark, "quake-quarantine"))
+    recs = quakes.quake_records(responses, read_table(spark, data_dir, "quake_details"),
+                                read_table(spark, data_dir, "loss_documents"), start, end, min_magnitude, as_of)
+    written = _ingest(spark, data_dir, recs)
+    return written.select("source_event_id", "event_time", "location_text", "latitude", "longitude",
+                          "magnitude_value", "fatalities", "economic_loss", "staging_id", "raw_json")
+
+
+def upsert_quake_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge every landed response into a feature table (in a fresh folder) and return the current rows."""
+    folder = fresh_folder(spark, "quake-features")
+    versions = quakes.merge_feature_versions(None, quakes.feature_versions(_responses(spark, data_dir)))
+    versions.write.mode("errorifexists").parquet(os.path.join(folder, "versions"))
+    stored = spark.read.parquet(os.path.join(folder, "versions"))
+    return quakes.current_features(stored)
+
+
+def ingest_country_profiles(spark: SparkSession, data_dir: str, start_date=None, end_date=None) -> DataFrame:
+    recs = profiles.profile_records(_profiles(spark, data_dir), start_date, end_date)
+    written = _ingest(spark, data_dir, recs)
+    return written.select("source_event_id", "event_time", "location_text", "disaster_type", "fatalities",
+                          "affected", "economic_loss", "staging_id", "raw_json")
+
+
+def ingest_web_packets(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    recs = packets.normalize_packets(_packets(spark, data_dir), dates.as_of_column(as_of))
+    written = _ingest(spark, data_dir, recs)
+    return written.select("source_event_id", "event_time", "disaster_type", "location_text", "fatalities",
+                          "affected", "staging_id", "raw_json")
+
+
+def stage_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage every raw_events row as a new submission into an empty staging table."""
+    submissions = staging.to_record_schema(_raw(spark, data_dir))
+    target = _staging_target(spark)
+    empty = spark.createDataFrame([], staging.STAGING_DDL)
+    written, _ = staging.stage(submissions, empty, target, staging.FULL_FIELDS)
+    return written.withColumn("processed", F.lit(False))
+
+
+def union_sources(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Records the three feeds would stage into an empty staging table, side by side in one schema."""
+    quake = staging.distinct_records(staging.to_record_schema(quakes.quake_records(
+        _responses(spark, data_dir), read_table(spark, data_dir, "quake_details"),
+        read_table(spark, data_dir, "loss_documents"), as_of=as_of)))
+    prof = staging.distinct_records(staging.to_record_schema(profiles.profile_records(_profiles(spark, data_dir))))
+    pkt = staging.distinct_records(staging.to_record_schema(
+        packets.normalize_packets(_packets(spark, data_dir), dates.as_of_column(as_of))))
+    both = quake.unionByName(prof).unionByName(pkt)
+    return both.drop("raw_json")
+
+
+def export_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = os.path.join(fresh_folder(spark, "export"), "records")
+    staging.export_json(_raw(spark, data_dir), out)
+    return staging.read_export(spark, out)
