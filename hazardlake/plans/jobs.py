@@ -24,7 +24,8 @@ from hazardlake.plans import warehouse as wh
 from hazardlake.plans.facts import report_facts
 from hazardlake.sources import packets, profiles, quakes, staging
 from hazardlake.session import cut_lineage, fresh_folder
-from hazardlake.tables import read_table
+from hazardlake.streaming import streams
+from hazardlake.tables import read_table, table_path
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -604,3 +605,29 @@ def export_json(spark: SparkSession, data_dir: str) -> DataFrame:
     out = os.path.join(fresh_folder(spark, "export"), "records")
     staging.export_json(_raw(spark, data_dir), out)
     return staging.read_export(spark, out)
+
+
+# ---------------------------------------------------------------- streams
+
+def stream_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = fresh_folder(spark, "stream-etl")
+    path = streams.stream_etl(spark, table_path(data_dir, "raw_events"), _ledger(spark, data_dir),
+                              _gazetteer(spark, data_dir), _codes(spark, data_dir), os.path.join(folder, "warehouse"),
+                              os.path.join(folder, "checkpoint"))
+    return spark.read.parquet(path)
+
+
+def stream_packets(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    folder = fresh_folder(spark, "stream-packets")
+    target = os.path.join(folder, "raw_events")
+    streams.stream_packets(spark, table_path(data_dir, "event_packets"), _raw(spark, data_dir), target,
+                           os.path.join(folder, "checkpoint"), dates.as_of_column(as_of))
+    return spark.read.parquet(target).select("source_event_id", "event_time", "disaster_type", "location_text",
+                                             "fatalities", "affected", "staging_id", "raw_json")
+
+
+def stream_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = fresh_folder(spark, "stream-monthly")
+    out = streams.stream_monthly(spark, table_path(data_dir, "raw_events"), os.path.join(folder, "series"),
+                                 os.path.join(folder, "checkpoint"))
+    return streams.latest_snapshot(spark, out).orderBy("time_bucket", "disaster_group")
