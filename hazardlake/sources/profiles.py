@@ -153,12 +153,16 @@ def _workbook_rows(batches):
         yield pd.DataFrame(out, columns=["resource_name", *PROFILE_COLUMNS])
 
 
-def scan_profile_xlsx(spark: SparkSession, path: str) -> DataFrame:
-    """First sheet of every workbook under ``path``; workbooks that cannot be opened are skipped.
+def scan_profile_xlsx(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
+    """First sheet of every workbook under ``path`` (optionally only files matching ``glob``).
 
-    Files are read as binary rows and parsed inside the tasks, one workbook at a time.
+    Files are read as binary rows and parsed inside the tasks, one workbook at a time; files that are
+    not readable workbooks are skipped.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path)
+    reader = spark.read.format("binaryFile")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    files = reader.load(path)
     return files.select("path", "content").mapInPandas(_workbook_rows, PROFILE_DDL)
 
 
