@@ -209,7 +209,7 @@ def append_new(df: DataFrame, path: str, keys: list[str], partition_by: str | No
     """Append the rows whose keys the table at ``path`` does not hold yet (idempotent append)."""
     existing = _read_or_none(df.sparkSession, path)
     if existing is not None:
-        df = df.join(existing.select(*keys), keys, "left_anti")
+        df = df.join(existing.select(*keys), keys, "left_anti").select(*df.columns)
     writer = df.write.mode("append")
     if partition_by:
         df = df.repartition(partition_by)
@@ -229,8 +229,9 @@ def run_load(spark: SparkSession, raw: DataFrame, ledger: DataFrame, gazetteer:
     full_ledger = ledger.select("staging_id", "batch_id", "status", "processed_at")
     if own is not None:
         full_ledger = full_ledger.unionByName(own)
-    stored = _read_or_none(spark, os.path.join(warehouse, "event_fact"))
-    frame = load_frame(pending(raw, full_ledger), gazetteer, country_codes, stored)
+    # Fact keys are staging ids, so a stored fact with a pending row's key was written by an interrupted
+    # run of that same row: it is resumed (the keyed appends skip it), not rejected as a duplicate.
+    frame = load_frame(pending(raw, full_ledger), gazetteer, country_codes)
     locations = cut_lineage(location_assignments(frame))
     types_path = os.path.join(warehouse, "event_type_dim")
     types = _read_or_none(spark, types_path)
