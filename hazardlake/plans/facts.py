@@ -29,11 +29,12 @@ def classified(raw: DataFrame) -> DataFrame:
                             "disaster_subtype": c["disaster_subtype"]})
 
 
-def report_facts(raw: DataFrame) -> DataFrame:
+def report_facts(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One master fact per report with an event time, without dimension keys.
 
     Columns: event_id, event_time, event_month, disaster_group, disaster_type, disaster_subtype,
-    fatalities_total, economic_loss_usd, affected_total, magnitude, magnitude_unit, is_master_event.
+    fatalities_total, economic_loss_usd, affected_total, magnitude, magnitude_unit, is_master_event,
+    then the ``keep`` columns unchanged.
     """
     c = classify_disaster(F.col("disaster_type"))
     return (raw.where(F.col("event_time").isNotNull())
@@ -47,4 +48,4 @@ def report_facts(raw: DataFrame) -> DataFrame:
                     F.col("magnitude_value").alias("magnitude"),
                     infer_magnitude_unit(F.col("magnitude_value"), F.col("magnitude_unit"),
                                          c["disaster_type"]).alias("magnitude_unit"),
-                    F.lit(True).alias("is_master_event")))
+                    F.lit(True).alias("is_master_event"), *(keep or [])))

@@ -404,23 +404,32 @@ def monthly_by_group_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.monthly_by_group(analytics.filter_master_events(facts))
 
 
+def _placed_facts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(facts, locations) from one scan of the staging rows: fact columns with the source name, and each
+    report's location (first writer wins) after the gazetteer fill."""
+    placed = _timed_reports(spark, data_dir)
+    facts = report_facts(placed.select("staging_id", "event_time", "disaster_type", "fatalities", "economic_loss",
+                                       "affected", "magnitude_value", "magnitude_unit", "source_name"),
+                         keep=["source_name"])
+    located = locs.snap_locations(placed.select("staging_id", "ingested_at", "latitude", "longitude",
+                                                "location_text", "country_iso3"))
+    return facts, located.select(F.col("staging_id").alias("event_id"), "location_name", "country_iso3",
+                                 "latitude", "longitude")
+
+
+def _master_columns(df: DataFrame) -> DataFrame:
+    return df.select("event_id", "event_time", F.lit(None).cast("timestamp").alias("event_time_end"),
+                     "fatalities_total", "economic_loss_usd", "affected_total", "disaster_group", "disaster_type",
+                     "disaster_subtype", "location_name", F.lit(None).cast("string").alias("city"),
+                     F.lit(None).cast("string").alias("state"), "country_iso3", "latitude", "longitude",
+                     "magnitude", F.when(F.col("magnitude").isNotNull(), F.col("magnitude_unit")).alias("magnitude_unit"),
+                     F.array("source_name").alias("sources"))
+
+
 def master_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Master facts with type, location (first writer wins), magnitude and sources."""
-    reports = _timed_reports(spark, data_dir)
-    located = locs.snap_locations(reports.select("staging_id", "ingested_at", "latitude", "longitude",
-                                                 "location_text", "country_iso3"))
-    facts = report_facts(_raw(spark, data_dir))
-    src = _raw(spark, data_dir).select(F.col("staging_id").alias("event_id"), "source_name")
-    loc = located.select(F.col("staging_id").alias("event_id"), "location_name", "country_iso3",
-                         "latitude", "longitude")
-    return (facts.join(loc, "event_id", "left").join(src, "event_id", "left")
-            .select("event_id", "event_time", F.lit(None).cast("timestamp").alias("event_time_end"),
-                    "fatalities_total", "economic_loss_usd", "affected_total", "disaster_group", "disaster_type",
-                    "disaster_subtype", "location_name", F.lit(None).cast("string").alias("city"),
-                    F.lit(None).cast("string").alias("state"), "country_iso3", "latitude", "longitude",
-                    "magnitude", F.when(F.col("magnitude").isNotNull(), F.col("magnitude_unit")).alias("magnitude_unit"),
-                    F.when(F.col("source_name").isNotNull(), F.array("source_name"))
-                    .otherwise(F.array().cast("array<string>")).alias("sources")))
+    """Master facts with type, location (first writer wins), magnitude and sources (one audit row each)."""
+    facts, located = _placed_facts(spark, data_dir)
+    return _master_columns(facts.join(located, "event_id", "left"))
 
 
 def master_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -428,7 +437,10 @@ def master_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recent_events(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    return analytics.recent_events(master_view(spark, data_dir), n)
+    """The newest n masters; the facts are cut to the top n before their locations are joined."""
+    facts, located = _placed_facts(spark, data_dir)
+    top = facts.orderBy(F.col("event_time").desc(), F.col("event_id").asc()).limit(n)
+    return analytics.recent_events(top.join(located, "event_id", "left"), n)
 
 
 def format_report(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:

@@ -79,3 +79,48 @@ def test_master_election_equals_union_find(spark, sf_small):
         "master_event_id": [None if m == e else m for m, e in zip(nodes["master"], nodes["event_id"])],
     })
     assert_same(jobs.elect_masters(spark, sf_small), expected)
+
+
+def _expected_masters(data_dir):
+    sql = reference_sql.all_sql()
+    raw = duckdb_result(data_dir, "SELECT staging_id, event_time, fatalities, affected, source_name FROM raw_events "
+                                  "WHERE event_time IS NOT NULL")
+    cls = duckdb_result(data_dir, sql["classify_disaster"])
+    lossd = duckdb_result(data_dir, sql["parse_loss"])
+    unit = duckdb_result(data_dir, sql["infer_magnitude_unit"])
+    reports = _reports(data_dir).sort_values(["ingested_at", "staging_id"])
+    created, loc_of = [], {}
+    for r in reports.itertuples(index=False):
+        has_point = not (pd.isna(r.latitude) or pd.isna(r.longitude))
+        loc = None
+        if has_point:
+            loc = next((c for c in created if c[2] is not None
+                        and haversine(r.latitude, r.longitude, c[2], c[3]) <= 1000.0), None)
+        if loc is None:
+            loc = (r.staging_id, r.location_text, r.latitude if has_point else None,
+                   r.longitude if has_point else None, None if pd.isna(r.country_iso3) else r.country_iso3)
+            created.append(loc)
+        loc_of[r.staging_id] = loc
+    m = raw.merge(cls, on="staging_id").merge(lossd, on="staging_id").merge(unit, on="staging_id")
+    return pd.DataFrame({
+        "event_id": m["staging_id"], "event_time": m["event_time"], "event_time_end": None,
+        "fatalities_total": m["fatalities"], "economic_loss_usd": m["economic_loss_usd"],
+        "affected_total": m["affected"], "disaster_group": m["disaster_group"], "disaster_type": m["disaster_type"],
+        "disaster_subtype": m["disaster_subtype"],
+        "location_name": [loc_of[i][1] for i in m["staging_id"]], "city": None, "state": None,
+        "country_iso3": [loc_of[i][4] for i in m["staging_id"]],
+        "latitude": [loc_of[i][2] for i in m["staging_id"]], "longitude": [loc_of[i][3] for i in m["staging_id"]],
+        "magnitude": m["magnitude_value"],
+        "magnitude_unit": [None if pd.isna(v) else u for v, u in zip(m["magnitude_value"], m["magnitude_unit"])],
+        "sources": [[s] for s in m["source_name"]],
+    })
+
+
+def test_master_view_and_recent_events(spark, sf_small):
+    expected = _expected_masters(sf_small)
+    assert_same(jobs.master_events(spark, sf_small), expected)
+    top = expected.sort_values(["event_time", "event_id"], ascending=[False, True]).head(10).copy()
+    top.insert(0, "rank", range(1, len(top) + 1))
+    cols = ["rank", "event_id", "event_time", "disaster_group", "disaster_type", "location_name", "country_iso3",
+            "fatalities_total", "economic_loss_usd"]
+    assert_same(jobs.recent_events(spark, sf_small), top[cols])
