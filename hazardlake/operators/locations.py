@@ -11,9 +11,12 @@ decides at least the earliest undecided point; each round is checkpointed to cut
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazardlake.operators.skew import salted_join
 from hazardlake.operators.spatial import within_radius
 from hazardlake.session import cut_lineage
 
@@ -49,19 +52,20 @@ def _first_writer_points(points: DataFrame, radius_m: float) -> DataFrame:
     pairs = within_radius(pts, pts, radius_m).where(F.col("p_ord") < F.col("t_ord"))
     edges = cut_lineage(pairs.select(F.col("p_pid").alias("src"), F.col("t_pid").alias("dst")))
     undecided = cut_lineage(points.select("pid"))
-    creators = None
+    rounds = []
     while undecided.take(1):
+        # Edges among undecided points, re-derived from the checkpointed edge table each round.
         live = (edges.join(undecided.withColumnRenamed("pid", "src"), "src", "left_semi")
                 .join(undecided.withColumnRenamed("pid", "dst"), "dst", "left_semi"))
-        roots = undecided.join(live.select(F.col("dst").alias("pid")), "pid", "left_anti")
+        roots = cut_lineage(undecided.join(live.select(F.col("dst").alias("pid")), "pid", "left_anti"))
         covered = live.join(roots.withColumnRenamed("pid", "src"), "src", "left_semi").select(F.col("dst").alias("pid"))
-        roots = cut_lineage(roots)
-        creators = roots if creators is None else cut_lineage(creators.unionByName(roots))
         undecided = cut_lineage(undecided.join(roots, "pid", "left_anti").join(covered, "pid", "left_anti"))
-        edges = live
-    if creators is None:
-        return points.select("pid", F.lit(False).alias("is_creator"))
-    return points.select("pid").join(creators.withColumn("is_creator", F.lit(True)), "pid", "left") \
+        rounds.append(roots)
+    flags = points.select("pid", F.lit(False).alias("is_creator"))
+    if not rounds:
+        return flags
+    creators = reduce(DataFrame.unionByName, rounds).withColumn("is_creator", F.lit(True))
+    return points.select("pid").join(creators, "pid", "left") \
         .select("pid", F.coalesce("is_creator", F.lit(False)).alias("is_creator"))
 
 
@@ -78,8 +82,8 @@ def snap_locations(reports: DataFrame, radius_m: float = SNAP_RADIUS_M) -> DataF
     located = reports.where(has_point)
     # Distinct points, each keyed by its first report; later reports at the same point never create.
     points = (located.groupBy("latitude", "longitude")
-              .agg(F.min(order).alias("ord"))
-              .select(F.col("ord.staging_id").alias("pid"), "ord", "latitude", "longitude"))
+              .agg(F.min(order).alias("ord"), F.count(F.lit(1)).alias("n"))
+              .select(F.col("ord.staging_id").alias("pid"), "ord", "latitude", "longitude", "n"))
     points = cut_lineage(points)
     flags = _first_writer_points(points, radius_m)
     creators = points.join(flags.where("is_creator"), "pid", "left_semi")
@@ -88,13 +92,14 @@ def snap_locations(reports: DataFrame, radius_m: float = SNAP_RADIUS_M) -> DataF
                          creators.select("pid", "ord", "latitude", "longitude"), radius_m)
     assigned = (near.groupBy(F.col("p_pid").alias("pid"))
                 .agg(F.min_by(F.col("t_pid"), F.col("t_ord")).alias("location_id")))
-    point_loc = points.join(assigned, "pid").select("latitude", "longitude", "location_id")
+    point_loc = points.join(assigned, "pid").select("latitude", "longitude", "location_id", "n")
     # Location attributes come from the creating report.
     attrs = reports.select(F.col("staging_id").alias("location_id"), F.col("location_text").alias("location_name"),
                            F.col("country_iso3").alias("loc_country"),
                            F.col("latitude").alias("loc_latitude"), F.col("longitude").alias("loc_longitude"))
-    with_point = (located.select("staging_id", "latitude", "longitude")
-                  .join(point_loc, ["latitude", "longitude"], "inner")
+    # Back to the reports; a point holding a large share of them is salted across tasks.
+    with_point = (salted_join(located.select("staging_id", "latitude", "longitude"), point_loc,
+                              ["latitude", "longitude"], "n", "staging_id")
                   .select("staging_id", "location_id", F.lit(True).alias("pt")))
     without_point = reports.where(~has_point).select("staging_id", F.col("staging_id").alias("location_id"),
                                                      F.lit(False).alias("pt"))

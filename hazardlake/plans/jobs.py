@@ -485,10 +485,6 @@ def context_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return web.context_batches(extract_paragraphs(spark, data_dir))
 
 
-def extract_search_hits(spark: SparkSession, data_dir: str, max_urls: int = 5) -> DataFrame:
-    return web.extract_search_hits(web.result_page_html(_hits(spark, data_dir)), max_urls)
-
-
 def parse_model_output(spark: SparkSession, data_dir: str) -> DataFrame:
     return web.model_events(_answers(spark, data_dir)).select(*web.PARSED_COLUMNS)
 

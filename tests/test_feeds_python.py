@@ -152,24 +152,6 @@ def test_top_search_hits(spark, sf_small):
     assert_same(jobs.top_search_hits(spark, sf_small), top_hits(hits(sf_small)))
 
 
-def test_extract_search_hits_round_trip(spark, sf_small):
-    h = hits(sf_small)
-    out = []
-    for rid, g in h.sort_values(["request_id", "rank"]).groupby("request_id"):
-        pos = 0
-        for r in g.itertuples(index=False):
-            addr = r.href if r.href is not None else r.link
-            if addr in (None, ""):
-                continue
-            pos += 1
-            if pos > 5:
-                break
-            url, dom = unwrap(addr)
-            out.append((rid, pos, url, r.title or "", r.body or "", dom))
-    expected = pd.DataFrame(out, columns=["request_id", "position", "url", "title", "snippet", "domain"])
-    assert_same(jobs.extract_search_hits(spark, sf_small), expected)
-
-
 def pages_with_paragraphs(data_dir):
     pages = duckdb_result(data_dir, "SELECT p.request_id, p.rank, p.url, coalesce(h.title, p.title, '') AS title, "
                                     "p.domain, p.html FROM crawled_pages p LEFT JOIN search_hits h "
