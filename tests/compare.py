@@ -49,9 +49,9 @@ def rows(df: pd.DataFrame) -> list:
 
 
 def assert_same(spark_df, expected: pd.DataFrame):
-    got = spark_df.toPandas()
-    assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
-    g, e = rows(got), rows(expected)
+    assert list(spark_df.columns) == list(expected.columns), (list(spark_df.columns), list(expected.columns))
+    g = sorted((tuple(_norm(x) for x in r) for r in spark_df.collect()), key=repr)
+    e = rows(expected)
     assert len(g) == len(e), (len(g), len(e))
     diffs = [(a, b) for a, b in zip(g, e) if a != b]
     assert not diffs, diffs[:5]

@@ -76,7 +76,8 @@ def test_master_election_equals_union_find(spark, sf_small):
     expected = pd.DataFrame({
         "event_id": nodes["event_id"], "cluster_id": cluster_id, "cluster_size": size,
         "is_master_event": nodes["master"] == nodes["event_id"],
-        "master_event_id": [None if m == e else m for m, e in zip(nodes["master"], nodes["event_id"])],
+        "master_event_id": pd.Series([None if m == e else int(m) for m, e in zip(nodes["master"], nodes["event_id"])],
+                                     dtype=object, index=nodes.index),
     })
     assert_same(jobs.elect_masters(spark, sf_small), expected)
 
