@@ -45,19 +45,33 @@ def oldest_pending(pending_rows: DataFrame, n: int | None = 1000) -> DataFrame:
     """The n pending rows with the smallest (ingested_at, staging_id), with their 1-based position.
 
     The top n is taken per partition before a single small sort; ``n=None`` ranks every pending row
-    with a range-partitioned sort instead.
+    with a range-partitioned sort and per-partition offsets instead.
     """
     order = [F.col("ingested_at").asc(), F.col("staging_id").asc()]
     base = pending_rows.select("staging_id", "ingested_at")
     if n is None:
-        ranked = base.orderBy(*order).withColumn("position", F.monotonically_increasing_id())
-        w = Window.orderBy("position")
-        return ranked.select("staging_id", "ingested_at", F.row_number().over(w).cast("int").alias("position"))
+        return global_positions(base, order)
     top = base.orderBy(*order).limit(n)
     return top.select("staging_id", "ingested_at", F.row_number().over(Window.orderBy(*order)).cast("int")
                       .alias("position"))
 
 
+def global_positions(df: DataFrame, order: list) -> DataFrame:
+    """1-based position of every row in a total order, without funnelling rows through one task.
+
+    The range-partitioned sort is checkpointed (its partition boundaries are sampled, so they must not be
+    recomputed); each row's position is its partition's offset - the sizes of all earlier partitions,
+    a table of one row per partition - plus its rank inside the partition.
+    """
+    placed = cut_lineage(df.orderBy(*order).withColumn("_part", F.spark_partition_id()))
+    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(
+        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
+    local = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
+    return (placed.join(F.broadcast(offsets), "_part")
+            .select(*df.columns, (F.col("_offset") + local).cast("int").alias("position")))
+
+
 # ---------------------------------------------------------------- cleaning
 
 def type_id(group, type_, subtype) -> F.Column:
@@ -246,8 +260,9 @@ def run_load(spark: SparkSession, raw: DataFrame, ledger: DataFrame, gazetteer:
         ["location_id"])
     append_new(magnitude_rows(frame), os.path.join(warehouse, "magnitude_dim"), ["magnitude_id"])
     append_new(audit_rows(frame), os.path.join(warehouse, "source_audit_dim"), ["source_record_id"])
-    append_new(fact_rows(frame, locations), os.path.join(warehouse, "event_fact"), ["event_id", "event_time"],
-               partition_by="event_month")
+    # event_month leads the key so the anti-join against stored facts reads only the batch's months.
+    append_new(fact_rows(frame, locations), os.path.join(warehouse, "event_fact"),
+               ["event_month", "event_id", "event_time"], partition_by="event_month")
     append_new(junction_rows(frame), os.path.join(warehouse, "event_source_junction"),
                ["event_id", "source_record_id"])
     next_batch = full_ledger.agg(F.coalesce(F.max("batch_id"), F.lit(0)) + 1).first()[0]
