@@ -309,6 +309,18 @@ def load_junction(spark: SparkSession, data_dir: str) -> DataFrame:
     return _loaded_table(spark, data_dir, "event_source_junction")
 
 
+def monthly_by_group_loaded(spark: SparkSession, data_dir: str, start_date=None, end_date=None,
+                            disaster_group=None) -> DataFrame:
+    """The dashboard series served from the star schema: load the pending reports, then read the
+    month-partitioned fact table joined to the type dimension, pruning months by the date filter."""
+    _, warehouse = _load(spark, data_dir)
+    facts = spark.read.parquet(os.path.join(warehouse, "event_fact"))
+    types = spark.read.parquet(os.path.join(warehouse, "event_type_dim"))
+    masters = analytics.filter_master_events(analytics.loaded_masters(facts, types), start_date, end_date,
+                                             disaster_group)
+    return analytics.monthly_by_group(masters)
+
+
 def mark_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     _, warehouse = _load(spark, data_dir)
     before = _ledger(spark, data_dir)

@@ -111,3 +111,15 @@ def test_oldest_pending_without_limit_ranks_everything(spark, sf_small):
     assert ranked.count() == pending.count()
     assert same_rows(ranked.where("position <= 1000"), first)
     assert dt.datetime is not None
+
+
+def test_series_from_the_star_schema_equals_series_over_pending_rows(spark, sf_small):
+    from hazardlake.plans import analytics
+    raw = read_table(spark, sf_small, "raw_events")
+    pending = wh.pending(raw, read_table(spark, sf_small, "load_ledger"))
+    want = analytics.monthly_by_group(jobs.report_facts(pending))
+    assert same_rows(jobs.monthly_by_group_loaded(spark, sf_small), want)
+    want_q = analytics.monthly_by_group(analytics.filter_master_events(
+        jobs.report_facts(pending), "2020-01-01", "2022-06-30", "Geophysical"))
+    got_q = jobs.monthly_by_group_loaded(spark, sf_small, "2020-01-01", "2022-06-30", "Geophysical")
+    assert same_rows(got_q, want_q)
