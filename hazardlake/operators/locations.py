@@ -69,13 +69,29 @@ def _first_writer_points(points: DataFrame, radius_m: float) -> DataFrame:
         .select("pid", F.coalesce("is_creator", F.lit(False)).alias("is_creator"))
 
 
-def snap_locations(reports: DataFrame, radius_m: float = SNAP_RADIUS_M) -> DataFrame:
+SNAP_COLUMNS = ("staging_id", "location_id", "created", "location_name", "country_iso3", "latitude", "longitude",
+                "geocoded")
+
+
+def _earliest_known(points: DataFrame, existing: DataFrame, radius_m: float) -> DataFrame:
+    """pid -> the earliest stored location (by created_at, location_id) within the radius, for points that have one."""
+    known = existing.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
+        "location_id", "created_at", "latitude", "longitude")
+    small = known.limit(LOCATION_BROADCAST_ROWS + 1).count() <= LOCATION_BROADCAST_ROWS
+    pairs = within_radius(points.select("pid", "latitude", "longitude"), known, radius_m, broadcast_targets=small)
+    return (pairs.groupBy(F.col("p_pid").alias("pid"))
+            .agg(F.min_by(F.col("t_location_id"), F.struct("t_created_at", "t_location_id")).alias("location_id")))
+
+
+def snap_locations(reports: DataFrame, radius_m: float = SNAP_RADIUS_M, existing: DataFrame | None = None) -> DataFrame:
     """Assign every report a location, creating one where no earlier location lies within the radius.
 
     ``reports``: staging_id, ingested_at, latitude, longitude, location_text, country_iso3. Arrival order
     is (ingested_at, staging_id). A report missing a coordinate always creates a location without a point.
-    Returns staging_id, location_id, created, location_name, country_iso3, latitude, longitude, geocoded;
-    location_id is the creating report's staging_id.
+    ``existing`` is the stored location dimension (location_id, location_name, country_iso3, latitude,
+    longitude, created_at); its locations are earlier than every report and are matched first.
+    Returns staging_id, location_id, created, location_name, country_iso3, latitude, longitude, geocoded,
+    created_at; location_id is the creating report's staging_id.
     """
     order = F.struct("ingested_at", "staging_id")
     has_point = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
@@ -85,18 +101,32 @@ def snap_locations(reports: DataFrame, radius_m: float = SNAP_RADIUS_M) -> DataF
               .agg(F.min(order).alias("ord"), F.count(F.lit(1)).alias("n"))
               .select(F.col("ord.staging_id").alias("pid"), "ord", "latitude", "longitude", "n"))
     points = cut_lineage(points)
-    flags = _first_writer_points(points, radius_m)
-    creators = points.join(flags.where("is_creator"), "pid", "left_semi")
+    prior = None
+    fresh = points
+    if existing is not None:
+        # Points near a stored location reuse it and never create, so they do not block later points.
+        prior = cut_lineage(_earliest_known(points, existing, radius_m))
+        fresh = points.join(prior, "pid", "left_anti")
+    flags = _first_writer_points(fresh, radius_m)
+    creators = fresh.join(flags.where("is_creator"), "pid", "left_semi")
     # Each point's location: the earliest creator within range (a creator's is itself).
-    near = within_radius(points.select("pid", "latitude", "longitude"),
+    near = within_radius(fresh.select("pid", "latitude", "longitude"),
                          creators.select("pid", "ord", "latitude", "longitude"), radius_m)
     assigned = (near.groupBy(F.col("p_pid").alias("pid"))
                 .agg(F.min_by(F.col("t_pid"), F.col("t_ord")).alias("location_id")))
+    if prior is not None:
+        assigned = assigned.unionByName(prior)
     point_loc = points.join(assigned, "pid").select("latitude", "longitude", "location_id", "n")
-    # Location attributes come from the creating report.
+    # Location attributes come from the creating report, or from the stored dimension.
     attrs = reports.select(F.col("staging_id").alias("location_id"), F.col("location_text").alias("location_name"),
                            F.col("country_iso3").alias("loc_country"),
-                           F.col("latitude").alias("loc_latitude"), F.col("longitude").alias("loc_longitude"))
+                           F.col("latitude").alias("loc_latitude"), F.col("longitude").alias("loc_longitude"),
+                           F.col("ingested_at").alias("created_at"))
+    if existing is not None:
+        stored = existing.select("location_id", "location_name", F.col("country_iso3").alias("loc_country"),
+                                 F.col("latitude").alias("loc_latitude"), F.col("longitude").alias("loc_longitude"),
+                                 "created_at")
+        attrs = stored.unionByName(attrs.join(stored.select("location_id"), "location_id", "left_anti"))
     # Back to the reports; a point holding a large share of them is salted across tasks.
     with_point = (salted_join(located.select("staging_id", "latitude", "longitude"), point_loc,
                               ["latitude", "longitude"], "n", "staging_id")
@@ -109,4 +139,4 @@ def snap_locations(reports: DataFrame, radius_m: float = SNAP_RADIUS_M) -> DataF
         "location_name", F.col("loc_country").alias("country_iso3"),
         F.when(F.col("pt"), F.col("loc_latitude")).alias("latitude"),
         F.when(F.col("pt"), F.col("loc_longitude")).alias("longitude"),
-        (F.col("pt") & F.col("loc_latitude").isNotNull()).alias("geocoded"))
+        (F.col("pt") & F.col("loc_latitude").isNotNull()).alias("geocoded"), "created_at")

@@ -248,7 +248,7 @@ def _timed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_locations(spark: SparkSession, data_dir: str, radius_m: float = 1_000.0) -> DataFrame:
     reports = _timed_reports(spark, data_dir).select(
         "staging_id", "ingested_at", "latitude", "longitude", "location_text", "country_iso3")
-    return locs.snap_locations(reports, radius_m)
+    return locs.snap_locations(reports, radius_m).select(*locs.SNAP_COLUMNS)
 
 
 # ---------------------------------------------------------------- warehouse load

@@ -169,11 +169,11 @@ def load_results(frame: DataFrame) -> DataFrame:
                         F.when(ok, F.lit(True)).alias("is_master_event"))
 
 
-def location_assignments(frame: DataFrame, radius_m: float = 1_000.0) -> DataFrame:
-    """snap_locations over the successful rows of a load frame."""
+def location_assignments(frame: DataFrame, radius_m: float = 1_000.0, existing: DataFrame | None = None) -> DataFrame:
+    """snap_locations over the successful rows of a load frame, after the stored locations."""
     reports = frame.where(F.col("status") == "success").select(
         "staging_id", "ingested_at", "latitude", "longitude", "location_text", "country_iso3")
-    return snap_locations(reports, radius_m)
+    return snap_locations(reports, radius_m, existing)
 
 
 def fact_rows(frame: DataFrame, locations: DataFrame) -> DataFrame:
@@ -246,7 +246,8 @@ def run_load(spark: SparkSession, raw: DataFrame, ledger: DataFrame, gazetteer:
     # Fact keys are staging ids, so a stored fact with a pending row's key was written by an interrupted
     # run of that same row: it is resumed (the keyed appends skip it), not rejected as a duplicate.
     frame = load_frame(pending(raw, full_ledger), gazetteer, country_codes)
-    locations = cut_lineage(location_assignments(frame))
+    stored_locations = _read_or_none(spark, os.path.join(warehouse, "location_dim"))
+    locations = cut_lineage(location_assignments(frame, existing=stored_locations))
     types_path = os.path.join(warehouse, "event_type_dim")
     types = _read_or_none(spark, types_path)
     types = seed_event_types(spark) if types is None else types
@@ -256,7 +257,7 @@ def run_load(spark: SparkSession, raw: DataFrame, ledger: DataFrame, gazetteer:
     append_new(locations.where("created").select(
         "location_id", "location_name", F.lit(None).cast("string").alias("city"),
         F.lit(None).cast("string").alias("state"), "country_iso3", "latitude", "longitude", "geocoded",
-        F.lit(None).cast("string").alias("geocode_confidence")), os.path.join(warehouse, "location_dim"),
+        F.lit(None).cast("string").alias("geocode_confidence"), "created_at"), os.path.join(warehouse, "location_dim"),
         ["location_id"])
     append_new(magnitude_rows(frame), os.path.join(warehouse, "magnitude_dim"), ["magnitude_id"])
     append_new(audit_rows(frame), os.path.join(warehouse, "source_audit_dim"), ["source_record_id"])

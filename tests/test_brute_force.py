@@ -125,3 +125,20 @@ def test_master_view_and_recent_events(spark, sf_small):
     cols = ["rank", "event_id", "event_time", "disaster_group", "disaster_type", "location_name", "country_iso3",
             "fatalities_total", "economic_loss_usd"]
     assert_same(jobs.recent_events(spark, sf_small), top[cols])
+
+
+def test_snapping_in_two_loads_equals_one(spark, sf_small):
+    from pyspark.sql import functions as F
+
+    from hazardlake.operators.locations import SNAP_COLUMNS, snap_locations
+    reports = jobs._timed_reports(spark, sf_small).select(
+        "staging_id", "ingested_at", "latitude", "longitude", "location_text", "country_iso3").cache()
+    cut = reports.selectExpr("percentile_approx(ingested_at, 0.5)").first()[0]
+    first = snap_locations(reports.where(F.col("ingested_at") < F.lit(cut))).cache()
+    stored = first.where("created").select("location_id", "location_name", "country_iso3", "latitude", "longitude",
+                                           "created_at")
+    second = snap_locations(reports.where(F.col("ingested_at") >= F.lit(cut)), existing=stored)
+    both = first.select(*SNAP_COLUMNS).unionByName(second.select(*SNAP_COLUMNS))
+    once = jobs.upsert_locations(spark, sf_small)
+    assert both.count() == once.count()
+    assert both.exceptAll(once).count() == 0 and once.exceptAll(both).count() == 0
