@@ -26,13 +26,13 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
         spread = (both.join(labels.withColumnRenamed("node", "a"), "a")
                   .groupBy(F.col("b").alias("node")).agg(F.min("label").alias("nbr")))
         step = (labels.join(spread, "node", "left")
-                .select("node", F.least("label", F.coalesce("nbr", "label")).alias("label")))
-        jumped = (step.join(step.select(F.col("node").alias("label"), F.col("label").alias("hop")), "label", "left")
-                  .select("node", F.least("label", F.coalesce("hop", "label")).alias("label")))
-        jumped = cut_lineage(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
+                .select("node", F.col("label").alias("old"), F.least("label", F.coalesce("nbr", "label")).alias("label")))
+        hops = step.select(F.col("node").alias("label"), F.col("label").alias("hop"))
+        jumped = (step.join(hops, "label", "left")
+                  .select("node", "old", F.least("label", F.coalesce("hop", "label")).alias("label")))
+        # The change flag travels with the checkpoint, so the convergence test is a scan, not a join.
+        labels = cut_lineage(jumped.select("node", "label", (F.col("label") != F.col("old")).alias("changed")))
+        if not labels.where("changed").take(1):
             return labels.select("node", F.col("label").alias("component"))
+        labels = labels.drop("changed")
     raise RuntimeError(f"connected components did not converge in {MAX_ROUNDS} rounds")

@@ -50,9 +50,10 @@ def fill_coordinates(df: DataFrame, zero_is_missing: bool = False) -> DataFrame:
     if zero_is_missing:
         missing = missing | (lat == 0) | (lon == 0)
     use_hit = missing & F.col("g_latitude").isNotNull()
-    return (df.withColumn("geocoded", use_hit)
-            .withColumn("latitude", F.when(use_hit, F.col("g_latitude")).otherwise(lat))
-            .withColumn("longitude", F.when(use_hit, F.col("g_longitude")).otherwise(lon)))
+    # One projection, so both coordinates are decided on the original values.
+    return df.withColumns({"geocoded": use_hit,
+                           "latitude": F.when(use_hit, F.col("g_latitude")).otherwise(lat),
+                           "longitude": F.when(use_hit, F.col("g_longitude")).otherwise(lon)})
 
 
 def attach_country(df: DataFrame, country_codes: DataFrame) -> DataFrame:

@@ -116,7 +116,8 @@ def snap_locations(reports: DataFrame, radius_m: float = SNAP_RADIUS_M, existing
                 .agg(F.min_by(F.col("t_pid"), F.col("t_ord")).alias("location_id")))
     if prior is not None:
         assigned = assigned.unionByName(prior)
-    point_loc = points.join(assigned, "pid").select("latitude", "longitude", "location_id", "n")
+    # Checkpointed: the salted join reads it twice (hot-key scan and join).
+    point_loc = cut_lineage(points.join(assigned, "pid").select("latitude", "longitude", "location_id", "n"))
     # Location attributes come from the creating report, or from the stored dimension.
     attrs = reports.select(F.col("staging_id").alias("location_id"), F.col("location_text").alias("location_name"),
                            F.col("country_iso3").alias("loc_country"),

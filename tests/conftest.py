@@ -30,6 +30,7 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
-@pytest.fixture(scope="session")
-def sf_small(data_root):
-    return os.path.join(data_root, "sf0.01")
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def sf_small(request, data_root):
+    """The 0.01 scale tables, and their small copy with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root, request.param)
