@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardlake.functions import classify as cls
@@ -223,13 +223,10 @@ def geo_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def known_locations(gazetteer: DataFrame) -> DataFrame:
-    """One known location per distinct gazetteer point, id = 0-based rank by (latitude, longitude).
-
-    The gazetteer is a fixed-size reference table, so ranking its distinct points in one window is bounded.
-    """
+    """One known location per distinct gazetteer point, id = 0-based rank by (latitude, longitude)."""
     pts = gazetteer.select("latitude", "longitude").distinct()
-    w = Window.orderBy("latitude", "longitude")
-    return pts.select((F.row_number().over(w) - 1).cast("bigint").alias("location_id"), "latitude", "longitude")
+    ranked = wh.global_positions(pts, [F.col("latitude").asc(), F.col("longitude").asc()])
+    return ranked.select((F.col("position") - 1).cast("bigint").alias("location_id"), "latitude", "longitude")
 
 
 def radius_join(spark: SparkSession, data_dir: str, radius_m: float = 1_000.0) -> DataFrame:

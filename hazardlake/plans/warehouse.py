@@ -226,7 +226,9 @@ def append_new(df: DataFrame, path: str, keys: list[str], partition_by: str | No
         df = df.join(existing.select(*keys), keys, "left_anti").select(*df.columns)
     writer = df.write.mode("append")
     if partition_by:
-        df = df.repartition(partition_by)
+        # Rebalance on the partition column: rows of one value meet in few files, and adaptive execution
+        # splits a value too large for one task into several (no month is written by a single task).
+        df = df.hint("rebalance", partition_by)
         writer = df.write.mode("append").partitionBy(partition_by)
     writer.parquet(path)
 
@@ -302,12 +304,16 @@ def etl_summary(ledger: DataFrame) -> DataFrame:
 
 
 def write_facts(facts: DataFrame, path: str) -> None:
-    """Write facts partitioned by event_month; rewriting a month replaces it instead of duplicating it."""
+    """Write facts partitioned by event_month; rewriting a month replaces it instead of duplicating it.
+
+    Rows are rebalanced on the month, so each month lands in few files, and adaptive execution splits a
+    month too large for one task; files are sorted by event_time for row-group statistics.
+    """
     spark = facts.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        facts.repartition("event_month").sortWithinPartitions("event_time").write.mode("overwrite") \
+        facts.hint("rebalance", "event_month").sortWithinPartitions("event_time").write.mode("overwrite") \
             .partitionBy("event_month").parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
