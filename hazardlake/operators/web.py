@@ -148,10 +148,6 @@ def context_batches(pages: DataFrame, limit: int = CONTEXT_PARAGRAPHS) -> DataFr
                        F.to_json("items").alias("context_json"))
 
 
-def _unescape_attr(c: Column) -> Column:
-    return decode_entities(c)
-
-
 def extract_search_hits(result_pages: DataFrame, max_urls: int = DEFAULT_MAX_URLS) -> DataFrame:
     """Parse result pages back into hits: blocks split on the result class, link, title and snippet.
 
@@ -164,7 +160,7 @@ def extract_search_hits(result_pages: DataFrame, max_urls: int = DEFAULT_MAX_URL
     title = F.regexp_extract("block", r'<a class="result__a"[^>]*>(.*?)</a>', 1)
     snippet = F.regexp_extract("block", r'<a class="result__snippet"[^>]*>(.*?)</a>', 1)
     hits = parts.select("request_id", "block_no", has_link.alias("has_link"),
-                        _unescape_attr(link).alias("href"), decode_entities(title).alias("title"),
+                        decode_entities(link).alias("href"), decode_entities(title).alias("title"),
                         decode_entities(snippet).alias("snippet")).where(F.col("has_link") & (F.col("href") != ""))
     url = unwrap_redirect(F.col("href"))
     ranked = first_k_per_group(hits, ["request_id"], [F.col("block_no").asc()], max_urls, salt_by=F.col("block_no"))

@@ -22,13 +22,6 @@ RECORD_DDL = (
 STAGING_COLUMNS = ("staging_id", "source_name") + RECORD_FIELDS + ("ingested_at",)
 
 
-def classified(raw: DataFrame) -> DataFrame:
-    """Adds disaster_group / classified type / subtype (as disaster_group, class_type, disaster_subtype)."""
-    c = classify_disaster(F.col("disaster_type"))
-    return raw.withColumns({"disaster_group": c["disaster_group"], "class_type": c["disaster_type"],
-                            "disaster_subtype": c["disaster_subtype"]})
-
-
 def report_facts(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One master fact per report with an event time, without dimension keys.
 
