@@ -123,3 +123,37 @@ def test_series_from_the_star_schema_equals_series_over_pending_rows(spark, sf_s
         jobs.report_facts(pending), "2020-01-01", "2022-06-30", "Geophysical"))
     got_q = jobs.monthly_by_group_loaded(spark, sf_small, "2020-01-01", "2022-06-30", "Geophysical")
     assert same_rows(got_q, want_q)
+
+
+def test_transform_staging_is_its_steps_joined(spark, sf_small):
+    parts = [jobs.parse_loss(spark, sf_small), jobs.geocode(spark, sf_small).drop("geocoded"),
+             jobs.resolve_country(spark, sf_small), jobs.classify_disaster(spark, sf_small),
+             jobs.infer_magnitude_unit(spark, sf_small)]
+    want = parts[0]
+    for p in parts[1:]:
+        want = want.join(p, "staging_id")
+    got = jobs.transform_staging(spark, sf_small)
+    assert same_rows(got, want.select(*got.columns))
+
+
+def test_numbered_paragraphs_follow_pages(spark, sf_small):
+    pages = jobs.extract_paragraphs(spark, sf_small)
+    numbered = jobs.number_paragraphs(spark, sf_small)
+    assert numbered.count() == pages.agg(F.sum("total_paragraphs")).first()[0]
+    back = numbered.groupBy("request_id", "rank").agg(
+        F.array_sort(F.collect_list(F.struct("position", "text"))).alias("p"))
+    rebuilt = back.select("request_id", "rank", F.transform("p", lambda x: x["text"]).alias("paragraphs"))
+    assert same_rows(rebuilt, pages.select("request_id", "rank", "paragraphs"))
+    assert numbered.where(F.col("paragraph_id") != F.concat(F.lit("PARAGRAPH_"), F.col("position"))).count() == 0
+
+
+def test_filter_packets_reasons(spark, sf_small):
+    as_of = "2026-06-01 00:00:00"
+    flagged = jobs.filter_packets(spark, sf_small, as_of=as_of)
+    packets = read_table(spark, sf_small, "event_packets")
+    assert flagged.count() == packets.count()
+    kept = jobs.normalize_packets(spark, sf_small, as_of=as_of)
+    assert flagged.where("kept").count() == kept.count()
+    assert flagged.where("kept <> (skip_reason IS NULL)").count() == 0
+    wrong_type = packets.where("packet_type IS NULL OR packet_type <> 'discrete_disaster_event'").count()
+    assert flagged.where("skip_reason = 'packet_type'").count() == wrong_type
