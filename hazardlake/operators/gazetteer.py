@@ -14,6 +14,19 @@ from hazardlake.functions.geo import haversine_m
 from hazardlake.functions.loss import strip_space
 from hazardlake.tables import bounded_broadcast
 
+# Built-in ISO2 -> ISO3 pairs used when no code table is supplied.
+DEFAULT_COUNTRY_CODES = [
+    ("US", "USA"), ("IN", "IND"), ("CN", "CHN"), ("JP", "JPN"),
+    ("GB", "GBR"), ("FR", "FRA"), ("DE", "DEU"), ("IT", "ITA"),
+    ("BR", "BRA"), ("MX", "MEX"), ("CA", "CAN"), ("AU", "AUS"),
+    ("ID", "IDN"), ("PK", "PAK"), ("BD", "BGD"), ("NP", "NPL"),
+]
+
+
+def default_country_codes(spark) -> DataFrame:
+    """The built-in code table (16 countries), for deployments without a full ISO code table."""
+    return spark.createDataFrame(DEFAULT_COUNTRY_CODES, "country_iso2 STRING, country_iso3 STRING")
+
 
 def place_key(text: Column) -> Column:
     """Lookup name: the text up to its first ',' or '(', trimmed of white space and lower-cased."""

@@ -125,3 +125,13 @@ def test_formatting(spark):
     got = df.select(formatting.with_thousands(F.col("n")), formatting.billions_text(F.col("b")),
                     formatting.millions_text(F.col("m"))).collect()
     assert [tuple(r) for r in got] == [("1,234,567", "$1.3B", "$1.3M"), ("0", "$0", "-"), ("5", "$0", "-")]
+
+
+def test_default_code_table_resolves_its_countries(spark):
+    from hazardlake.operators.gazetteer import default_country_codes, resolve_country
+    # Made-up places for the test.
+    gaz = spark.createDataFrame([("Kathmandu", 27.7, 85.3, "np", 0.9), ("Nowhere", 1.0, 1.0, "zz", 0.5)],
+                                "name string, latitude double, longitude double, country_iso2 string, importance double")
+    reports = spark.createDataFrame([(1, "Kathmandu, Nepal"), (2, "Nowhere"), (3, None)], "staging_id long, location_text string")
+    got = {r[0]: r[1] for r in resolve_country(reports, gaz, default_country_codes(spark)).collect()}
+    assert got == {1: "NPL", 2: None, 3: None}
