@@ -7,6 +7,7 @@ cells; the year, counts and damage are parsed with native expressions.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,85 +73,171 @@ def normalize_profiles(valid: DataFrame) -> DataFrame:
         F.lit(SOURCE_NAME).alias("source_name"), "raw_json")
 
 
-def scan_profile_csv(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+# A file's header layout is read once per distinct layout; more layouts than this is a malformed folder.
+MAX_HEADER_LAYOUTS = 10_000
+# Commas outside double quotes separate header fields.
+_HEADER_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+_CSV_OPTIONS = {"mode": "PERMISSIVE", "encoding": "UTF-8", "multiLine": True, "escape": '"',
+                "ignoreCorruptFiles": True}
+
+
+def _as_paths(paths: list[str] | str) -> list[str]:
+    return [paths] if isinstance(paths, str) else list(paths)
+
+
+def csv_headers(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+    """file_path, resource_name and the header fields of every readable file (first non-empty line).
+
+    The files are scanned as text in parallel; a line belongs to a file's first split when its block
+    starts at byte 0, and the earliest such line (scan order) is the header. Quoted fields are unquoted.
+    """
+    lines = (spark.read.options(ignoreCorruptFiles=True).text(_as_paths(paths))
+             .select("value", F.col("_metadata.file_path").alias("file_path"),
+                     F.col("_metadata.file_name").alias("resource_name"),
+                     F.col("_metadata.file_block_start").alias("block_start"),
+                     F.monotonically_increasing_id().alias("line_id"))
+             .where((F.col("block_start") == 0) & (F.trim(F.col("value")) != "")))
+    first = lines.groupBy("file_path", "resource_name").agg(F.min_by("value", "line_id").alias("line"))
+    fields = F.split(F.regexp_replace(F.col("line"), "^\ufeff", ""), _HEADER_SPLIT)
+    unquoted = F.transform(fields, lambda f: F.when(
+        f.rlike('^".*"$'), F.regexp_replace(F.regexp_extract(f, '^"(.*)"$', 1), '""', '"')).otherwise(f))
+    return first.select("file_path", "resource_name", unquoted.alias("header"))
+
+
+def scan_profile_csv(spark: SparkSession, paths: list[str] | str, keep_path: bool = False) -> DataFrame:
     """Header CSV files, every column as text and selected by name; bad UTF-8 is replaced.
 
-    Files whose rows cannot be parsed are skipped (``ignoreCorruptFiles``); resource_name is the file name.
+    Files are grouped by header layout and each layout is read once with a positional schema, so files
+    whose headers order the columns differently, lack some (read as null) or add others all read right.
+    Files that cannot be read are skipped (``ignoreCorruptFiles``; see ``csv_file_report``);
+    resource_name is the file name (``keep_path`` adds the full file_path). The layouts - one row each, a
+    handful per folder - go to the driver, bounded by ``MAX_HEADER_LAYOUTS``.
     """
-    reader = (spark.read.option("header", True).option("mode", "PERMISSIVE").option("encoding", "UTF-8")
-              .option("multiLine", True).option("escape", '"').option("ignoreCorruptFiles", True)
-              .schema(", ".join(f"`{c}` STRING" for c in PROFILE_COLUMNS)).option("enforceSchema", False))
-    df = reader.csv(paths)
-    return df.select(F.col("_metadata.file_name").alias("resource_name"), *PROFILE_COLUMNS)
-
-
-def _workbook_rows(batches):
-    """First sheet of each workbook as header-named text cells (Python runs per file inside the task)."""
-    import io
-    import re
-    import xml.etree.ElementTree as ET
-    import zipfile
-
-    import pandas as pd
-
-    ns = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
-          "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships"}
-
-    def col_index(ref):
-        letters = re.match(r"[A-Z]+", ref).group(0)
-        n = 0
-        for ch in letters:
-            n = n * 26 + ord(ch) - 64
-        return n - 1
-
-    def cell_text(c, shared):
-        t = c.get("t")
-        if t == "inlineStr":
-            return "".join(x.text or "" for x in c.iter(f"{{{ns['m']}}}t"))
-        v = c.find("m:v", ns)
-        if v is None or v.text is None:
-            return None
-        if t == "s":
-            return shared[int(v.text)]
-        return v.text
-
-    for pdf in batches:
-        out = []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            try:
-                zf = zipfile.ZipFile(io.BytesIO(content))
-                shared = []
-                if "xl/sharedStrings.xml" in zf.namelist():
-                    for si in ET.fromstring(zf.read("xl/sharedStrings.xml")).findall("m:si", ns):
-                        shared.append("".join(x.text or "" for x in si.iter(f"{{{ns['m']}}}t")))
-                wb = ET.fromstring(zf.read("xl/workbook.xml"))
-                first = wb.find("m:sheets/m:sheet", ns)
-                rid = first.get(f"{{{ns['r']}}}id")
-                rels = ET.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
-                target = next(r.get("Target") for r in rels if r.get("Id") == rid)
-                target = target.lstrip("/")
-                sheet_path = target if target.startswith("xl/") else "xl/" + target
-                sheet = ET.fromstring(zf.read(sheet_path))
-                grid = []
-                for row in sheet.iter(f"{{{ns['m']}}}row"):
-                    cells = {}
-                    for c in row.findall("m:c", ns):
-                        cells[col_index(c.get("r"))] = cell_text(c, shared)
-                    grid.append(cells)
-            except Exception:
-                continue
-            if not grid:
-                continue
-            header = {i: v for i, v in grid[0].items() if v}
-            position = {v: i for i, v in header.items()}
-            name = path.rsplit("/", 1)[-1]
-            for cells in grid[1:]:
-                rec = {"resource_name": name}
-                for c in PROFILE_COLUMNS:
-                    v = cells.get(position.get(c, -1))
-                    rec[c] = None if v in (None, "") else v
-                out.append(rec)
-        yield pd.DataFrame(out, columns=["resource_name", *PROFILE_COLUMNS])
+    layouts = (csv_headers(spark, paths).groupBy("header").agg(F.collect_list("file_path").alias("files"))
+               .limit(MAX_HEADER_LAYOUTS + 1).collect())
+    if len(layouts) > MAX_HEADER_LAYOUTS:
+        raise ValueError(f"more than {MAX_HEADER_LAYOUTS} distinct CSV header layouts under {paths}")
+    parts = []
+    for layout in layouts:
+        header = list(layout["header"])
+        schema = ", ".join(f"_c{i} STRING" for i in range(len(header)))
+        df = (spark.read.options(**_CSV_OPTIONS).option("header", True).option("enforceSchema", True)
+              .schema(schema).csv(layout["files"]))
+        cells = [(F.col(f"_c{header.index(c)}") if c in header else F.lit(None).cast("string")).alias(c)
+                 for c in PROFILE_COLUMNS]
+        extra = [F.col("_metadata.file_path").alias("file_path")] if keep_path else []
+        parts.append(df.select(F.col("_metadata.file_name").alias("resource_name"), *cells, *extra))
+    if not parts:
+        return spark.createDataFrame([], PROFILE_DDL + (", file_path STRING" if keep_path else ""))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def file_report(spark: SparkSession, path: str, parsed: DataFrame, glob: str | None = None) -> DataFrame:
+    """Per file under ``path``: resource_name, file_path, rows read and whether the file was skipped.
+
+    ``parsed`` holds (file_path, rows) for every file the reader could parse; listed files missing from
+    it were skipped. File contents are not read for the listing.
+    """
+    reader = spark.read.format("binaryFile")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    listing = reader.load(path).select(F.col("path").alias("file_path"),
+                                       F.regexp_extract("path", "([^/]*)$", 1).alias("resource_name"))
+    return (listing.join(parsed.select("file_path", F.col("rows").alias("_rows")), "file_path", "left")
+            .select("resource_name", "file_path", F.coalesce("_rows", F.lit(0)).cast("bigint").alias("rows"),
+                    F.col("_rows").isNull().alias("skipped")))
+
+
+def csv_file_report(spark: SparkSession, path: str) -> DataFrame:
+    """Which CSV files under ``path`` were read, with their data-row counts, and which were skipped."""
+    counts = scan_profile_csv(spark, path, keep_path=True).groupBy("file_path").agg(F.count(F.lit(1)).alias("n"))
+    parsed = (csv_headers(spark, path).select("file_path").join(counts, "file_path", "left")
+              .select("file_path", F.coalesce("n", F.lit(0)).alias("rows")))
+    return file_report(spark, path, parsed)
+
+
+def _workbook_reader(report: bool = False):
+    """The per-batch workbook parser: first sheet of each workbook as header-named text cells.
+
+    With ``report`` it yields (file_path, rows) for every workbook it could open instead. Built as a
+    closure, so it is shipped to the executors by value and needs no installed package there; Python
+    runs per file inside the task.
+    """
+    columns = PROFILE_COLUMNS
+
+    def read(batches):
+        import io
+        import re
+        import xml.etree.ElementTree as ET
+        import zipfile
+
+        import pandas as pd
+
+        ns = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
+              "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships"}
+
+        def col_index(ref):
+            letters = re.match(r"[A-Z]+", ref).group(0)
+            n = 0
+            for ch in letters:
+                n = n * 26 + ord(ch) - 64
+            return n - 1
+
+        def cell_text(c, shared):
+            t = c.get("t")
+            if t == "inlineStr":
+                return "".join(x.text or "" for x in c.iter(f"{{{ns['m']}}}t"))
+            v = c.find("m:v", ns)
+            if v is None or v.text is None:
+                return None
+            if t == "s":
+                return shared[int(v.text)]
+            return v.text
+
+        for pdf in batches:
+            out = []
+            opened = []
+            for path, content in zip(pdf["path"], pdf["content"]):
+                try:
+                    zf = zipfile.ZipFile(io.BytesIO(content))
+                    shared = []
+                    if "xl/sharedStrings.xml" in zf.namelist():
+                        for si in ET.fromstring(zf.read("xl/sharedStrings.xml")).findall("m:si", ns):
+                            shared.append("".join(x.text or "" for x in si.iter(f"{{{ns['m']}}}t")))
+                    wb = ET.fromstring(zf.read("xl/workbook.xml"))
+                    first = wb.find("m:sheets/m:sheet", ns)
+                    rid = first.get(f"{{{ns['r']}}}id")
+                    rels = ET.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
+                    target = next(r.get("Target") for r in rels if r.get("Id") == rid)
+                    target = target.lstrip("/")
+                    sheet_path = target if target.startswith("xl/") else "xl/" + target
+                    sheet = ET.fromstring(zf.read(sheet_path))
+                    grid = []
+                    for row in sheet.iter(f"{{{ns['m']}}}row"):
+                        cells = {}
+                        for c in row.findall("m:c", ns):
+                            cells[col_index(c.get("r"))] = cell_text(c, shared)
+                        grid.append(cells)
+                except Exception:
+                    continue
+                opened.append({"file_path": path, "rows": max(len(grid) - 1, 0)})
+                if not grid:
+                    continue
+                header = {i: v for i, v in grid[0].items() if v}
+                position = {v: i for i, v in header.items()}
+                name = path.rsplit("/", 1)[-1]
+                for cells in grid[1:]:
+                    rec = {"resource_name": name}
+                    for c in columns:
+                        v = cells.get(position.get(c, -1))
+                        rec[c] = None if v in (None, "") else v
+                    out.append(rec)
+            if report:
+                yield pd.DataFrame(opened, columns=["file_path", "rows"])
+            else:
+                yield pd.DataFrame(out, columns=["resource_name", *columns])
+
+    return read
 
 
 def scan_profile_xlsx(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
@@ -163,7 +250,17 @@ def scan_profile_xlsx(spark: SparkSession, path: str, glob: str | None = None) -
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     files = reader.load(path)
-    return files.select("path", "content").mapInPandas(_workbook_rows, PROFILE_DDL)
+    return files.select("path", "content").mapInPandas(_workbook_reader(), PROFILE_DDL)
+
+
+def xlsx_file_report(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
+    """Which workbooks under ``path`` were read, with their data-row counts, and which were skipped."""
+    reader = spark.read.format("binaryFile")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    parsed = reader.load(path).select("path", "content").mapInPandas(
+        _workbook_reader(report=True), "file_path STRING, rows BIGINT")
+    return file_report(spark, path, parsed, glob)
 
 
 def profile_records(rows: DataFrame, start_date=None, end_date=None) -> DataFrame:
