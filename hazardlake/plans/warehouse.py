@@ -27,6 +27,7 @@ from hazardlake.functions.loss import parse_loss
 from hazardlake.operators.gazetteer import attach_country, attach_place, fill_coordinates
 from hazardlake.operators.locations import snap_locations
 from hazardlake.session import cut_lineage
+from hazardlake.tables import bounded_broadcast
 
 TRIPLE = ("disaster_group", "disaster_type", "disaster_subtype")
 NULL_EVENT_TIME = "null_event_time"
@@ -220,10 +221,18 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def append_new(df: DataFrame, path: str, keys: list[str], partition_by: str | None = None) -> None:
-    """Append the rows whose keys the table at ``path`` does not hold yet (idempotent append)."""
+    """Append the rows whose keys the table at ``path`` does not hold yet (idempotent append).
+
+    The stored table is probed with the batch's keys (broadcast when their count is within the bound),
+    so it is scanned but never shuffled, and a key led by the partition column prunes partitions at run
+    time; only the stored keys the batch repeats - rows of an interrupted run - meet the batch in the
+    anti-join.
+    """
     existing = _read_or_none(df.sparkSession, path)
     if existing is not None:
-        df = df.join(existing.select(*keys), keys, "left_anti").select(*df.columns)
+        batch_keys = bounded_broadcast(df.select(*keys).distinct())
+        repeated = existing.select(*keys).join(batch_keys, keys, "left_semi")
+        df = df.join(repeated, keys, "left_anti").select(*df.columns)
     writer = df.write.mode("append")
     if partition_by:
         # Rebalance on the partition column: rows of one value meet in few files, and adaptive execution
