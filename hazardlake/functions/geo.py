@@ -42,6 +42,17 @@ def grid_cell(lat: Column, lon: Column, side_m: float) -> Column:
                     F.floor(z / side_m).alias("cz"))
 
 
+# The cube itself and the 13 neighbour offsets lexicographically after (0, 0, 0): for any two distinct
+# neighbouring cubes, exactly one lies in the other's half neighbourhood.
+HALF_OFFSETS = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1) if (dx, dy, dz) >= (0, 0, 0)]
+
+
+def half_neighbour_cells(cell: Column) -> Column:
+    """``cell`` and the 13 neighbouring cubes after it (14 structs), for symmetric self-joins."""
+    return F.array(*[F.struct((cell["cx"] + dx).alias("cx"), (cell["cy"] + dy).alias("cy"),
+                              (cell["cz"] + dz).alias("cz")) for dx, dy, dz in HALF_OFFSETS])
+
+
 def neighbour_cells(cell: Column) -> Column:
     """The 27 cubes around and including ``cell``, as an array of structs."""
     offsets = F.array(*[F.lit(d) for d in (-1, 0, 1)])

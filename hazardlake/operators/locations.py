@@ -49,8 +49,12 @@ def _first_writer_points(points: DataFrame, radius_m: float) -> DataFrame:
     ``points``: pid, ord (sortable arrival key), latitude, longitude. Returns pid, is_creator.
     """
     pts = points.select("pid", "ord", "latitude", "longitude")
-    pairs = within_radius(pts, pts, radius_m).where(F.col("p_ord") < F.col("t_ord"))
-    edges = cut_lineage(pairs.select(F.col("p_pid").alias("src"), F.col("t_pid").alias("dst")))
+    # Each pair of points once (half neighbourhoods), directed from the earlier point to the later.
+    pairs = within_radius(pts, pts, radius_m, half=True).where(
+        (F.col("p_pid") != F.col("t_pid")) & (~F.col("same_cell") | (F.col("p_ord") < F.col("t_ord"))))
+    p_first = F.col("p_ord") < F.col("t_ord")
+    edges = cut_lineage(pairs.select(F.when(p_first, F.col("p_pid")).otherwise(F.col("t_pid")).alias("src"),
+                                     F.when(p_first, F.col("t_pid")).otherwise(F.col("p_pid")).alias("dst")))
     undecided = cut_lineage(points.select("pid"))
     rounds = []
     while undecided.take(1):
