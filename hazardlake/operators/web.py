@@ -9,6 +9,8 @@ nulls.
 
 from __future__ import annotations
 
+from html.entities import html5, name2codepoint
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,16 +26,9 @@ TRUSTED_DOMAINS = [
     "thehindu.com", "ndtv.com", "indianexpress.com", "hindustantimes.com", "timesofindia.indiatimes.com",
     "ndma.gov.in", "bbc.com", "reuters.com", "aljazeera.com",
 ]
-# Common named character references (HTML); numeric references are decoded generically.
-NAMED_ENTITIES = {
-    "amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'", "nbsp": " ", "copy": "©",
-    "reg": "®", "trade": "™", "middot": "·", "bull": "•", "hellip": "…",
-    "mdash": "—", "ndash": "–", "lsquo": "‘", "rsquo": "’", "ldquo": "“",
-    "rdquo": "”", "laquo": "«", "raquo": "»", "deg": "°", "times": "×",
-    "divide": "÷", "euro": "€", "pound": "£", "yen": "¥", "cent": "¢",
-    "sect": "§", "para": "¶", "plusmn": "±", "frac12": "½", "frac14": "¼",
-    "frac34": "¾", "shy": "­", "iexcl": "¡", "iquest": "¿",
-}
+# Named character references: the HTML 4 names (252, from the standard library) plus &apos;, each
+# decoded as HTML5 parsers decode it; numeric references are decoded generically.
+NAMED_ENTITIES = {name: html5[name + ";"] for name in [*name2codepoint, "apos"]}
 
 _REMOVED_ELEMENTS = r"(?is)<(script|style|nav|footer|header)\b[^>]*>.*?</\1\s*>"
 _COMMENTS = r"(?s)<!--.*?-->"

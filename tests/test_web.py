@@ -130,3 +130,21 @@ def test_unwrap_urls_equal_python(spark, sf_small):
     rows = [(r.request_id, r.rank, *unwrap(r.address)) for r in hits.itertuples(index=False)]
     expected = pd.DataFrame(rows, columns=["request_id", "rank", "url", "domain"])
     assert_same(jobs.unwrap_urls(spark, sf_small), expected)
+
+
+def test_character_references_equal_html_unescape(spark):
+    from html import unescape
+    from html.entities import name2codepoint
+
+    from pyspark.sql import functions as F
+
+    from hazardlake.operators.web import decode_entities
+
+    # Made-up snippets: every HTML 4 name, numeric forms, an unknown name and bare ampersands.
+    texts = [f"a &{name}; b" for name in sorted(name2codepoint)]
+    texts += ["caf&eacute; &Oslash;resund &thetasym; &#233; &#xE9; &#X1F600; &unknownname; & x && y",
+              "", "no references at all", "&amp;lt; stays one level"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, text string")
+    got = {r.id: r.out for r in df.select("id", decode_entities(F.col("text")).alias("out")).collect()}
+    for i, t in enumerate(texts):
+        assert got[i] == unescape(t), t
