@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import os
+import shutil
+import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,3 +64,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint of an intermediate result (iterative jobs call this every round)."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+@cache
+def _package_archive() -> str:
+    """This package as a zip file, made once per process."""
+    folder = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="hazardlake-"), "hazardlake")
+    return shutil.make_archive(target, "zip", os.path.dirname(folder), os.path.basename(folder))
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Sends this package to the executors, so that Python code in tasks can import it."""
+    if os.path.basename(_package_archive()) not in [os.path.basename(f) for f in spark.sparkContext.listFiles]:
+        spark.sparkContext.addPyFile(_package_archive())
