@@ -32,9 +32,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, usable: Colu
             .repartition(tasks, "doc_id").dropDuplicates(["doc_id"]))
 
 
-def feature_rows(sample: DataFrame, features: Callable[[str, int], list[float]], n_features: int) -> tuple[np.ndarray, ...]:
-    """Features, labels and ids of a labelled sample; ``features`` takes a text and its document's id."""
+def feature_rows(sample: DataFrame, prepare: Callable[[], Callable[[str, int], list[float]]],
+                 n_features: int) -> tuple[np.ndarray, ...]:
+    """Features, labels and ids of a labelled sample.
+
+    ``prepare`` is called once in each task and gives the function from a text and its document's id to features.
+    """
     def compute(batches):
+        features = prepare()
         for b in batches:
             yield pd.DataFrame({"doc_id": b["doc_id"], "y": b["y"], "x": [features(t, i) for t, i in zip(b["text"], b["doc_id"])]})
 
@@ -43,12 +48,13 @@ def feature_rows(sample: DataFrame, features: Callable[[str, int], list[float]],
     return x, got["y"].to_numpy(float), got["doc_id"].to_numpy(np.int64)
 
 
-def score_texts(text: Column, features: Callable[[str], list[float]], score: Callable[[np.ndarray], np.ndarray]) -> Column:
-    """A score from 0 to 1 for every whole text."""
+def score_texts(text: Column, prepare: Callable[[], Callable[[str], list[float]]],
+                score: Callable[[np.ndarray], np.ndarray]) -> Column:
+    """A score from 0 to 1 for every whole text; ``prepare`` is called once per batch and gives the features of a text."""
     @F.pandas_udf("double")
     def scores(texts: pd.Series) -> pd.Series:
         if not len(texts):
             return pd.Series([], dtype="float64")
-        return pd.Series(np.clip(score(np.array([features(t) for t in texts])), 0.0, 1.0))
+        return pd.Series(np.clip(score(np.array(list(map(prepare(), texts)))), 0.0, 1.0))
 
     return scores(text)

@@ -41,7 +41,7 @@ def document_statistics(text: str | None) -> list[float]:
 def fit_quality(docs: DataFrame, labels: DataFrame, usable: Column | None = None, rows: int = SAMPLE_ROWS) -> Trees:
     """Trees fitted on up to ``rows`` documents that ``labels`` (``doc_id``, ``quality``) covers."""
     sample = labelled_sample(docs, labels, "quality", usable, rows)
-    x, y, _ = feature_rows(sample, lambda text, _: document_statistics(text), N_FEATURES)
+    x, y, _ = feature_rows(sample, lambda: lambda text, _: document_statistics(text), N_FEATURES)
     return fit_trees(x, y)
 
 
@@ -51,4 +51,4 @@ def _probability(trees: Trees, x: np.ndarray) -> np.ndarray:
 
 def quality_score(text: Column, trees: Trees) -> Column:
     """The probability, from 0 to 1, that a whole text is of good quality. Null and empty texts are scored too."""
-    return score_texts(text, document_statistics, partial(_probability, trees))
+    return score_texts(text, lambda: document_statistics, partial(_probability, trees))

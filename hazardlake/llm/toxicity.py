@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pandas as pd
@@ -167,7 +167,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = Non
     """
     sample = cut_lineage(labelled_sample(docs, labels, "toxic", usable, rows))
     *without, lexicon = [tuple(sorted(x.items())) for x in _learn_lexicons(sample)]
-    x, y, ids = feature_rows(sample, lambda text, i: toxic_features(text, _weights(without[i % FOLDS])), N_FEATURES)
+
+    def prepare():
+        weights = [WordWeights(dict(lexicon)) for lexicon in without]
+        return lambda text, i: toxic_features(text, weights[i % FOLDS])
+
+    x, y, ids = feature_rows(sample, prepare, N_FEATURES)
     fold = ids % FOLDS
     margins = np.zeros(len(y))
     for k in range(FOLDS):
@@ -177,4 +182,4 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = Non
 
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:
     """The calibrated probability, from 0 to 1, that a whole text is toxic. Null and empty texts are scored too."""
-    return score_texts(text, lambda t: toxic_features(t, _weights(model.lexicon)), model.score)
+    return score_texts(text, lambda: partial(toxic_features, weights=_weights(model.lexicon)), model.score)
