@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Most labelled documents that a classifier is fitted on.
-SAMPLE_ROWS = 20_000
+SAMPLE_ROWS = 10_000
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, usable: Column | None = None,
