@@ -11,20 +11,21 @@ def with_thousands(n: Column) -> Column:
     return F.format_number(n.cast("bigint"), 0)
 
 
-def _one_decimal(amount: Column, scale: int) -> Column:
-    q = amount.cast("decimal(38,0)") / F.lit(scale).cast("decimal(38,0)")
-    return F.round(q, 1).cast("decimal(38,1)").cast("string")
+def _one_decimal(amount: Column, digits: int) -> Column:
+    """amount / 10^digits with one decimal: rounded half up once, on the whole number, then shifted."""
+    rounded = F.round(amount.cast("decimal(38,0)"), 1 - digits).cast("decimal(38,0)")
+    return (rounded / F.lit(10 ** digits)).cast("decimal(38,1)").cast("string")
 
 
 def billions_text(total: Column) -> Column:
     """'$x.yB' rounded half up for a positive total, else '$0'."""
-    return F.when(total > 0, F.concat(F.lit("$"), _one_decimal(total, 1_000_000_000), F.lit("B"))) \
+    return F.when(total > 0, F.concat(F.lit("$"), _one_decimal(total, 9), F.lit("B"))) \
         .otherwise(F.lit("$0"))
 
 
 def millions_text(amount: Column) -> Column:
     """'$x.yM' rounded half up for a positive amount, else '-'."""
-    return F.when(amount > 0, F.concat(F.lit("$"), _one_decimal(amount, 1_000_000), F.lit("M"))) \
+    return F.when(amount > 0, F.concat(F.lit("$"), _one_decimal(amount, 6), F.lit("M"))) \
         .otherwise(F.lit("-"))
 
 

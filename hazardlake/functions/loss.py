@@ -28,6 +28,11 @@ def _multiplier(suffix: Column) -> Column:
             .when(suffix == "B", F.lit(_MULTIPLIER["B"])))
 
 
+def _whole(value: Column) -> Column:
+    """A double truncated to 64 bits; null outside the range, whose upper end a double rounds up to 2^63."""
+    return F.when(value < F.lit(2.0 ** 63), value.try_cast("bigint"))
+
+
 def parse_loss(text: Column) -> Column:
     """Free-text loss ('10.5K', '5.2M', '1.5B', '1000') to whole dollars, truncated toward zero.
 
@@ -42,7 +47,7 @@ def parse_loss(text: Column) -> Column:
     factor = F.when(has_suffix, _multiplier(suffix)).otherwise(F.lit(1.0))
     value = F.when(number.rlike(NUMBER_PATTERN), number.try_cast("double") * factor)
     skipped = text.isNull() | text.isin("", "None", "nan")
-    return F.when(~skipped, value.try_cast("bigint"))
+    return F.when(~skipped, _whole(value))
 
 
 def parse_loss_rounded(text: Column) -> Column:
@@ -56,7 +61,7 @@ def parse_loss_rounded(text: Column) -> Column:
     scaled = F.rint(F.when(rest.rlike(NUMBER_PATTERN), rest.try_cast("double")) * _multiplier(suffix))
     plain = F.when(text.rlike(INTEGER_PATTERN), F.trim(text, F.lit(" \t\n\r\x0b\f")).try_cast("bigint"))
     return (F.when(text.isNull() | (text == ""), F.lit(None).cast("bigint"))
-            .when(has_suffix, scaled.try_cast("bigint"))
+            .when(has_suffix, _whole(scaled))
             .otherwise(plain))
 
 
@@ -83,13 +88,14 @@ def format_loss(damage: Column) -> Column:
     """Short form with two decimals rounded half up: '1.23B', '2.50M', '1.13K', '12.00'."""
     d = damage.cast("decimal(38,10)")
 
-    def two(x: Column) -> Column:
-        return F.round(x, 2).cast("decimal(38,2)").cast("string")
+    def two(x: Column, digits: int = 0) -> Column:
+        """x / 10^digits with two decimals: rounded once, on the exact value, then shifted."""
+        return (F.round(x, 2 - digits).cast("decimal(38,2)") / F.lit(10 ** digits)).cast("decimal(38,2)").cast("string")
 
     return (F.when(d.isNull(), F.lit(None).cast("string"))
-            .when(d >= 1_000_000_000, F.concat(two(d / F.lit(1_000_000_000)), F.lit("B")))
-            .when(d >= 1_000_000, F.concat(two(d / F.lit(1_000_000)), F.lit("M")))
-            .when(d >= 1_000, F.concat(two(d / F.lit(1_000)), F.lit("K")))
+            .when(d >= 1_000_000_000, F.concat(two(d, 9), F.lit("B")))
+            .when(d >= 1_000_000, F.concat(two(d, 6), F.lit("M")))
+            .when(d >= 1_000, F.concat(two(d, 3), F.lit("K")))
             .otherwise(two(d)))
 
 
@@ -99,9 +105,9 @@ def format_estimate_millions(estimate: Column) -> Column:
     Spark writes doubles in the shortest form that reads back to the same value; integral values get
     '.0' and exponent forms are expanded to plain decimals.
     """
-    plain = F.when(F.abs(estimate) >= 1e7, F.format_string("%.1f", estimate)).otherwise(estimate.cast("string"))
-    text = F.when(plain.contains("E"), F.regexp_replace(
-        F.format_number(estimate.cast("decimal(38,18)"), 18), ",", "")).otherwise(plain)
+    shortest = estimate.cast("string")
+    exact = F.coalesce(shortest.try_cast("decimal(38,18)").cast("string"), shortest.try_cast("decimal(38,0)").cast("string"))
+    text = F.when(shortest.contains("E"), F.coalesce(exact, shortest)).otherwise(shortest)
     text = F.when(text.contains("."), F.regexp_replace(text, r"(\.[0-9]*?)0+$", "$1")).otherwise(text)
-    text = F.regexp_replace(text, r"\.$", ".0")
+    text = F.regexp_replace(F.regexp_replace(text, r"\.$", ".0"), r"^(-?[0-9]+)$", "$1.0")
     return F.when(estimate.isNotNull() & (estimate != 0), F.concat(text, F.lit("M")))

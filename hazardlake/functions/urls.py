@@ -23,7 +23,7 @@ def unwrap_redirect(address: Column) -> Column:
     The first non-empty ``uddg`` value of the query is decoded once as a form value and once more as a
     plain percent-encoded string.
     """
-    query = F.substring_index(address, "?", -1)
+    query = F.regexp_replace(address, r"(?s)\A[^?]*\?", "")
     params = F.split(F.when(address.contains("?"), query).otherwise(F.lit("")), "&")
     values = F.filter(F.transform(params, lambda p: F.when(p.startswith("uddg="), F.substring(p, 6, 1 << 30))),
                       lambda v: v.isNotNull() & (v != ""))

@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from hazardlake.session import cut_lineage
 
-MAX_ROUNDS = 1_000
-
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(node, component) for every node that appears in ``edges``; component = smallest node id."""
@@ -22,7 +20,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     both = cut_lineage(both.unionByName(both.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
     labels = cut_lineage(both.groupBy(F.col("a").alias("node")).agg(
         F.least(F.min("b"), F.first("a")).alias("label")))
-    for _ in range(MAX_ROUNDS):
+    while True:
         spread = (both.join(labels.withColumnRenamed("node", "a"), "a")
                   .groupBy(F.col("b").alias("node")).agg(F.min("label").alias("nbr")))
         step = (labels.join(spread, "node", "left")
@@ -35,4 +33,3 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
         if not labels.where("changed").take(1):
             return labels.select("node", F.col("label").alias("component"))
         labels = labels.drop("changed")
-    raise RuntimeError(f"connected components did not converge in {MAX_ROUNDS} rounds")

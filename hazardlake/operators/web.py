@@ -148,12 +148,15 @@ def extract_search_hits(result_pages: DataFrame, max_urls: int = DEFAULT_MAX_URL
 
     Blocks without a link or with an empty href are skipped; parsing stops after ``max_urls`` hits.
     """
-    blocks = F.split(F.col("html"), r'<div class="result[ "]')
+    blocks = F.split(F.col("html"), r'''(?i)<div\b[^>]*\bclass=["']result[ "']''')
     parts = result_pages.select("request_id", F.posexplode(blocks).alias("block_no", "block")).where("block_no > 0")
-    link = F.regexp_extract("block", r'<a class="result__a" href="([^"]*)"', 1)
-    has_link = F.col("block").rlike(r'<a class="result__a" href="')
-    title = F.regexp_extract("block", r'<a class="result__a"[^>]*>(.*?)</a>', 1)
-    snippet = F.regexp_extract("block", r'<a class="result__snippet"[^>]*>(.*?)</a>', 1)
+    # Attributes come in any order and with either quote; tags inside titles and snippets are dropped.
+    anchor = lambda kind: rf"""(?is)<a\b(?=[^>]*\bclass=["'][^"']*\b{kind}\b)[^>]*>"""
+    inner = lambda kind: F.regexp_replace(F.regexp_extract("block", anchor(kind) + r"(.*?)</a>", 1), r"<[^>]*>", "")
+    opened = F.regexp_extract("block", anchor("result__a"), 0)
+    has_link = opened.rlike(r"""(?i)\bhref=["']""")
+    link = F.regexp_extract(opened, r"""(?is)\bhref=(["'])(.*?)\1""", 2)
+    title, snippet = inner("result__a"), inner("result__snippet")
     hits = parts.select("request_id", "block_no", has_link.alias("has_link"),
                         decode_entities(link).alias("href"), decode_entities(title).alias("title"),
                         decode_entities(snippet).alias("snippet")).where(F.col("has_link") & (F.col("href") != ""))
@@ -225,9 +228,9 @@ def build_packets(events: DataFrame, hits: DataFrame) -> DataFrame:
     def default(k, value):
         return F.when(F.col(f"has_{k}"), F.col(k)).otherwise(value)
 
-    deaths = F.coalesce(F.col("deaths").cast("int"), F.lit(0))
-    injured = F.coalesce(F.col("injured").cast("int"), F.lit(0))
-    displaced = F.coalesce(F.col("displaced").cast("int"), F.lit(0))
+    # A count beyond 32 bits is a slip of the model; it stays the largest count instead of failing the job.
+    count = lambda n: F.greatest(F.least(n, F.lit(2**31 - 1).cast("long")), F.lit(-(2**31)).cast("long")).cast("int")
+    deaths, injured, displaced = (count(F.coalesce(c, F.lit(0).cast("long"))) for c in ("deaths", "injured", "displaced"))
     start = default("start_date", F.lit("RELATIVE:today"))
     severity = default("severity", F.lit("medium"))
     first_url = F.coalesce(F.get(F.col("source_urls"), 0), F.lit(""))
@@ -240,7 +243,7 @@ def build_packets(events: DataFrame, hits: DataFrame) -> DataFrame:
         default("primary_location", F.lit("Unknown")).alias("primary_location"),
         F.coalesce(F.size("affected_locations"), F.lit(0)).cast("int").alias("num_locations"),
         deaths.alias("deaths"), injured.alias("injured"), displaced.alias("displaced"),
-        (injured + displaced).alias("total_affected"), first_url.alias("source_url"),
+        count(injured.cast("long") + displaced.cast("long")).alias("total_affected"), first_url.alias("source_url"),
         url_authority(first_url).alias("source_domain"),
         F.when(deaths > 10, F.lit("high")).otherwise(F.lit("normal")).alias("priority"),
         F.coalesce(start.contains("RELATIVE:"), F.lit(False)).alias("requires_time_normalization"),
@@ -278,14 +281,17 @@ def latest_attempts(responses: DataFrame) -> DataFrame:
 
 
 def extraction_funnel(hits: DataFrame, top_hits: DataFrame, pages: DataFrame, contexts: DataFrame,
-                      events: DataFrame, packets: DataFrame, as_of: Column) -> DataFrame:
-    """Per search request: survivors of each stage, zero where a stage produced nothing."""
+                      responses: DataFrame, events: DataFrame, packets: DataFrame, as_of: Column) -> DataFrame:
+    """Per search request: survivors of each stage, zero where a stage produced nothing.
+
+    Events and packets are those of the request's highest attempt, also when that answer held none.
+    """
     reqs = hits.select("request_id").distinct()
     searched = top_hits.groupBy("request_id").agg(F.count(F.lit(1)).alias("urls_searched"))
     crawled = (top_hits.join(pages.select("request_id", "rank"), ["request_id", "rank"], "left_semi")
                .groupBy("request_id").agg(F.count(F.lit(1)).alias("urls_crawled")))
     paras = contexts.select("request_id", F.col("paragraph_count").cast("bigint").alias("paragraphs"))
-    top_attempt = events.groupBy("request_id").agg(F.max("attempt").alias("attempt"))
+    top_attempt = responses.groupBy("request_id").agg(F.max("attempt").alias("attempt"))
     found = (events.join(top_attempt, ["request_id", "attempt"], "left_semi")
              .groupBy("request_id").agg(F.count(F.lit(1)).alias("events_found")))
     pk = packets.join(top_attempt, ["request_id", "attempt"], "left_semi")

@@ -526,7 +526,7 @@ def extraction_funnel(spark: SparkSession, data_dir: str, max_urls: int = 5, as_
     paragraphs = extract_paragraphs(spark, data_dir)
     events = web.model_events(_answers(spark, data_dir))
     return web.extraction_funnel(hits, web.top_search_hits(hits, max_urls), paragraphs,
-                                 web.context_batches(paragraphs), events, web.build_packets(events, hits),
+                                 web.context_batches(paragraphs), _answers(spark, data_dir), events, web.build_packets(events, hits),
                                  dates.as_of_column(as_of))
 
 

@@ -243,9 +243,10 @@ def append_new(df: DataFrame, path: str, keys: list[str], partition_by: str | No
 
 
 def run_load(spark: SparkSession, raw: DataFrame, ledger: DataFrame, gazetteer: DataFrame,
-             country_codes: DataFrame, warehouse: str) -> DataFrame:
+             country_codes: DataFrame, warehouse: str, results_path: str | None = None) -> DataFrame:
     """Load every pending staging row into the warehouse at ``warehouse``; returns the per-row results.
 
+    With ``results_path`` the results are also appended there, keyed by staging_id, before the ledger.
     Rows already in ``ledger`` or in the warehouse's own ledger are not pending. The ledger is appended
     last, after facts, dimensions, audit and junction rows are written.
     """
@@ -277,6 +278,8 @@ def run_load(spark: SparkSession, raw: DataFrame, ledger: DataFrame, gazetteer:
                ["event_month", "event_id", "event_time"], partition_by="event_month")
     append_new(junction_rows(frame), os.path.join(warehouse, "event_source_junction"),
                ["event_id", "source_record_id"])
+    if results_path:
+        append_new(load_results(frame), results_path, ["staging_id"])
     next_batch = full_ledger.agg(F.coalesce(F.max("batch_id"), F.lit(0)) + 1).first()[0]
     append_new(ledger_rows(frame, next_batch), own_ledger_path, ["staging_id"])
     return load_results(frame)
@@ -318,11 +321,5 @@ def write_facts(facts: DataFrame, path: str) -> None:
     Rows are rebalanced on the month, so each month lands in few files, and adaptive execution splits a
     month too large for one task; files are sorted by event_time for row-group statistics.
     """
-    spark = facts.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        facts.hint("rebalance", "event_month").sortWithinPartitions("event_time").write.mode("overwrite") \
-            .partitionBy("event_month").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (facts.hint("rebalance", "event_month").sortWithinPartitions("event_month", "event_time").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("event_month").parquet(path))

@@ -32,7 +32,8 @@ def filter_profile_rows(rows: DataFrame) -> DataFrame:
 
 
 def event_date(year_num) -> F.Column:
-    return F.make_date(year_num, F.lit(6), F.lit(15))
+    """15 June of a year; null for a year that no four-digit date can hold."""
+    return F.make_date(F.when(year_num.between(1, 9999), year_num), F.lit(6), F.lit(15))
 
 
 def filter_profile_dates(valid: DataFrame, start_date=None, end_date=None) -> DataFrame:
@@ -52,16 +53,17 @@ def profile_labels(valid: DataFrame) -> DataFrame:
                         profile_event_id(F.col("iso3"), F.col("year_num"), F.col("type_name")).alias("source_event_id"))
 
 
-def raw_payload(rows: DataFrame) -> DataFrame:
-    """The whole source row as JSON (every cell, blanks as null); lineage for the staged record."""
-    cells = [F.when(~is_blank(F.col(c)), F.col(c)).alias(c) for c in PROFILE_COLUMNS]
+def raw_payload(rows: DataFrame, blank_as_null: bool = False) -> DataFrame:
+    """The whole source row as JSON, every cell as written; lineage for the staged record."""
+    keep = lambda c: ~is_blank(c) if blank_as_null else c.isNotNull()
+    cells = [F.when(keep(F.col(c)), F.col(c)).alias(c) for c in PROFILE_COLUMNS]
     return rows.withColumn("raw_json", json_payload(*cells))
 
 
 def normalize_profiles(valid: DataFrame) -> DataFrame:
     """Valid profile rows onto the shared record."""
     damage = profile_damage(F.col("damage_adjusted_usd"), F.col("damage_original_usd"))
-    return raw_payload(valid).select(
+    return raw_payload(valid, blank_as_null=True).select(
         "resource_name",
         profile_event_id(F.col("iso3"), F.col("year_num"), F.col("type_name")).alias("source_event_id"),
         event_date(F.col("year_num")).cast("timestamp").alias("event_time"),
@@ -264,6 +266,6 @@ def xlsx_file_report(spark: SparkSession, path: str, glob: str | None = None) ->
 
 
 def profile_records(rows: DataFrame, start_date=None, end_date=None) -> DataFrame:
-    """Valid, date-filtered profile rows as records."""
+    """Valid, date-filtered profile rows of a named country as records."""
     valid = filter_profile_dates(filter_profile_rows(rows), start_date, end_date)
-    return normalize_profiles(valid)
+    return normalize_profiles(valid.where(~is_blank(F.col("country"))))

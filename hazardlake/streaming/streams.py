@@ -48,8 +48,7 @@ def stream_etl(spark: SparkSession, raw_path: str, ledger: DataFrame, gazetteer:
     initial = ledger.select("staging_id", "batch_id", "status", "processed_at")
 
     def load_batch(batch: DataFrame, epoch_id: int) -> None:
-        results = wh.run_load(spark, batch, initial, gazetteer, country_codes, warehouse)
-        wh.append_new(results, results_path, ["staging_id"])
+        wh.run_load(spark, batch, initial, gazetteer, country_codes, warehouse, results_path)
 
     query = (_file_stream(spark, raw_path, max_files).writeStream.foreachBatch(load_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -63,10 +62,11 @@ def stream_packets(spark: SparkSession, packets_path: str, staged: DataFrame, st
 
     The packet timestamp is the event time, with a 7-day watermark (packets arrive at most three days
     late); ``dropDuplicatesWithinWatermark`` keeps the first copy of each packet_id. Each micro-batch
-    stages its new records against ``staged`` and everything appended before. Returns ``staging_path``.
+    stages its new records against ``staged`` and everything appended before. Packets whose timestamp cannot be
+    read have no place in the watermark; a second pass stages them. Returns ``staging_path``.
     """
-    stream = (_file_stream(spark, packets_path, max_files)
-              .withColumn("packet_time", F.to_timestamp("timestamp"))
+    packets = _file_stream(spark, packets_path, max_files).withColumn("packet_time", F.try_to_timestamp("timestamp"))
+    stream = (packets.where(F.col("packet_time").isNotNull())
               .withWatermark("packet_time", PACKET_WATERMARK)
               .dropDuplicatesWithinWatermark(["packet_id"]))
 
@@ -74,9 +74,10 @@ def stream_packets(spark: SparkSession, packets_path: str, staged: DataFrame, st
         records = pk.normalize_packets(batch, as_of)
         staging.stage(staging.to_record_schema(records), staged, staging_path)
 
-    query = (stream.writeStream.foreachBatch(stage_batch).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    for name, part in (("timed", stream), ("untimed", packets.where(F.col("packet_time").isNull()))):
+        query = (part.writeStream.foreachBatch(stage_batch).option("checkpointLocation", os.path.join(checkpoint, name))
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
     return staging_path
 
 
@@ -96,12 +97,14 @@ def stream_monthly(spark: SparkSession, raw_path: str, out_dir: str, checkpoint:
                    max_files: int | None = None) -> str:
     """Keep the complete monthly series current; each micro-batch writes the whole series as a new snapshot.
 
+    A batch that is replayed after a stop writes its own snapshot again.
+
     Snapshots go to ``<out_dir>/epoch=<n>``; the latest one is the current series.
     """
     series = monthly_series_stream(_file_stream(spark, raw_path, max_files))
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("errorifexists").parquet(os.path.join(out_dir, f"epoch={epoch_id:012d}"))
+        batch.write.mode("overwrite").parquet(os.path.join(out_dir, f"epoch={epoch_id:012d}"))
 
     query = (series.writeStream.outputMode("complete").foreachBatch(publish)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

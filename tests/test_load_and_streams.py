@@ -9,6 +9,7 @@ from hazardlake.plans import jobs
 from hazardlake.plans import warehouse as wh
 from hazardlake.session import fresh_folder
 from hazardlake.sources import staging
+from hazardlake.streaming import streams
 from hazardlake.tables import read_table
 
 TABLES = ["event_fact", "event_type_dim", "location_dim", "magnitude_dim", "source_audit_dim",
@@ -143,3 +144,13 @@ def test_month_filter_prunes_partitions(spark, sf_small):
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(event_month" in text
     assert df.count() == facts.where((F.col("event_time") >= "2024-01-01") & (F.col("event_time") <= "2024-03-31")).count()
+
+
+def test_monthly_stream_replays_a_batch_that_was_not_committed(spark, data_root, tmp_path):
+    raw, out, checkpoint = os.path.join(data_root, "odd", "raw_events.parquet"), str(tmp_path / "series"), tmp_path / "checkpoint"
+    streams.stream_monthly(spark, raw, out, str(checkpoint))
+    first = streams.latest_snapshot(spark, out).collect()
+    for commit in (checkpoint / "commits").iterdir():  # as if the job had stopped between writing and committing
+        commit.unlink()
+    streams.stream_monthly(spark, raw, out, str(checkpoint))
+    assert sorted(map(repr, streams.latest_snapshot(spark, out).collect())) == sorted(map(repr, first))

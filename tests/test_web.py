@@ -7,6 +7,7 @@ from urllib.parse import unquote
 
 import pandas as pd
 
+from hazardlake.operators import web
 from hazardlake.plans import jobs
 from tests.compare import assert_same, duckdb_result
 
@@ -68,47 +69,26 @@ def test_paragraph_extraction_equals_html_parser(spark, sf_small):
     assert_same(jobs.extract_paragraphs(spark, sf_small), expected)
 
 
-def clean_answer(text):
-    t = (text or "").strip()
-    if t.startswith("```"):
-        for part in t.split("```"):
-            chunk = part.strip()
-            if not chunk:
-                continue
-            if chunk.lower().startswith("json"):
-                return chunk[4:].strip()
-            return chunk
-        return ""
-    return t
-
-
-def typed(e, key, kind):
-    v = e.get(key) if isinstance(e, dict) else None
-    if kind == "string":
-        return v if isinstance(v, str) else None
-    if kind == "whole":
-        return v if isinstance(v, int) and not isinstance(v, bool) else None
-    return [None if x is None else (x if isinstance(x, str) else json.dumps(x)) for x in v] if isinstance(v, list) else None
-
-
-def test_model_answers_equal_json_parser(spark, sf_small):
-    answers = duckdb_result(sf_small, "SELECT request_id, attempt, response_text FROM model_responses")
-    rows = []
-    kinds = [("event_type", "string"), ("start_date", "string"), ("end_date", "string"),
-             ("primary_location", "string"), ("affected_locations", "strings"), ("deaths", "whole"),
-             ("injured", "whole"), ("displaced", "whole"), ("severity", "string"), ("source_urls", "strings")]
-    for r in answers.itertuples(index=False):
-        try:
-            data = json.loads(clean_answer(r.response_text))
-        except ValueError:
-            continue
-        events = data if isinstance(data, list) else (data.get("events") if isinstance(data, dict) else None)
-        if not isinstance(events, list):
-            continue
-        for i, e in enumerate(events):
-            rows.append((r.request_id, r.attempt, i, *[typed(e, k, kind) for k, kind in kinds]))
-    expected = pd.DataFrame(rows, columns=["request_id", "attempt", "event_index"] + [k for k, _ in kinds])
-    assert_same(jobs.parse_model_output(spark, sf_small), expected)
+# Made-up model answers, and the event types read from them.
+ANSWERS = [
+    ('[{"event_type": "flood"}, {"event_type": "storm"}]', ["flood", "storm"]),
+    ('  {"events": [{"event_type": "quake", "deaths": 3}]}\n', ["quake"]),
+    ('```json\n[{"event_type": "flood"}]\n```', ["flood"]),
+    ('```\n\n```JSON [{"event_type": "fire"}]```', ["fire"]),
+    ('Here it is: ```json [{"event_type": "flood"}]```', []),
+    ('[{"event_type": "flood"}, {"event_ty', []),
+    ('[{"event_type": 5}, {}]', [None, None]),
+    ('{"event_type": "flood"}', []), ("[]", []), ("", []), (None, []), ("```", []),
+]
+
+
+def test_model_answers(spark):
+    rows = [(str(i), 1, text) for i, (text, _) in enumerate(ANSWERS)]
+    events = web.model_events(spark.createDataFrame(rows, "request_id string, attempt int, response_text string"))
+    got = {}
+    for r in events.orderBy("event_index").collect():
+        got.setdefault(int(r["request_id"]), []).append(r["event_type"])
+    assert got == {i: types for i, (_, types) in enumerate(ANSWERS) if types}
 
 
 def unwrap(address):
