@@ -1,8 +1,8 @@
 """Web extraction as table operators: search hits, crawled pages, paragraphs, model answers, packets.
 
 HTML is cleaned with native regular-expression functions: comments and script, style, nav, footer and
-header elements are removed, each <p> element's text is taken (a new <p> or the end of an enclosing
-block ends an unclosed one), tags are dropped, character references decoded and white space
+header elements are removed, each <p> element's text is taken, lists and tables inside it included (a
+new <p> or the end of an enclosing block ends an unclosed one), tags are dropped, character references decoded and white space
 collapsed. Model answers are parsed into VARIANT values, which keep absent keys apart from explicit
 nulls.
 """
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from hazardlake.functions.dates import parse_event_date
 from hazardlake.functions.urls import unwrap_redirect, url_authority
 from hazardlake.operators.topk import first_k_per_group
+from hazardlake.tables import with_computed
 
 MIN_PARAGRAPH_CHARS = 50
 CONTEXT_PARAGRAPHS = 50
@@ -26,15 +27,16 @@ TRUSTED_DOMAINS = [
     "thehindu.com", "ndtv.com", "indianexpress.com", "hindustantimes.com", "timesofindia.indiatimes.com",
     "ndma.gov.in", "bbc.com", "reuters.com", "aljazeera.com",
 ]
-# Named character references: the HTML 4 names (252, from the standard library) plus &apos;, each
-# decoded as HTML5 parsers decode it; numeric references are decoded generically.
-NAMED_ENTITIES = {name: html5[name + ";"] for name in [*name2codepoint, "apos"]}
+# Named character references of HTML5; the HTML 4 names, which pages use most, are looked up first.
+NAMED_ENTITIES = {name: html5[name + ";"] for name in [*name2codepoint, *(n[:-1] for n in html5 if n.endswith(";"))]}
 
 _REMOVED_ELEMENTS = r"(?is)<(script|style|nav|footer|header)\b[^>]*>.*?</\1\s*>"
 _COMMENTS = r"(?s)<!--.*?-->"
-_PARAGRAPH = (r"(?is)<p(?:\s[^>]*)?>(.*?)(?=</p\s*>|<p[\s>/]|</(?:div|article|section|main|body|html|td|th|li|ul|ol"
-              r"|table|blockquote|form|aside|figure)\s*>|$)")
-_ENTITY_TOKENS = r"(&#[0-9]{1,7};|&#[xX][0-9a-fA-F]{1,6};|&[A-Za-z][A-Za-z0-9]{0,31};|&|[^&]+)"
+_PARAGRAPH = r"(?is)<p(?:\s[^>]*)?>(.*?)(?=</p\s*>|<p[\s>/]|$)"
+_BLOCKS = "(?:div|article|section|main|body|html|td|th|li|ul|ol|table|blockquote|form|aside|figure)"
+_BLOCK_END = rf"(?i)</{_BLOCKS}\s*>"
+_BLOCK_TOKENS = rf"(?is)(</?{_BLOCKS}\b[^>]*>|<|[^<]+)"
+_ENTITY_TOKENS = r"(&#0*[0-9]{1,7};|&#[xX]0*[0-9a-fA-F]{1,6};|&[A-Za-z][A-Za-z0-9]{0,31};|&|[^&]+)"
 
 
 def _code_point(hex_digits: Column) -> Column:
@@ -48,8 +50,8 @@ def decode_entities(text: Column) -> Column:
     tokens = F.regexp_extract_all(text, F.lit(_ENTITY_TOKENS), F.lit(1))
 
     def one(t: Column) -> Column:
-        hexnum = F.regexp_extract(t, r"^&#[xX]([0-9a-fA-F]+);$", 1)
-        decnum = F.regexp_extract(t, r"^&#([0-9]+);$", 1)
+        hexnum = F.regexp_extract(t, r"^&#[xX]0*([0-9a-fA-F]{1,6});$", 1)
+        decnum = F.regexp_extract(t, r"^&#0*([0-9]{1,7});$", 1)
         name = F.regexp_extract(t, r"^&([A-Za-z][A-Za-z0-9]*);$", 1)
         dec_hex = F.conv(decnum, 10, 16)
         valid_hex = (F.conv(hexnum, 16, 10).cast("bigint") <= 0x10FFFF)
@@ -62,13 +64,28 @@ def decode_entities(text: Column) -> Column:
     return F.array_join(F.transform(tokens, one), "")
 
 
+def _until_enclosing_end(html: Column) -> Column:
+    """A paragraph's HTML up to the first end tag of a block that was not opened inside it."""
+    tokens = F.regexp_extract_all(html, F.lit(_BLOCK_TOKENS), F.lit(1))
+    start = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("kept"))
+
+    def step(state: Column, token: Column) -> Column:
+        change = F.when(token.rlike(_BLOCK_END), -1).when(token.rlike(rf"(?i)^<{_BLOCKS}\b"), 1).otherwise(0)
+        depth = state["depth"] + change
+        return F.when(state["depth"] < 0, state).otherwise(F.struct(
+            depth.alias("depth"), (state["kept"] + F.when(depth < 0, 0).otherwise(1)).alias("kept")))
+
+    kept = F.aggregate(tokens, start, step, lambda state: state["kept"])
+    return F.when(html.rlike(_BLOCK_END), F.array_join(F.slice(tokens, 1, kept), "")).otherwise(html)
+
+
 def paragraph_texts(html: Column) -> Column:
     """Array of cleaned <p> texts longer than the minimum, in document order."""
     body = F.regexp_replace(F.regexp_replace(html, _COMMENTS, ""), _REMOVED_ELEMENTS, "")
     raw = F.regexp_extract_all(body, F.lit(_PARAGRAPH), F.lit(1))
 
     def clean(p: Column) -> Column:
-        text = decode_entities(F.regexp_replace(p, r"<[^>]*>", ""))
+        text = decode_entities(F.regexp_replace(_until_enclosing_end(p), r"<[^>]*>", ""))
         return F.trim(F.regexp_replace(text, r"(?U)\s+", " "))
 
     return F.filter(F.transform(raw, clean), lambda t: F.length(t) > MIN_PARAGRAPH_CHARS)
@@ -109,8 +126,8 @@ def scan_pages(pages: DataFrame, hits: DataFrame) -> DataFrame:
 
 def extract_paragraphs(scanned: DataFrame) -> DataFrame:
     """One row per page with at least one kept paragraph."""
-    out = scanned.select("request_id", "rank", "url", "title", "domain", paragraph_texts(F.col("html")).alias("paragraphs"))
-    return out.withColumn("total_paragraphs", F.size("paragraphs").cast("int")).where(F.col("total_paragraphs") > 0)
+    out = with_computed(scanned, "paragraphs", paragraph_texts(F.col("html"))).drop("html", "snippet")
+    return out.select("request_id", "rank", "url", "title", "domain", "paragraphs").withColumn("total_paragraphs", F.size("paragraphs").cast("int")).where(F.col("total_paragraphs") > 0)
 
 
 def number_paragraphs(pages: DataFrame) -> DataFrame:
@@ -127,6 +144,7 @@ def context_batches(pages: DataFrame, limit: int = CONTEXT_PARAGRAPHS) -> DataFr
     Works on whole pages: only the first ``limit`` pages of a request can contribute, and each page's
     array is sliced to the request's remaining quota, so no request is exploded to paragraph rows.
     """
+    pages = pages.withColumn("paragraphs", F.slice("paragraphs", 1, limit))
     first = first_k_per_group(pages, ["request_id"], [F.col("rank").asc()], limit, salt_by=F.col("rank"),
                               position="page_no")
     before = F.coalesce(F.sum("total_paragraphs").over(
@@ -205,19 +223,25 @@ def _present(e: Column, key: str) -> Column:
 EVENT_FIELDS = [("event_type", "string"), ("start_date", "string"), ("end_date", "string"),
                 ("primary_location", "string"), ("affected_locations", "strings"), ("deaths", "whole"),
                 ("injured", "whole"), ("displaced", "whole"), ("severity", "string"), ("source_urls", "strings")]
+# What the model also says of an event: a short name, a summary and the paragraphs that describe it.
+EVIDENCE_FIELDS = [("event_name", "string"), ("description", "string"), ("content_ids", "strings")]
 
 
 def model_events(responses: DataFrame) -> DataFrame:
     """One row per extracted event: request_id, attempt, event_index, the typed fields, and the raw event."""
     exploded = responses.select("request_id", "attempt", F.posexplode(_event_array(F.col("response_text")))
                                 .alias("event_index", "event"))
-    e = F.col("event")
+    e, fields = F.col("event"), EVENT_FIELDS + EVIDENCE_FIELDS
     return exploded.select("request_id", "attempt", F.col("event_index").cast("int").alias("event_index"),
-                           *[_typed(e, k, kind).alias(k) for k, kind in EVENT_FIELDS],
-                           *[_present(e, k).alias(f"has_{k}") for k, _ in EVENT_FIELDS], "event")
+                           *[_typed(e, k, kind).alias(k) for k, kind in fields],
+                           *[_present(e, k).alias(f"has_{k}") for k, _ in fields], "event")
 
 
 PARSED_COLUMNS = ["request_id", "attempt", "event_index"] + [k for k, _ in EVENT_FIELDS]
+# The twelve fields that the model is asked for.
+EXTRACTED_COLUMNS = ["request_id", "attempt", "event_index", "event_type", "event_name", "description", "start_date",
+                     "primary_location", "affected_locations", "deaths", "injured", "displaced", "severity",
+                     "source_urls", "content_ids"]
 
 
 def build_packets(events: DataFrame, hits: DataFrame) -> DataFrame:
@@ -247,30 +271,32 @@ def build_packets(events: DataFrame, hits: DataFrame) -> DataFrame:
         url_authority(first_url).alias("source_domain"),
         F.when(deaths > 10, F.lit("high")).otherwise(F.lit("normal")).alias("priority"),
         F.coalesce(start.contains("RELATIVE:"), F.lit(False)).alias("requires_time_normalization"),
-        F.col("affected_locations"), F.col("end_date"), F.col("topic"))
+        F.col("affected_locations"), F.col("end_date"), F.col("topic"),
+        F.coalesce("event_name", F.lit("")).alias("event_name"), F.coalesce("description", F.lit("")).alias("description"),
+        F.coalesce("content_ids", F.array().cast("array<string>")).alias("content_ids"))
 
 
 def packet_messages(packets: DataFrame, as_of: Column) -> DataFrame:
     """Built packets in the event-packet message layout (schema version 2.1)."""
     return packets.select(
         "packet_id", F.lit("discrete_disaster_event").alias("packet_type"),
-        F.lit("disaster-events").alias("kafka_topic"), F.date_format(as_of, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("timestamp"),
+        F.lit("disaster-events-discrete").alias("kafka_topic"), F.date_format(as_of, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("timestamp"),
         F.lit("2.1").alias("schema_version"),
-        F.struct(F.col("packet_id").alias("event_id"), F.col("event_type"), F.lit(None).cast("string").alias("event_name"),
-                 F.lit(None).cast("string").alias("description"), F.col("severity")).alias("event"),
-        F.struct(F.col("start_date"), F.col("end_date"), F.array().cast("array<string>").alias("all_dates_mentioned"),
+        F.struct(F.col("packet_id").alias("event_id"), F.col("event_type"), F.col("event_name"),
+                 F.col("description"), F.col("severity")).alias("event"),
+        F.struct(F.col("start_date"), F.col("end_date"), F.array("start_date").alias("all_dates_mentioned"),
                  F.col("is_ongoing")).alias("temporal"),
         F.struct(F.col("primary_location"), F.coalesce("affected_locations", F.array().cast("array<string>"))
                  .alias("affected_locations"), F.col("num_locations")).alias("spatial"),
         F.struct("deaths", "injured", "displaced", "total_affected").alias("impact"),
         F.struct(F.col("source_url").alias("url"), F.col("source_domain").alias("domain"),
-                 F.lit(None).cast("string").alias("title"),
+                 F.col("event_name").alias("title"),
                  F.date_format(as_of, "yyyy-MM-dd'T'HH:mm:ss").alias("collection_timestamp"),
-                 F.array().cast("array<string>").alias("content_ids")).alias("source"),
-        F.struct(F.col("topic").alias("disaster_type"), F.lit(None).cast("int").alias("relevance_score"),
-                 F.col("confidence"), F.lit("model").alias("extraction_method")).alias("metadata"),
-        F.struct(F.col("priority"), F.lit(True).alias("requires_nlp"), F.lit(True).alias("requires_geo_coding"),
-                 F.col("requires_time_normalization"), F.lit(90).alias("retention_days")).alias("processing_instructions"),
+                 F.col("content_ids")).alias("source"),
+        F.struct(F.col("topic").alias("disaster_type"), F.lit(8).alias("relevance_score"),
+                 F.col("confidence"), F.lit("llm_clustering").alias("extraction_method")).alias("metadata"),
+        F.struct(F.col("priority"), F.lit(False).alias("requires_nlp"), F.lit(True).alias("requires_geo_coding"),
+                 F.col("requires_time_normalization"), F.lit(365).alias("retention_days")).alias("processing_instructions"),
         "request_id")
 
 
@@ -311,6 +337,31 @@ def extraction_funnel(hits: DataFrame, top_hits: DataFrame, pages: DataFrame, co
                       (F.col("packets") - F.col("records_saved")).alias("records_skipped"))
 
 
+def run_reports(funnel: DataFrame, messages: DataFrame) -> DataFrame:
+    """One row per search request: its counts by stage (``summary``) and its packets, none included."""
+    columns = [c for c in messages.columns if c != "request_id"]
+    packets = messages.groupBy("request_id").agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("final_packets"))
+    counts = F.struct(*[c for c in funnel.columns if c != "request_id"])
+    return funnel.select("request_id", counts.alias("summary")).join(packets, "request_id", "left").select(
+        "request_id", "summary", F.coalesce("final_packets", F.array()).alias("final_packets"))
+
+
+def trace_evidence(events: DataFrame, paragraphs: DataFrame) -> DataFrame:
+    """Every paragraph that an event cites, or one row with ``found`` false where a citation leads nowhere.
+
+    ``events`` as from ``model_events``, ``paragraphs`` as from ``number_paragraphs``. A citation counts only on
+    pages that the event names as its sources.
+    """
+    cited = events.select("request_id", "attempt", "event_index", "event_name", "source_urls",
+                          F.explode(F.array_distinct("content_ids")).alias("content_id")).where("content_id IS NOT NULL")
+    told = paragraphs.withColumnRenamed("request_id", "page_request")
+    same = ((cited["request_id"] == told["page_request"]) & (cited["content_id"] == told["paragraph_id"])
+            & F.array_contains(cited["source_urls"], told["url"]))
+    return cited.join(told, same, "left").select(
+        "request_id", "attempt", "event_index", "event_name", "content_id", F.col("url").isNotNull().alias("found"),
+        "rank", "url", "text")
+
+
 def call_model(contexts: DataFrame, model, model_name: str = "caller-model") -> DataFrame:
     """Run a caller-supplied ``model(context_json, topic) -> str`` over every context, inside the tasks.
 

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from hazardlake.functions import classify as cls
 from hazardlake.functions import dates, fields
 from hazardlake.functions import loss as lossf
-from hazardlake.operators import dedup
+from hazardlake.operators import coverage, dedup
 from hazardlake.operators import gazetteer as gaz
 from hazardlake.operators import locations as locs
 from hazardlake.operators import web
-from hazardlake.plans import analytics
+from hazardlake.plans import analytics, dashboard
 from hazardlake.plans import warehouse as wh
 from hazardlake.plans.facts import report_facts
 from hazardlake.sources import packets, profiles, quakes, staging
@@ -170,8 +170,23 @@ def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "quake_responses")
 
 
+def _report_bad_bodies(spark: SparkSession, responses: DataFrame) -> None:
+    """Lists the responses that yield no features, with the reason, in a folder of their own."""
+    quakes.quarantined_bodies(responses).write.mode("errorifexists").parquet(fresh_folder(spark, "quake-quarantine"))
+
+
 def scan_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quakes.scan_geojson(_responses(spark, data_dir)).select(*quakes.SCAN_COLUMNS)
+    responses = _responses(spark, data_dir)
+    _report_bad_bodies(spark, responses)
+    return quakes.scan_geojson(responses).select(*quakes.SCAN_COLUMNS)
+
+
+def find_feed_gaps(spark: SparkSession, data_dir: str, start="2010-01-01", end="2027-01-01",
+                   min_magnitude: float = quakes.DEFAULT_MIN_MAGNITUDE) -> DataFrame:
+    """Stretches of time to request again, because no usable response of the quake feed covers them."""
+    windows = quakes.request_windows(_responses(spark, data_dir), min_magnitude)
+    at = lambda t: F.lit(str(t)).cast("timestamp")
+    return coverage.find_gaps(windows, at(start), at(end)).withColumnRenamed("failed", "failed_responses")
 
 
 def epoch_to_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,7 +260,9 @@ def _timed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_locations(spark: SparkSession, data_dir: str, radius_m: float = 1_000.0) -> DataFrame:
     reports = _timed_reports(spark, data_dir).select(
         "staging_id", "ingested_at", "latitude", "longitude", "location_text", "country_iso3")
-    return locs.snap_locations(reports, radius_m).select(*locs.SNAP_COLUMNS)
+    snapped = cut_lineage(locs.snap_locations(reports, radius_m))
+    wh.append_new(wh.location_rows(snapped), os.path.join(fresh_folder(spark, "locations"), "location_dim"), ["location_id"])
+    return snapped.select(*locs.SNAP_COLUMNS)
 
 
 # ---------------------------------------------------------------- warehouse load
@@ -271,6 +288,7 @@ def transform_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     out = wh.validate(_raw(spark, data_dir))
+    wh.set_rejected_aside(out, fresh_folder(spark, "rejected"))
     return out.select("staging_id", F.col("reject_reason").isNull().alias("valid"), "reject_reason")
 
 
@@ -285,6 +303,26 @@ def run_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load(spark, data_dir)[0]
 
 
+def retry_failed_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load again the reports whose every earlier attempt failed; one row per retried report."""
+    raw, ledger = _raw(spark, data_dir), _ledger(spark, data_dir)
+    results = wh.run_load(spark, raw, ledger, _gazetteer(spark, data_dir), _codes(spark, data_dir),
+                          fresh_folder(spark, "warehouse"), retry_failed=True)
+    tried = wh.failed(raw.select("staging_id"), ledger)
+    return tried.join(results, "staging_id").select(
+        "staging_id", "attempts", "last_failed_at", "status", "reject_reason", "event_time", "disaster_group",
+        "disaster_type", "disaster_subtype", "fatalities_total", "economic_loss_usd", "affected_total")
+
+
+def refresh_dashboard(spark: SparkSession, data_dir: str, start_date=None, end_date=None, disaster_group=None,
+                      n: int = 20) -> DataFrame:
+    """Load every staged report into a new warehouse, then answer all dashboard panels from its tables."""
+    warehouse = fresh_folder(spark, "warehouse")
+    wh.run_load(spark, _raw(spark, data_dir), _ledger(spark, data_dir).limit(0), _gazetteer(spark, data_dir),
+                _codes(spark, data_dir), warehouse)
+    return dashboard.panels(spark, warehouse, start_date, end_date, disaster_group, n)
+
+
 def _loaded_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     _, warehouse = _load(spark, data_dir)
     return spark.read.parquet(os.path.join(warehouse, name))
@@ -345,7 +383,10 @@ def upsert_event_types(spark: SparkSession, data_dir: str) -> DataFrame:
     triples = _raw(spark, data_dir).select(c["disaster_group"].alias("disaster_group"),
                                            c["disaster_type"].alias("disaster_type"),
                                            c["disaster_subtype"].alias("disaster_subtype"))
-    return wh.upsert_event_types(wh.seed_event_types(spark), triples)
+    path = os.path.join(fresh_folder(spark, "event-types"), "event_type_dim")
+    wh.append_new(wh.seed_event_types(spark), path, ["event_type_id"])
+    wh.append_new(wh.upsert_event_types(spark.read.parquet(path), triples), path, ["event_type_id"])
+    return spark.read.parquet(path)
 
 
 def disaster_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -507,18 +548,23 @@ def build_packets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_events(spark: SparkSession, data_dir: str, model=None) -> DataFrame:
-    """Model answers for every request context: a live ``model`` when given, else the recorded answers.
+    """The distinct events, twelve fields each, that a model finds in every request's context."""
+    answers = _context_answers(spark, data_dir, context_batches(spark, data_dir), model)
+    return web.model_events(answers).select(*web.EXTRACTED_COLUMNS)
 
-    Recorded answers are the persisted output of earlier model calls; each context is paired with its
-    request's latest attempt.
-    """
-    contexts = context_batches(spark, data_dir)
+
+def _context_answers(spark: SparkSession, data_dir: str, contexts: DataFrame, model) -> DataFrame:
+    """A live ``model``'s answer to each context, asked once; without a model, the latest recorded answer."""
+    if model is None:
+        return web.latest_attempts(_answers(spark, data_dir)).join(contexts.select("request_id"), "request_id", "left_semi")
     topics = _hits(spark, data_dir).groupBy("request_id").agg(F.min("topic").alias("topic"))
-    if model is not None:
-        return web.call_model(contexts.join(topics, "request_id", "left"), model)
-    answers = web.latest_attempts(_answers(spark, data_dir))
-    return (contexts.join(answers, "request_id", "left")
-            .select("request_id", "paragraph_count", "attempt", "model_name", "response_text", "responded_at"))
+    return cut_lineage(web.call_model(contexts.join(topics, "request_id", "left"), model))
+
+
+def trace_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The paragraphs that the events of each request's latest answer cite, and citations that lead nowhere."""
+    events = web.model_events(web.latest_attempts(_answers(spark, data_dir)))
+    return web.trace_evidence(events, number_paragraphs(spark, data_dir))
 
 
 def extraction_funnel(spark: SparkSession, data_dir: str, max_urls: int = 5, as_of=None) -> DataFrame:
@@ -533,21 +579,19 @@ def extraction_funnel(spark: SparkSession, data_dir: str, max_urls: int = 5, as_
 def pages_to_packets(spark: SparkSession, data_dir: str, max_urls: int = 5, as_of=None, model=None) -> DataFrame:
     """The whole web chain per request: hits, pages, paragraphs, context, answer, events, packets.
 
-    Only requests whose pages yielded context reach the model; the packets of each request's latest
-    attempt are returned in the event-packet message layout.
+    Only requests whose pages yielded context reach the model. Returns one row per request: how much each
+    step found, and the packets of its latest answer in the event-packet message layout.
     """
     hits = _hits(spark, data_dir)
     top = web.top_search_hits(hits, max_urls)
     pages = _pages(spark, data_dir).join(top.select("request_id", "rank"), ["request_id", "rank"], "left_semi")
-    contexts = web.context_batches(web.extract_paragraphs(web.scan_pages(pages, hits)))
-    if model is not None:
-        topics = hits.groupBy("request_id").agg(F.min("topic").alias("topic"))
-        answers = web.call_model(contexts.join(topics, "request_id", "left"), model)
-    else:
-        answers = web.latest_attempts(_answers(spark, data_dir)).join(
-            contexts.select("request_id"), "request_id", "left_semi")
-    built = web.build_packets(web.model_events(answers), hits)
-    return web.packet_messages(built, dates.as_of_column(as_of))
+    paragraphs = web.extract_paragraphs(web.scan_pages(pages, hits))
+    contexts = web.context_batches(paragraphs)
+    answers = _context_answers(spark, data_dir, contexts, model)
+    events, now = web.model_events(answers), dates.as_of_column(as_of)
+    built = web.build_packets(events, hits)
+    funnel = web.extraction_funnel(hits, top, paragraphs, contexts, answers, events, built, now)
+    return web.run_reports(funnel, web.packet_messages(built, now))
 
 
 # ---------------------------------------------------------------- ingestion into staging
@@ -565,8 +609,7 @@ def _ingest(spark: SparkSession, data_dir: str, records: DataFrame) -> DataFrame
 def ingest_quake_responses(spark: SparkSession, data_dir: str, start=None, end=None, min_magnitude: float = 4.0,
                            as_of=None) -> DataFrame:
     responses = _responses(spark, data_dir)
-    quarantine = quakes.quarantined_bodies(responses)
-    quarantine.write.mode("errorifexists").parquet(fresh_folder(spark, "quake-quarantine"))
+    _report_bad_bodies(spark, responses)
     recs = quakes.quake_records(responses, read_table(spark, data_dir, "quake_details"),
                                 read_table(spark, data_dir, "loss_documents"), start, end, min_magnitude, as_of)
     written = _ingest(spark, data_dir, recs)

@@ -42,6 +42,14 @@ def pending(raw: DataFrame, ledger: DataFrame) -> DataFrame:
     return raw.join(ledger.select("staging_id"), "staging_id", "left_anti")
 
 
+def failed(raw: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Staging rows that were tried and never loaded, with their ``attempts`` and ``last_failed_at``."""
+    tried = ledger.groupBy("staging_id").agg(
+        F.count(F.lit(1)).alias("attempts"), F.max("processed_at").alias("last_failed_at"),
+        F.count_if(F.col("status") == "success").alias("_loaded"))
+    return raw.join(tried.where("_loaded = 0").drop("_loaded"), "staging_id")
+
+
 def oldest_pending(pending_rows: DataFrame, n: int | None = 1000) -> DataFrame:
     """The n pending rows with the smallest (ingested_at, staging_id), with their 1-based position.
 
@@ -104,9 +112,10 @@ def transform_staging(raw: DataFrame, gazetteer: DataFrame, country_codes: DataF
 def validate(cleaned: DataFrame, stored_facts: DataFrame | None = None) -> DataFrame:
     """Adds reject_reason (first rule that applies) without dropping rows.
 
-    Rules: null event time; an end before the start (the end is never set by this load); the key
+    Rules: null event time; an end before the start, where rows have an ``event_time_end``; the key
     (event_time, event_id) already present among earlier rows of the batch or the stored facts.
     """
+    ends_early = F.col("event_time_end") < F.col("event_time") if "event_time_end" in cleaned.columns else F.lit(False)
     earlier = F.row_number().over(Window.partitionBy("event_time", "staging_id").orderBy("ingested_at"))
     out = cleaned.withColumn("_dup_in_batch", earlier > 1)
     if stored_facts is not None:
@@ -115,7 +124,7 @@ def validate(cleaned: DataFrame, stored_facts: DataFrame | None = None) -> DataF
     else:
         out = out.withColumn("_stored", F.lit(None).cast("boolean"))
     reason = (F.when(F.col("event_time").isNull(), F.lit(NULL_EVENT_TIME))
-              .when(F.lit(False), F.lit(END_BEFORE_START))
+              .when(ends_early, F.lit(END_BEFORE_START))
               .when(F.col("_dup_in_batch") | F.coalesce(F.col("_stored"), F.lit(False)), F.lit(DUPLICATE_KEY)))
     return out.withColumn("reject_reason", reason).drop("_dup_in_batch", "_stored")
 
@@ -188,6 +197,14 @@ def fact_rows(frame: DataFrame, locations: DataFrame) -> DataFrame:
         "event_month")
 
 
+def location_rows(locations: DataFrame) -> DataFrame:
+    """Location dimension rows of the reports that created a location."""
+    return locations.where("created").select(
+        "location_id", "location_name", F.lit(None).cast("string").alias("city"),
+        F.lit(None).cast("string").alias("state"), "country_iso3", "latitude", "longitude", "geocoded",
+        F.lit(None).cast("string").alias("geocode_confidence"), "created_at")
+
+
 def magnitude_rows(frame: DataFrame) -> DataFrame:
     return frame.where(F.col("magnitude_id").isNotNull()).select(
         "magnitude_id", "event_id", F.col("magnitude_value").alias("primary_value"),
@@ -213,6 +230,13 @@ def ledger_rows(frame: DataFrame, batch_id) -> DataFrame:
                         F.current_timestamp().alias("processed_at"))
 
 
+def set_rejected_aside(checked: DataFrame, warehouse: str, batch_id: int = 1) -> None:
+    """Marks the rejected rows of ``validate`` as processed: an error audit row each, then a ledger row."""
+    rejected = checked.where(F.col("reject_reason").isNotNull()).withColumn("status", F.lit("error"))
+    append_new(audit_rows(rejected), os.path.join(warehouse, "source_audit_dim"), ["source_record_id", "processing_status"])
+    append_new(ledger_rows(rejected, batch_id), os.path.join(warehouse, "load_ledger"), ["staging_id", "batch_id"])
+
+
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
@@ -243,9 +267,12 @@ def append_new(df: DataFrame, path: str, keys: list[str], partition_by: str | No
 
 
 def run_load(spark: SparkSession, raw: DataFrame, ledger: DataFrame, gazetteer: DataFrame,
-             country_codes: DataFrame, warehouse: str, results_path: str | None = None) -> DataFrame:
+             country_codes: DataFrame, warehouse: str, results_path: str | None = None,
+             retry_failed: bool = False) -> DataFrame:
     """Load every pending staging row into the warehouse at ``warehouse``; returns the per-row results.
 
+    With ``retry_failed`` the rows whose every earlier attempt failed are loaded instead of the pending ones.
+
     With ``results_path`` the results are also appended there, keyed by staging_id, before the ledger.
     Rows already in ``ledger`` or in the warehouse's own ledger are not pending. The ledger is appended
     last, after facts, dimensions, audit and junction rows are written.
@@ -257,7 +284,8 @@ def run_load(spark: SparkSession, raw: DataFrame, ledger: DataFrame, gazetteer:
         full_ledger = full_ledger.unionByName(own)
     # Fact keys are staging ids, so a stored fact with a pending row's key was written by an interrupted
     # run of that same row: it is resumed (the keyed appends skip it), not rejected as a duplicate.
-    frame = load_frame(pending(raw, full_ledger), gazetteer, country_codes)
+    rows = failed(raw, full_ledger).select(*raw.columns) if retry_failed else pending(raw, full_ledger)
+    frame = load_frame(rows, gazetteer, country_codes)
     stored_locations = _read_or_none(spark, os.path.join(warehouse, "location_dim"))
     locations = cut_lineage(location_assignments(frame, existing=stored_locations))
     types_path = os.path.join(warehouse, "event_type_dim")
@@ -266,13 +294,10 @@ def run_load(spark: SparkSession, raw: DataFrame, ledger: DataFrame, gazetteer:
     merged = upsert_event_types(types, frame.where(F.col("status") == "success").select(
         "disaster_group", F.col("class_type").alias("disaster_type"), "disaster_subtype"))
     append_new(merged, types_path, ["event_type_id"])
-    append_new(locations.where("created").select(
-        "location_id", "location_name", F.lit(None).cast("string").alias("city"),
-        F.lit(None).cast("string").alias("state"), "country_iso3", "latitude", "longitude", "geocoded",
-        F.lit(None).cast("string").alias("geocode_confidence"), "created_at"), os.path.join(warehouse, "location_dim"),
-        ["location_id"])
+    append_new(location_rows(locations), os.path.join(warehouse, "location_dim"), ["location_id"])
     append_new(magnitude_rows(frame), os.path.join(warehouse, "magnitude_dim"), ["magnitude_id"])
-    append_new(audit_rows(frame), os.path.join(warehouse, "source_audit_dim"), ["source_record_id"])
+    # A report that failed before keeps its error row and gets a second one when it is loaded after all.
+    append_new(audit_rows(frame), os.path.join(warehouse, "source_audit_dim"), ["source_record_id", "processing_status"])
     # event_month leads the key so the anti-join against stored facts reads only the batch's months.
     append_new(fact_rows(frame, locations), os.path.join(warehouse, "event_fact"),
                ["event_month", "event_id", "event_time"], partition_by="event_month")
@@ -281,7 +306,7 @@ def run_load(spark: SparkSession, raw: DataFrame, ledger: DataFrame, gazetteer:
     if results_path:
         append_new(load_results(frame), results_path, ["staging_id"])
     next_batch = full_ledger.agg(F.coalesce(F.max("batch_id"), F.lit(0)) + 1).first()[0]
-    append_new(ledger_rows(frame, next_batch), own_ledger_path, ["staging_id"])
+    append_new(ledger_rows(frame, next_batch), own_ledger_path, ["staging_id", "batch_id"])
     return load_results(frame)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The landed tables this engine reads, one Parquet dataset each.
@@ -34,3 +34,8 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def with_computed(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Adds a column that is worked out once per row, also where later steps filter on it or explode it."""
+    return df.select("*", F.explode(F.array(value)).alias(name))

@@ -21,12 +21,14 @@ class Paragraphs(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.skip = 0
         self.current = None
+        self.opened = []
         self.found = []
 
     def _close(self):
         if self.current is not None:
             self.found.append("".join(self.current))
             self.current = None
+            self.opened = []
 
     def handle_starttag(self, tag, attrs):
         if tag in REMOVED:
@@ -34,10 +36,14 @@ class Paragraphs(HTMLParser):
         elif tag == "p" and not self.skip:
             self._close()
             self.current = []
+        elif tag in BLOCK_ENDS and self.current is not None and not self.skip:
+            self.opened.append(tag)
 
     def handle_endtag(self, tag):
         if tag in REMOVED:
             self.skip = max(0, self.skip - 1)
+        elif not self.skip and tag in self.opened:
+            self.opened.remove(tag)
         elif not self.skip and (tag == "p" or tag in BLOCK_ENDS):
             self._close()
 
@@ -114,14 +120,15 @@ def test_unwrap_urls_equal_python(spark, sf_small):
 
 def test_character_references_equal_html_unescape(spark):
     from html import unescape
-    from html.entities import name2codepoint
+    from html.entities import html5
 
     from pyspark.sql import functions as F
 
     from hazardlake.operators.web import decode_entities
 
-    # Made-up snippets: every HTML 4 name, numeric forms, an unknown name and bare ampersands.
-    texts = [f"a &{name}; b" for name in sorted(name2codepoint)]
+    # Made-up snippets: every HTML 5 name, numeric forms, an unknown name and bare ampersands.
+    texts = [f"a &{name} b" for name in sorted(html5) if name.endswith(";")]
+    texts += ["&#0000000233; &#x0000000E9;"]
     texts += ["caf&eacute; &Oslash;resund &thetasym; &#233; &#xE9; &#X1F600; &unknownname; & x && y",
               "", "no references at all", "&amp;lt; stays one level"]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, text string")
