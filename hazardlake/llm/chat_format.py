@@ -73,7 +73,6 @@ def format_chats(messages: DataFrame, trained_role: str = "assistant") -> DataFr
     role = F.coalesce(F.col("role"), F.lit(""))
     head = F.concat(F.lit(TURN_START), escape(role), F.lit("\n"))
     turn = F.struct(F.col("turn"), role.alias("role"), body.alias("body"), head.alias("head"), attachments.alias("attachments"))
-    turns = F.sort_array(F.collect_list(turn))
     chats = messages.select("conv_id", turn.alias("turn")).groupBy("conv_id").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
 
     sizes = F.transform("turns", lambda t: F.length(t["head"]) + F.length(t["body"]) + len(TURN_END))
@@ -96,7 +95,6 @@ def read_turns(formatted: Column) -> Column:
     """The turns (``role``, ``text``) read back from a formatted conversation, texts unescaped."""
     marked = F.filter(F.split(formatted, r"<\|turn\|>"), lambda t: t != "")
     bare = F.transform(marked, lambda t: F.left(t, F.length(t) - len(TURN_END)))
-    line = lambda t: F.instr(t, "\n") if isinstance(t, str) else F.locate("\n", t)
     return F.transform(bare, lambda t: F.struct(
         unescape(F.substring_index(t, "\n", 1)).alias("role"),
         unescape(F.substring(t, F.length(F.substring_index(t, "\n", 1)) + 2, F.length(t))).alias("text")))
