@@ -27,7 +27,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # Words whose ids a worker keeps before it starts anew, and texts that it encodes at a time.
 CACHE_SIZE = 400_000
-BLOCK_TEXTS = 200
+BLOCK_TEXTS = 50
 
 # Bytes become the letters from U+0100 on: none is a blank or has a meaning for sentencepiece.
 _LETTERS = {b: chr(0x100 + b) for b in range(256)}
@@ -96,36 +96,41 @@ class _Encoder:
         self.blank_run = re.compile(r"\s ").search
         letters = {letter: b for b, letter in _LETTERS.items()}
         names = self.pieces.id_to_piece(list(range(self.pieces.get_piece_size() - 1)))
-        self.tokens = [bytes(map(letters.get, name)) for name in names]
-        self.whole = {token: [i] for i, token in enumerate(self.tokens)}
+        tokens = [bytes(map(letters.get, name)) for name in names]
+        self.gap, self.end = map(tokens.index, (b"\xff", b"\xfe"))
+        self.token_bytes = np.frombuffer(b"".join(tokens), np.uint8)
+        self.length = np.array(list(map(len, tokens)))
+        self.start = self.length.cumsum() - self.length
         self.words: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        """Packed ids of each text, split by the pattern. All pre-tokens go to the model in one call."""
-        split = [[p.encode() for p in self.split(t)] for t in texts]
-        # A pre-token that is itself a token is that token, even where merging would not arrive at it.
-        unknown = list({p for pretokens in split for p in pretokens} - self.whole.keys())
-        found = self.pieces.encode(["".join(map(_LETTERS.get, p)) for p in unknown], num_threads=1) if unknown else []
-        ids = dict(zip(unknown, found))
-        return [struct.pack(f"<{len(x)}I", *x) for x in (
-            [i for p in pretokens for i in (self.whole.get(p) or ids[p])] for pretokens in split)]
+        """Packed ids of each text, split by the pattern; the model is called once for all.
+
+        The bytes FF and FE, which no UTF-8 text holds and no longer token contains, part pre-tokens and texts.
+        """
+        parted = "\udcfe".join(["\udcff".join(self.split(t)) for t in texts]).encode(errors="surrogateescape")
+        letters = (np.frombuffer(parted, np.uint8).astype("<u2") + 0x100).tobytes().decode("utf-16-le")
+        ids = np.array(self.pieces.encode(letters), "<u4")
+        ids = ids[ids != self.gap]
+        ends = np.flatnonzero(ids == self.end)
+        packed = ids.tobytes()
+        return [packed[lo:hi] for lo, hi in zip([0, *(4 * ends + 4).tolist()], [*(4 * ends).tolist(), len(packed)])]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         spaced = [[t or ""] if not t or self.blank_run(t) else t.split(" ") for t in texts]
-        first = self._ids([words[0] for words in spaced])
+        first = self._ids([words.pop(0) for words in spaced])
         if len(self.words) > CACHE_SIZE:
             self.words = {}
-        found = [list(map(self.words.get, words[1:])) for words in spaced]
-        gaps = [[(i, words[i + 1]) for i, ids in enumerate(known) if ids is None] for words, known in zip(spaced, found)]
-        new = list({word for gap in gaps for _, word in gap})
+        new = list(set().union(*spaced).difference(self.words))
         self.words.update(zip(new, self._ids([" " + w for w in new])))
-        for known, gap in zip(found, gaps):
-            for i, word in gap:
-                known[i] = self.words[word]
-        return [start + b"".join(known) for start, known in zip(first, found)]
+        return [start + b"".join(map(self.words.__getitem__, words)) for start, words in zip(first, spaced)]
 
     def decode(self, packed: bytes | None) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(packed or b"", "<u4").tolist()))
+        ids = np.frombuffer(packed or b"", "<u4")
+        length = self.length[ids]
+        # Each byte's place among the bytes of all tokens: its token's start, and how far it is into the token.
+        shift = self.start[ids] - (length.cumsum() - length)
+        return self.token_bytes[np.repeat(shift, length) + np.arange(length.sum())].tobytes()
 
 
 @lru_cache(maxsize=2)
