@@ -9,7 +9,7 @@ import pandas as pd
 from hazardlake.plans import jobs
 from tests.compare import assert_same, duckdb_result
 from tests.test_sources import short_loss
-from tests.test_web import clean_answer, paragraphs_of, typed, unwrap
+from tests.test_web import paragraphs_of, unwrap
 
 AS_OF = dt.datetime(2026, 6, 1, 12, 30)
 SYNONYMS = {"flood": "Flood", "floods": "Flood", "flooding": "Flood", "earthquake": "Earthquake",
@@ -183,27 +183,31 @@ def test_context_batches(spark, sf_small):
     assert sorted(map(repr, got_rows.values.tolist())) == sorted(map(repr, expected.values.tolist()))
 
 
+# A recorded answer: JSON, alone or inside a code fence that starts the text.
+ANSWER = re.compile(r"\s*(?:```\s*(?:json)?\s*)?([\[{].*?)\s*(?:```.*)?", re.S | re.I)
+
+
 def model_rows(data_dir):
+    """Request, attempt, place and fields of every event in the recorded answers."""
     answers = duckdb_result(data_dir, "SELECT request_id, attempt, response_text FROM model_responses")
-    out = []
-    for r in answers.itertuples(index=False):
+    for rid, attempt, text in answers.itertuples(index=False):
         try:
-            data = json.loads(clean_answer(r.response_text))
-        except ValueError:
+            found = json.loads(ANSWER.fullmatch(text or "[]")[1])
+        except (TypeError, ValueError):  # prose or a cut-off answer
             continue
-        events = data if isinstance(data, list) else (data.get("events") if isinstance(data, dict) else None)
-        if isinstance(events, list):
-            out.extend((r.request_id, r.attempt, i, e) for i, e in enumerate(events))
-    return out
+        for i, event in enumerate(found["events"] if isinstance(found, dict) else found):
+            yield rid, attempt, i, event
 
 
-def packet_of(rid, attempt, i, e, topic):
-    e = e if isinstance(e, dict) else {}
+def of_type(value, kind):
+    return value if isinstance(value, kind) else None
+
 
+def packet_of(rid, attempt, i, e, topic):
     def dflt(k, v):
         return e[k] if k in e else v
-    d, inj, dis = [typed(e, k, "whole") or 0 for k in ("deaths", "injured", "displaced")]
-    urls = typed(e, "source_urls", "strings") or []
+    d, inj, dis = [of_type(e.get(k), int) or 0 for k in ("deaths", "injured", "displaced")]
+    urls = of_type(e.get("source_urls"), list) or []
     url = urls[0] if urls and urls[0] is not None else ""
     start = dflt("start_date", "RELATIVE:today")
     start = start if isinstance(start, str) or start is None else None
@@ -213,9 +217,9 @@ def packet_of(rid, attempt, i, e, topic):
     et = et if isinstance(et, str) or et is None else None
     pl = dflt("primary_location", "Unknown")
     pl = pl if isinstance(pl, str) or pl is None else None
-    locs = typed(e, "affected_locations", "strings")
+    locs = of_type(e.get("affected_locations"), list)
     m = re.search(r"//([^/?#]*)", url)
-    return (rid, attempt, i, et, sev, sev, start, typed(e, "end_date", "string") is None, pl,
+    return (rid, attempt, i, et, sev, sev, start, of_type(e.get("end_date"), str) is None, pl,
             len(locs) if locs is not None else 0, d, inj, dis, inj + dis, url, m.group(1) if m else "",
             "high" if d > 10 else "normal", start is not None and "RELATIVE:" in start)
 
@@ -237,10 +241,10 @@ def test_extraction_funnel(spark, sf_small):
     top = top_hits(h)
     pages = {(r[0], r[1]): len(r[5]) for r in pages_with_paragraphs(sf_small)}
     topic = h.groupby("request_id")["topic"].min().to_dict()
-    events = model_rows(sf_small)
-    top_attempt = {}
-    for rid, a, _, _ in events:
-        top_attempt[rid] = max(top_attempt.get(rid, a), a)
+    events = list(model_rows(sf_small))
+    # The last attempt counts, also when its answer cannot be read.
+    attempts = duckdb_result(sf_small, "SELECT request_id, max(attempt) AS last FROM model_responses GROUP BY 1")
+    top_attempt = dict(attempts.itertuples(index=False))
     rows = []
     for rid in sorted(set(h["request_id"])):
         t = top[top["request_id"] == rid]
