@@ -617,13 +617,9 @@ def ingest_quake_responses(spark: SparkSession, data_dir: str, start=None, end=N
                           "magnitude_value", "fatalities", "economic_loss", "staging_id", "raw_json")
 
 
-def upsert_quake_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge every landed response into a feature table (in a fresh folder) and return the current rows."""
-    folder = fresh_folder(spark, "quake-features")
-    versions = quakes.merge_feature_versions(None, quakes.feature_versions(_responses(spark, data_dir)))
-    versions.write.mode("errorifexists").parquet(os.path.join(folder, "versions"))
-    stored = spark.read.parquet(os.path.join(folder, "versions"))
-    return quakes.current_features(stored)
+def upsert_quake_features(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Merge every landed response into the feature table in folder ``table`` (by default a new one); its current rows."""
+    return quakes.merge_features(_responses(spark, data_dir), table or fresh_folder(spark, "quake-features"))
 
 
 def ingest_country_profiles(spark: SparkSession, data_dir: str, start_date=None, end_date=None) -> DataFrame:

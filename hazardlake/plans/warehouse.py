@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +26,7 @@ from hazardlake.functions.loss import parse_loss
 from hazardlake.operators.gazetteer import attach_country, attach_place, fill_coordinates
 from hazardlake.operators.locations import snap_locations
 from hazardlake.session import cut_lineage
-from hazardlake.tables import bounded_broadcast
+from hazardlake.tables import bounded_broadcast, read_or_none
 
 TRIPLE = ("disaster_group", "disaster_type", "disaster_subtype")
 NULL_EVENT_TIME = "null_event_time"
@@ -237,13 +236,6 @@ def set_rejected_aside(checked: DataFrame, warehouse: str, batch_id: int = 1) ->
     append_new(ledger_rows(rejected, batch_id), os.path.join(warehouse, "load_ledger"), ["staging_id", "batch_id"])
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def append_new(df: DataFrame, path: str, keys: list[str], partition_by: str | None = None) -> None:
     """Append the rows whose keys the table at ``path`` does not hold yet (idempotent append).
 
@@ -252,7 +244,7 @@ def append_new(df: DataFrame, path: str, keys: list[str], partition_by: str | No
     time; only the stored keys the batch repeats - rows of an interrupted run - meet the batch in the
     anti-join.
     """
-    existing = _read_or_none(df.sparkSession, path)
+    existing = read_or_none(df.sparkSession, path)
     if existing is not None:
         batch_keys = bounded_broadcast(df.select(*keys).distinct())
         repeated = existing.select(*keys).join(batch_keys, keys, "left_semi")
@@ -278,7 +270,7 @@ def run_load(spark: SparkSession, raw: DataFrame, ledger: DataFrame, gazetteer:
     last, after facts, dimensions, audit and junction rows are written.
     """
     own_ledger_path = os.path.join(warehouse, "load_ledger")
-    own = _read_or_none(spark, own_ledger_path)
+    own = read_or_none(spark, own_ledger_path)
     full_ledger = ledger.select("staging_id", "batch_id", "status", "processed_at")
     if own is not None:
         full_ledger = full_ledger.unionByName(own)
@@ -286,10 +278,10 @@ def run_load(spark: SparkSession, raw: DataFrame, ledger: DataFrame, gazetteer:
     # run of that same row: it is resumed (the keyed appends skip it), not rejected as a duplicate.
     rows = failed(raw, full_ledger).select(*raw.columns) if retry_failed else pending(raw, full_ledger)
     frame = load_frame(rows, gazetteer, country_codes)
-    stored_locations = _read_or_none(spark, os.path.join(warehouse, "location_dim"))
+    stored_locations = read_or_none(spark, os.path.join(warehouse, "location_dim"))
     locations = cut_lineage(location_assignments(frame, existing=stored_locations))
     types_path = os.path.join(warehouse, "event_type_dim")
-    types = _read_or_none(spark, types_path)
+    types = read_or_none(spark, types_path)
     types = seed_event_types(spark) if types is None else types
     merged = upsert_event_types(types, frame.where(F.col("status") == "success").select(
         "disaster_group", F.col("class_type").alias("disaster_type"), "disaster_subtype"))

@@ -6,9 +6,10 @@ import math
 from decimal import ROUND_HALF_UP, Decimal
 
 import pandas as pd
-import pytest
 
 from hazardlake.plans import jobs
+from hazardlake.sources import quakes
+from hazardlake.tables import read_table
 from tests.compare import assert_same, duckdb_result
 
 UTC = dt.timezone.utc
@@ -182,8 +183,7 @@ def test_format_loss_equals_decimal_arithmetic(spark, sf_small):
     assert_same(jobs.format_loss(spark, sf_small), p)
 
 
-@pytest.mark.parametrize("job", ["upsert_quake_features"])
-def test_feature_table_keeps_newest_revision(spark, sf_small, job):
+def test_feature_table_keeps_newest_revision(spark, sf_small):
     feats = [f for f in features(sf_small) if not f["properties_null"] and not f["geometry_null"] and f["id"]]
     fetched = duckdb_result(sf_small, "SELECT response_id, fetched_at FROM quake_responses")
     fa = dict(zip(fetched["response_id"], fetched["fetched_at"]))
@@ -201,4 +201,13 @@ def test_feature_table_keeps_newest_revision(spark, sf_small, job):
                      count[fid]))
     expected = pd.DataFrame(rows, columns=["feature_id", "event_time", "updated_at", "magnitude", "place", "latitude",
                                            "longitude", "response_id", "version_count"])
-    assert_same(getattr(jobs, job)(spark, sf_small), expected)
+    assert_same(jobs.upsert_quake_features(spark, sf_small), expected)
+
+
+def test_feature_merges_add_up(spark, sf_small, tmp_path):
+    """Merging half of the responses, then all, then all again gives the table of one merge."""
+    table, responses = str(tmp_path / "features"), read_table(spark, sf_small, "quake_responses")
+    quakes.merge_features(responses.where("response_id % 2 = 1"), table)
+    expected = jobs.upsert_quake_features(spark, sf_small).toPandas()
+    assert_same(quakes.merge_features(responses, table), expected)
+    assert_same(jobs.upsert_quake_features(spark, sf_small, table), expected)
