@@ -9,7 +9,8 @@ from __future__ import annotations
 import datetime as _dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardlake.functions.fields import (
@@ -80,20 +81,58 @@ MAX_HEADER_LAYOUTS = 10_000
 # Commas outside double quotes separate header fields.
 _HEADER_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 _CSV_OPTIONS = {"mode": "PERMISSIVE", "encoding": "UTF-8", "multiLine": True, "escape": '"',
-                "ignoreCorruptFiles": True}
+                "ignoreCorruptFiles": False}
 
 
 def _as_paths(paths: list[str] | str) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
-def csv_headers(spark: SparkSession, paths: list[str] | str) -> DataFrame:
-    """file_path, resource_name and the header fields of every readable file (first non-empty line).
+def _failed_file(error: Py4JJavaError) -> str | None:
+    """The file that a job could not read, or None if it failed for another reason."""
+    cause = error.java_exception
+    while cause is not None:
+        if cause.getClass().getName() == "org.apache.spark.SparkException" and (cause.getCondition() or "").startswith("FAILED_READ_FILE"):
+            return cause.getMessageParameters().get("path")
+        cause = cause.getCause()
+    return None
+
+
+def _outside(files: list[str]) -> Column:
+    """Whether a row's file is none of ``files``; those are then not opened."""
+    return ~F.col("_metadata.file_path").isin(files) if files else F.lit(True)
+
+
+def unreadable_files(spark: SparkSession, paths: list[str] | str) -> list[str]:
+    """The files that cannot be read to their end: truncated, damaged or failing in the middle.
+
+    One parallel pass reads every file and fails on the first such file. That file is noted and the others are
+    read again in two halves, so a sound folder costs one pass and each bad file at most two more jobs.
+    """
+    lines = spark.read.options(ignoreCorruptFiles=False).text(_as_paths(paths))
+    failed, groups = [], [(1, 0)]
+    while groups:
+        n, group = groups.pop()
+        members = F.pmod(F.xxhash64("_metadata.file_path"), F.lit(n)) == group
+        try:
+            lines.where(members & _outside(failed)).agg(F.count(F.lit(1))).collect()
+        except Py4JJavaError as error:
+            path = _failed_file(error)
+            if path is None or path in failed:
+                raise
+            # Errors write file:///a where the metadata column has file:/a.
+            failed += [path, path.replace(":///", ":/", 1)]
+            groups += [(2 * n, group), (2 * n, group + n)]
+    return failed
+
+
+def csv_headers(spark: SparkSession, paths: list[str] | str, unreadable: list[str]) -> DataFrame:
+    """file_path, resource_name and the header fields of every file not in ``unreadable`` (first non-empty line).
 
     The files are scanned as text in parallel; a line belongs to a file's first split when its block
     starts at byte 0, and the earliest such line (scan order) is the header. Quoted fields are unquoted.
     """
-    lines = (spark.read.options(ignoreCorruptFiles=True).text(_as_paths(paths))
+    lines = (spark.read.options(ignoreCorruptFiles=False).text(_as_paths(paths)).where(_outside(unreadable))
              .select("value", F.col("_metadata.file_path").alias("file_path"),
                      F.col("_metadata.file_name").alias("resource_name"),
                      F.col("_metadata.file_block_start").alias("block_start"),
@@ -106,16 +145,20 @@ def csv_headers(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     return first.select("file_path", "resource_name", unquoted.alias("header"))
 
 
-def scan_profile_csv(spark: SparkSession, paths: list[str] | str, keep_path: bool = False) -> DataFrame:
+def scan_profile_csv(spark: SparkSession, paths: list[str] | str, keep_path: bool = False,
+                     unreadable: list[str] | None = None) -> DataFrame:
     """Header CSV files, every column as text and selected by name; bad UTF-8 is replaced.
 
     Files are grouped by header layout and each layout is read once with a positional schema, so files
     whose headers order the columns differently, lack some (read as null) or add others all read right.
-    Files that cannot be read are skipped (``ignoreCorruptFiles``; see ``csv_file_report``);
+    Files that cannot be read to their end are skipped whole (``unreadable_files``, looked for unless given;
+    see ``csv_file_report``); a read error after that check fails the job.
     resource_name is the file name (``keep_path`` adds the full file_path). The layouts - one row each, a
     handful per folder - go to the driver, bounded by ``MAX_HEADER_LAYOUTS``.
     """
-    layouts = (csv_headers(spark, paths).groupBy("header").agg(F.collect_list("file_path").alias("files"))
+    if unreadable is None:
+        unreadable = unreadable_files(spark, paths)
+    layouts = (csv_headers(spark, paths, unreadable).groupBy("header").agg(F.collect_list("file_path").alias("files"))
                .limit(MAX_HEADER_LAYOUTS + 1).collect())
     if len(layouts) > MAX_HEADER_LAYOUTS:
         raise ValueError(f"more than {MAX_HEADER_LAYOUTS} distinct CSV header layouts under {paths}")
@@ -152,8 +195,9 @@ def file_report(spark: SparkSession, path: str, parsed: DataFrame, glob: str | N
 
 def csv_file_report(spark: SparkSession, path: str) -> DataFrame:
     """Which CSV files under ``path`` were read, with their data-row counts, and which were skipped."""
-    counts = scan_profile_csv(spark, path, keep_path=True).groupBy("file_path").agg(F.count(F.lit(1)).alias("n"))
-    parsed = (csv_headers(spark, path).select("file_path").join(counts, "file_path", "left")
+    unreadable = unreadable_files(spark, path)
+    counts = scan_profile_csv(spark, path, keep_path=True, unreadable=unreadable).groupBy("file_path").agg(F.count(F.lit(1)).alias("n"))
+    parsed = (csv_headers(spark, path, unreadable).select("file_path").join(counts, "file_path", "left")
               .select("file_path", F.coalesce("n", F.lit(0)).alias("rows")))
     return file_report(spark, path, parsed)
 

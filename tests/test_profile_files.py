@@ -1,5 +1,6 @@
 """Profile file readers over small files built here: column layouts, quoting, bad bytes, skipped files."""
 
+import gzip
 import os
 import zipfile
 from xml.sax.saxutils import escape
@@ -81,6 +82,21 @@ def test_csv_report_lists_read_and_skipped_files(spark, csv_folder):
     assert report == expected
 
 
+def test_csv_files_that_break_off_are_skipped_whole(spark, tmp_path):
+    rows = [[str(1900 + i % 100), f"country {i * 7919 % 100_003}"] for i in range(50_000)]
+    _write_csv(tmp_path / "whole", ["year", "country"], rows[:3])
+    _write_csv(tmp_path / "long", ["year", "country"], rows)
+    packed = gzip.compress((tmp_path / "long").read_bytes())
+    # Made up for the test: gzip files cut off in the middle.
+    for i in range(3):
+        (tmp_path / f"cut{i}.csv.gz").write_bytes(packed[:len(packed) // 2 + i])
+    (tmp_path / "packed.csv.gz").write_bytes(packed)
+    report = {r["resource_name"]: (r["rows"], r["skipped"]) for r in csv_file_report(spark, str(tmp_path)).collect()}
+    assert report == {"whole": (3, False), "long": (50_000, False), "packed.csv.gz": (50_000, False),
+                      **{f"cut{i}.csv.gz": (0, True) for i in range(3)}}
+    assert scan_profile_csv(spark, str(tmp_path)).count() == 100_003
+
+
 def _sheet_xml(rows, shared):
     out = ['<?xml version="1.0" encoding="UTF-8" standalone="yes"?>',
            '<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>']
