@@ -7,7 +7,6 @@ cells; the year, counts and damage are parsed with native expressions.
 from __future__ import annotations
 
 import datetime as _dt
-from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +17,8 @@ from hazardlake.functions.fields import (
     truncated_count,
 )
 from hazardlake.functions.loss import format_loss, profile_damage
+from hazardlake.session import cut_lineage
+from hazardlake.tables import bounded_broadcast
 
 SOURCE_NAME = "EM-DAT-HDX"
 # Cell columns of a profile row, in file order.
@@ -76,8 +77,6 @@ def normalize_profiles(valid: DataFrame) -> DataFrame:
         F.lit(SOURCE_NAME).alias("source_name"), "raw_json")
 
 
-# A file's header layout is read once per distinct layout; more layouts than this is a malformed folder.
-MAX_HEADER_LAYOUTS = 10_000
 # Commas outside double quotes separate header fields.
 _HEADER_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 _CSV_OPTIONS = {"mode": "PERMISSIVE", "encoding": "UTF-8", "multiLine": True, "escape": '"',
@@ -149,32 +148,24 @@ def scan_profile_csv(spark: SparkSession, paths: list[str] | str, keep_path: boo
                      unreadable: list[str] | None = None) -> DataFrame:
     """Header CSV files, every column as text and selected by name; bad UTF-8 is replaced.
 
-    Files are grouped by header layout and each layout is read once with a positional schema, so files
+    All files are read at once by position, and each row finds its cells through its own file's header, so files
     whose headers order the columns differently, lack some (read as null) or add others all read right.
     Files that cannot be read to their end are skipped whole (``unreadable_files``, looked for unless given;
-    see ``csv_file_report``); a read error after that check fails the job.
-    resource_name is the file name (``keep_path`` adds the full file_path). The layouts - one row each, a
-    handful per folder - go to the driver, bounded by ``MAX_HEADER_LAYOUTS``.
+    see ``csv_file_report``); a read error after that check fails the job. resource_name is the file name
+    (``keep_path`` adds the full file_path).
     """
     if unreadable is None:
         unreadable = unreadable_files(spark, paths)
-    layouts = (csv_headers(spark, paths, unreadable).groupBy("header").agg(F.collect_list("file_path").alias("files"))
-               .limit(MAX_HEADER_LAYOUTS + 1).collect())
-    if len(layouts) > MAX_HEADER_LAYOUTS:
-        raise ValueError(f"more than {MAX_HEADER_LAYOUTS} distinct CSV header layouts under {paths}")
-    parts = []
-    for layout in layouts:
-        header = list(layout["header"])
-        schema = ", ".join(f"_c{i} STRING" for i in range(len(header)))
-        df = (spark.read.options(**_CSV_OPTIONS).option("header", True).option("enforceSchema", True)
-              .schema(schema).csv(layout["files"]))
-        cells = [(F.col(f"_c{header.index(c)}") if c in header else F.lit(None).cast("string")).alias(c)
-                 for c in PROFILE_COLUMNS]
-        extra = [F.col("_metadata.file_path").alias("file_path")] if keep_path else []
-        parts.append(df.select(F.col("_metadata.file_name").alias("resource_name"), *cells, *extra))
-    if not parts:
-        return spark.createDataFrame([], PROFILE_DDL + (", file_path STRING" if keep_path else ""))
-    return reduce(DataFrame.unionByName, parts)
+    places = F.struct(*[F.array_position("header", F.lit(c)).cast("int").alias(c) for c in PROFILE_COLUMNS])
+    headers = cut_lineage(csv_headers(spark, paths, unreadable).select(F.col("file_path").alias("of"), places.alias("at")))
+    width = headers.agg(F.max(F.greatest(*[F.col("at")[c] for c in PROFILE_COLUMNS]))).first()[0] or 1
+    rows = (spark.read.options(**_CSV_OPTIONS).option("header", True).option("enforceSchema", True)
+            .schema(", ".join(f"_c{i} STRING" for i in range(width))).csv(_as_paths(paths)).where(_outside(unreadable))
+            .select(F.array(*[f"_c{i}" for i in range(width)]).alias("cells"),
+                    F.col("_metadata.file_name").alias("resource_name"), F.col("_metadata.file_path").alias("file_path")))
+    cells = [F.get("cells", F.col("at")[c] - 1).alias(c) for c in PROFILE_COLUMNS]
+    return (rows.join(bounded_broadcast(headers), F.col("file_path") == F.col("of"))
+            .select("resource_name", *cells, *(["file_path"] if keep_path else [])))
 
 
 def file_report(spark: SparkSession, path: str, parsed: DataFrame, glob: str | None = None) -> DataFrame:

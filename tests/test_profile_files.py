@@ -6,6 +6,7 @@ import zipfile
 from xml.sax.saxutils import escape
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from hazardlake.sources.profiles import (
     PROFILE_COLUMNS, csv_file_report, scan_profile_csv, scan_profile_xlsx, xlsx_file_report,
@@ -97,6 +98,17 @@ def test_csv_files_that_break_off_are_skipped_whole(spark, tmp_path):
     assert scan_profile_csv(spark, str(tmp_path)).count() == 100_003
 
 
+def test_csv_folder_may_hold_any_number_of_layouts(spark, tmp_path, monkeypatch):
+    for i in range(40):
+        _write_csv(tmp_path / f"f{i}", [f"other {i}"] * (i % 5) + ["year"], [["x"] * (i % 5) + [str(i)]])
+    reads = []
+    load = DataFrameReader.csv
+    monkeypatch.setattr(DataFrameReader, "csv", lambda self, path, **kw: reads.append(path) or load(self, path, **kw))
+    got = scan_profile_csv(spark, str(tmp_path))
+    assert {r["resource_name"]: r["year"] for r in got.collect()} == {f"f{i}": str(i) for i in range(40)}
+    assert reads == [[str(tmp_path)]]  # one read of the folder, not one per layout
+
+
 def _sheet_xml(rows, shared):
     out = ['<?xml version="1.0" encoding="UTF-8" standalone="yes"?>',
            '<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>']
