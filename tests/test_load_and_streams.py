@@ -78,6 +78,17 @@ def test_staging_twice_appends_nothing(spark, sf_small):
     assert spark.read.parquet(target).count() == distinct
 
 
+def test_records_with_one_hash_get_ids_of_their_own(spark, monkeypatch):
+    monkeypatch.setattr(staging, "identity_hash", lambda fields=(): F.lit(7).cast("bigint"))
+    target = os.path.join(fresh_folder(spark, "stage-test"), "raw_events")
+    empty = spark.createDataFrame([], staging.STAGING_DDL)
+    for names in (["a"], ["a", "b"], ["c", "d", None]):
+        batch = spark.createDataFrame([(n,) for n in names], "source_event_id string")
+        staging.stage(staging.to_record_schema(batch), empty, target)
+    stored = spark.read.parquet(target).select("source_event_id", "staging_id").collect()
+    assert len(stored) == 5 == len({r["staging_id"] for r in stored})
+
+
 def test_stream_etl_equals_batch(spark, sf_small):
     assert same_rows(jobs.stream_etl(spark, sf_small), jobs.run_etl(spark, sf_small))
 
