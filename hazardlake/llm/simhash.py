@@ -123,6 +123,14 @@ def fingerprint_links(prints: DataFrame, radius: int = 2) -> DataFrame:
             .mapInPandas(lambda batches: _link_tiles(batches, radius), "src long, dst long"))
 
 
+def _components(marked: DataFrame, first: Column, radius: int) -> DataFrame:
+    """Each ``fingerprint`` of ``marked`` with its ``component`` and ``first``, an aggregate of its rows."""
+    prints = marked.groupBy("fingerprint").agg(first.alias("first"))
+    linked = connected_components(fingerprint_links(prints.select("fingerprint"), radius))
+    return prints.join(linked, prints["fingerprint"] == linked["node"], "left").select(
+        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``fingerprint`` and ``component_id``.
 
@@ -131,11 +139,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) ->
     like any other. Repeated rows stay.
     """
     marked = cut_lineage(docs.select("doc_id", simhash(F.col("text"), shingle_words).alias("fingerprint")))
-    prints = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    linked = connected_components(fingerprint_links(prints.select("fingerprint"), radius))
-    members = prints.join(linked, prints["fingerprint"] == linked["node"], "left").select(
-        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
-    groups = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    members = _components(marked, F.min("doc_id"), radius)
+    groups = members.groupBy("component").agg(F.min("first").alias("component_id"))
     named = members.join(groups, "component").select("fingerprint", "component_id")
     return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
@@ -143,10 +148,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) ->
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
     """``docs`` with one document of each component: the one with the smallest id, and one row of it.
 
-    Rows without an id are kept: nothing names them as copies.
+    Rows are told apart by id and text, so unrelated texts under one id are all kept. Rows without an id are kept:
+    nothing names them as copies.
     """
-    firsts = (near_duplicates(docs, shingle_words, radius)
-              .where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct())
-    rows = as_row(docs, doc_id=F.col("doc_id"))
-    kept = rows.where(F.col("doc_id").isNotNull()).join(firsts, "doc_id").dropDuplicates(["doc_id"])
+    mark = F.xxhash64("text")
+    marked = cut_lineage(docs.select("doc_id", mark.alias("mark"), simhash(F.col("text"), shingle_words).alias("fingerprint")))
+    first = F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "mark")))
+    firsts = _components(marked, first, radius).groupBy("component").agg(F.min("first").alias("first")).select("first.*")
+    rows = as_row(docs, doc_id=F.col("doc_id"), mark=mark)
+    kept = rows.where(F.col("doc_id").isNotNull()).join(firsts, ["doc_id", "mark"]).dropDuplicates(["doc_id", "mark"])
     return kept.unionByName(rows.where(F.col("doc_id").isNull())).select("row.*")

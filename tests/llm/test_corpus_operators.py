@@ -50,6 +50,13 @@ def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     assert simhash.near_duplicates(no_docs).count() == 0
 
 
+def test_unrelated_texts_under_one_id_are_kept(spark):
+    texts = ["one text about rivers and rain", "one text about rivers and rain", "another on stars and dust", "a third, of trade"]
+    docs = spark.createDataFrame([(5, texts[0]), (6, texts[1]), (5, texts[2]), (5, texts[2]), (7, texts[3])], "doc_id long, text string")
+    kept = sorted(tuple(r) for r in simhash.drop_near_duplicates(docs).collect())
+    assert kept == sorted([(5, texts[0]), (5, texts[2]), (7, texts[3])])
+
+
 def test_mix_comes_near_its_targets(spark, odd_docs, no_docs):
     rows = [(i, "w " * (1 + i % 7), ("a", "b", "c", None)[min(i % 10, 3)]) for i in range(20_000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
