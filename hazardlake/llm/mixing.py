@@ -4,7 +4,8 @@ Each source is a queue of shuffled documents. A document's virtual finish time i
 source has delivered up to and including it, divided by the source's target. Ordering all documents by
 finish time interleaves the sources in proportion to their targets, and cutting that order at the word
 budget leaves every source near its target. A source with a target above its size is queued again from the
-start, up to ``max_epochs`` times.
+start, up to ``max_epochs`` times. A source without any words has no target: its documents come once each, spread
+evenly over the mix.
 
 Running sums are taken in two levels - inside small cells, and over the table of cell totals - so no task
 holds a whole source or the whole order, however uneven the sources are.
@@ -84,9 +85,13 @@ def mix_plan(docs: DataFrame, weigh=cycled_weights, max_epochs: int = 3, seed: i
     in_cell = Window.partitionBy("queue", "cell").orderBy("mark", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
     queued = (units.join(cells, ["queue", "cell"])
               .withColumn("delivered", F.col("before") + F.sum("words").over(in_cell)))
-    finish = (F.col("epoch") * F.col("source_size") + F.col("delivered")) / F.when(F.col("target") > 0, F.col("target"))
-    copies = (queued.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
-              .withColumn("finish", F.coalesce(finish, F.lit(0.0)))
+    has_words = F.col("target") > 0
+    last_epoch = F.when(has_words, F.lit(max_epochs - 1)).otherwise(F.lit(0))
+    # The budget is spent at finish time 1; documents of sources without words fall anywhere before it.
+    finish = F.when(has_words, (F.col("epoch") * F.col("source_size") + F.col("delivered")) / F.col("target")).otherwise(
+        F.pmod("mark", F.lit(1 << 30)) / F.lit(float(1 << 30)))
+    copies = (queued.withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
+              .withColumn("finish", finish)
               .withColumn("slice", F.floor(F.col("finish") * n_cells)))
 
     # The global order by finish time, slice by slice.

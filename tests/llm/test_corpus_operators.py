@@ -57,6 +57,15 @@ def test_unrelated_texts_under_one_id_are_kept(spark):
     assert kept == sorted([(5, texts[0]), (5, texts[2]), (7, texts[3])])
 
 
+def test_documents_of_a_source_without_words_come_once_and_spread(spark):
+    rows = [(i, " " if i % 3 else "w w", "blank" if i % 3 else "words") for i in range(9_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    times = [r["times"] for r in mixing.mix_plan(docs).where("source = 'blank'").collect()]
+    assert len(times) == 6_000 and all(len(t) == 1 for t in times)
+    tenths = np.bincount([int(10 * t[0]) for t in times], minlength=10)
+    assert len(tenths) == 10 and tenths.min() > 450
+
+
 def test_mix_comes_near_its_targets(spark, odd_docs, no_docs):
     rows = [(i, "w " * (1 + i % 7), ("a", "b", "c", None)[min(i % 10, 3)]) for i in range(20_000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
