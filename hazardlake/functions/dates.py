@@ -7,14 +7,17 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# year-month-day with a four-digit year and one- or two-digit month and day, nothing else.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
+# year-month-day with a four-digit year from 0001 on and one- or two-digit month and day, nothing else.
+ISO_DATE_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 RELATIVE_PREFIX = "RELATIVE:"
+# Epoch milliseconds of 0001-01-01 00:00 and of the last millisecond of 9999, UTC.
+FIRST_MILLIS, LAST_MILLIS = -62_135_596_800_000, 253_402_300_799_999
 
 
 def epoch_to_time(millis: Column) -> Column:
-    """Epoch milliseconds to a UTC instant; 0 or null means missing."""
-    return F.timestamp_millis(F.nullif(millis.cast("bigint"), F.lit(0).cast("bigint")))
+    """Epoch milliseconds to a UTC instant; 0 or null means missing, and so does any time outside the years 1 to 9999."""
+    ms = millis.cast("bigint")
+    return F.timestamp_millis(F.when(ms.between(FIRST_MILLIS, LAST_MILLIS) & (ms != 0), ms))
 
 
 def as_of_column(as_of=None) -> Column:
@@ -33,8 +36,8 @@ def as_of_column(as_of=None) -> Column:
 def parse_event_date(text: Column, as_of: Column) -> Column:
     """ISO year-month-day at 00:00 UTC, or 'RELATIVE:today' / 'RELATIVE:yesterday' against ``as_of``.
 
-    Any other relative word gives ``as_of`` itself; the prefix is case-sensitive. Impossible dates,
-    other separators and extra characters give null.
+    Any other relative word gives ``as_of`` itself; the prefix is case-sensitive. Impossible dates (the year 0
+    among them), other separators and extra characters give null.
     """
     day = F.to_date(as_of)
     word = F.lower(F.substring(text, len(RELATIVE_PREFIX) + 1, 1 << 30))

@@ -1,23 +1,20 @@
 """Web extraction as table operators: search hits, crawled pages, paragraphs, model answers, packets.
 
-HTML is cleaned with native regular-expression functions: comments and script, style, nav, footer and
-header elements are removed, each <p> element's text is taken, lists and tables inside it included (a
-new <p> or the end of an enclosing block ends an unclosed one), tags are dropped, character references decoded and white space
-collapsed. Model answers are parsed into VARIANT values, which keep absent keys apart from explicit
-nulls.
+Pages are read by ``html_text`` with a stack of open elements: the text of each <p> is taken, lists and tables
+inside it included, and script, style, nav, footer and header elements are left out. Model answers are parsed into
+VARIANT values, which keep absent keys apart from explicit nulls.
 """
 
 from __future__ import annotations
 
-from html.entities import html5, name2codepoint
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazardlake.functions.dates import parse_event_date
 from hazardlake.functions.urls import unwrap_redirect, url_authority
+from hazardlake.operators.html_text import decode_entities, paragraph_texts
 from hazardlake.operators.topk import first_k_per_group
-from hazardlake.tables import with_computed
+from hazardlake.session import ship_package
 
 MIN_PARAGRAPH_CHARS = 50
 CONTEXT_PARAGRAPHS = 50
@@ -27,68 +24,6 @@ TRUSTED_DOMAINS = [
     "thehindu.com", "ndtv.com", "indianexpress.com", "hindustantimes.com", "timesofindia.indiatimes.com",
     "ndma.gov.in", "bbc.com", "reuters.com", "aljazeera.com",
 ]
-# Named character references of HTML5; the HTML 4 names, which pages use most, are looked up first.
-NAMED_ENTITIES = {name: html5[name + ";"] for name in [*name2codepoint, *(n[:-1] for n in html5 if n.endswith(";"))]}
-
-_REMOVED_ELEMENTS = r"(?is)<(script|style|nav|footer|header)\b[^>]*>.*?</\1\s*>"
-_COMMENTS = r"(?s)<!--.*?-->"
-_PARAGRAPH = r"(?is)<p(?:\s[^>]*)?>(.*?)(?=</p\s*>|<p[\s>/]|$)"
-_BLOCKS = "(?:div|article|section|main|body|html|td|th|li|ul|ol|table|blockquote|form|aside|figure)"
-_BLOCK_END = rf"(?i)</{_BLOCKS}\s*>"
-_BLOCK_TOKENS = rf"(?is)(</?{_BLOCKS}\b[^>]*>|<|[^<]+)"
-_ENTITY_TOKENS = r"(&#0*[0-9]{1,7};|&#[xX]0*[0-9a-fA-F]{1,6};|&[A-Za-z][A-Za-z0-9]{0,31};|&|[^&]+)"
-
-
-def _code_point(hex_digits: Column) -> Column:
-    """The character of a code point given in hex (invalid or surrogate code points stay undecoded)."""
-    return F.decode(F.unhex(F.lpad(hex_digits, 8, "0")), "UTF-32")
-
-
-def decode_entities(text: Column) -> Column:
-    """Decode named and numeric character references; unknown names stay as written."""
-    names = F.create_map(*[F.lit(x) for kv in NAMED_ENTITIES.items() for x in kv])
-    tokens = F.regexp_extract_all(text, F.lit(_ENTITY_TOKENS), F.lit(1))
-
-    def one(t: Column) -> Column:
-        hexnum = F.regexp_extract(t, r"^&#[xX]0*([0-9a-fA-F]{1,6});$", 1)
-        decnum = F.regexp_extract(t, r"^&#0*([0-9]{1,7});$", 1)
-        name = F.regexp_extract(t, r"^&([A-Za-z][A-Za-z0-9]*);$", 1)
-        dec_hex = F.conv(decnum, 10, 16)
-        valid_hex = (F.conv(hexnum, 16, 10).cast("bigint") <= 0x10FFFF)
-        valid_dec = decnum.cast("bigint") <= 0x10FFFF
-        return (F.when((hexnum != "") & valid_hex, F.coalesce(_code_point(hexnum), t))
-                .when((decnum != "") & valid_dec, F.coalesce(_code_point(dec_hex), t))
-                .when(name != "", F.coalesce(F.try_element_at(names, name), t))
-                .otherwise(t))
-
-    return F.array_join(F.transform(tokens, one), "")
-
-
-def _until_enclosing_end(html: Column) -> Column:
-    """A paragraph's HTML up to the first end tag of a block that was not opened inside it."""
-    tokens = F.regexp_extract_all(html, F.lit(_BLOCK_TOKENS), F.lit(1))
-    start = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("kept"))
-
-    def step(state: Column, token: Column) -> Column:
-        change = F.when(token.rlike(_BLOCK_END), -1).when(token.rlike(rf"(?i)^<{_BLOCKS}\b"), 1).otherwise(0)
-        depth = state["depth"] + change
-        return F.when(state["depth"] < 0, state).otherwise(F.struct(
-            depth.alias("depth"), (state["kept"] + F.when(depth < 0, 0).otherwise(1)).alias("kept")))
-
-    kept = F.aggregate(tokens, start, step, lambda state: state["kept"])
-    return F.when(html.rlike(_BLOCK_END), F.array_join(F.slice(tokens, 1, kept), "")).otherwise(html)
-
-
-def paragraph_texts(html: Column) -> Column:
-    """Array of cleaned <p> texts longer than the minimum, in document order."""
-    body = F.regexp_replace(F.regexp_replace(html, _COMMENTS, ""), _REMOVED_ELEMENTS, "")
-    raw = F.regexp_extract_all(body, F.lit(_PARAGRAPH), F.lit(1))
-
-    def clean(p: Column) -> Column:
-        text = decode_entities(F.regexp_replace(_until_enclosing_end(p), r"<[^>]*>", ""))
-        return F.trim(F.regexp_replace(text, r"(?U)\s+", " "))
-
-    return F.filter(F.transform(raw, clean), lambda t: F.length(t) > MIN_PARAGRAPH_CHARS)
 
 
 # ---------------------------------------------------------------- hits and pages
@@ -126,8 +61,10 @@ def scan_pages(pages: DataFrame, hits: DataFrame) -> DataFrame:
 
 def extract_paragraphs(scanned: DataFrame) -> DataFrame:
     """One row per page with at least one kept paragraph."""
-    out = with_computed(scanned, "paragraphs", paragraph_texts(F.col("html"))).drop("html", "snippet")
-    return out.select("request_id", "rank", "url", "title", "domain", "paragraphs").withColumn("total_paragraphs", F.size("paragraphs").cast("int")).where(F.col("total_paragraphs") > 0)
+    ship_package(scanned.sparkSession)
+    found = scanned.select("request_id", "rank", "url", "title", "domain",
+                           paragraph_texts(F.col("html"), MIN_PARAGRAPH_CHARS).alias("paragraphs"))
+    return found.withColumn("total_paragraphs", F.size("paragraphs").cast("int")).where("total_paragraphs > 0")
 
 
 def number_paragraphs(pages: DataFrame) -> DataFrame:
@@ -166,6 +103,7 @@ def extract_search_hits(result_pages: DataFrame, max_urls: int = DEFAULT_MAX_URL
 
     Blocks without a link or with an empty href are skipped; parsing stops after ``max_urls`` hits.
     """
+    ship_package(result_pages.sparkSession)
     blocks = F.split(F.col("html"), r'''(?i)<div\b[^>]*\bclass=["']result[ "']''')
     parts = result_pages.select("request_id", F.posexplode(blocks).alias("block_no", "block")).where("block_no > 0")
     # Attributes come in any order and with either quote; tags inside titles and snippets are dropped.

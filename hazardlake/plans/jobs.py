@@ -337,7 +337,7 @@ def load_magnitudes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _loaded_table(spark, data_dir, "source_audit_dim").drop("ingest_timestamp")
+    return _loaded_table(spark, data_dir, "source_audit_dim").drop("ingest_timestamp", "batch_id")
 
 
 def load_junction(spark: SparkSession, data_dir: str) -> DataFrame:

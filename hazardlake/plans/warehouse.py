@@ -5,7 +5,7 @@ Tables (Parquet folders under one warehouse root):
     event_type_dim          (group, type, subtype), seeded, keyed by a hash of the triple
     location_dim            first-writer-wins locations keyed by the creating report's staging_id
     magnitude_dim           one row per fact with a magnitude value
-    source_audit_dim        one lineage row per processed staging row, success or error
+    source_audit_dim        one lineage row per load and processed staging row, success or error
     event_source_junction   fact -> audit links with weight 1.0
     load_ledger             (staging_id, batch_id, status, processed_at); written last
 
@@ -77,7 +77,7 @@ def global_positions(df: DataFrame, order: list) -> DataFrame:
         Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
     local = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
     return (placed.join(F.broadcast(offsets), "_part")
-            .select(*df.columns, (F.col("_offset") + local).cast("int").alias("position")))
+            .select(*df.columns, (F.col("_offset") + local).cast("bigint").alias("position")))
 
 
 # ---------------------------------------------------------------- cleaning
@@ -211,9 +211,10 @@ def magnitude_rows(frame: DataFrame) -> DataFrame:
         F.lit(None).cast("double").alias("secondary_value"), F.lit(None).cast("string").alias("secondary_unit"))
 
 
-def audit_rows(frame: DataFrame) -> DataFrame:
-    return frame.select(F.col("staging_id").alias("source_record_id"), F.col("source_event_id").alias("staging_event_id"),
-                        "source_name", F.col("ingested_at").alias("ingest_timestamp"), F.col("raw_json").alias("raw_data"),
+def audit_rows(frame: DataFrame, batch_id) -> DataFrame:
+    """One lineage row per processed row and load: a report that is tried again gets another one."""
+    return frame.select(F.lit(batch_id).cast("bigint").alias("batch_id"), F.col("staging_id").alias("source_record_id"),
+                        F.col("source_event_id").alias("staging_event_id"), "source_name", F.col("ingested_at").alias("ingest_timestamp"), F.col("raw_json").alias("raw_data"),
                         F.when(F.col("status") == "success", F.lit("processed")).otherwise(F.lit("error"))
                         .alias("processing_status"), F.col("reject_reason").alias("error_message"))
 
@@ -232,7 +233,7 @@ def ledger_rows(frame: DataFrame, batch_id) -> DataFrame:
 def set_rejected_aside(checked: DataFrame, warehouse: str, batch_id: int = 1) -> None:
     """Marks the rejected rows of ``validate`` as processed: an error audit row each, then a ledger row."""
     rejected = checked.where(F.col("reject_reason").isNotNull()).withColumn("status", F.lit("error"))
-    append_new(audit_rows(rejected), os.path.join(warehouse, "source_audit_dim"), ["source_record_id", "processing_status"])
+    append_new(audit_rows(rejected, batch_id), os.path.join(warehouse, "source_audit_dim"), ["source_record_id", "batch_id"])
     append_new(ledger_rows(rejected, batch_id), os.path.join(warehouse, "load_ledger"), ["staging_id", "batch_id"])
 
 
@@ -288,8 +289,9 @@ def run_load(spark: SparkSession, raw: DataFrame, ledger: DataFrame, gazetteer:
     append_new(merged, types_path, ["event_type_id"])
     append_new(location_rows(locations), os.path.join(warehouse, "location_dim"), ["location_id"])
     append_new(magnitude_rows(frame), os.path.join(warehouse, "magnitude_dim"), ["magnitude_id"])
-    # A report that failed before keeps its error row and gets a second one when it is loaded after all.
-    append_new(audit_rows(frame), os.path.join(warehouse, "source_audit_dim"), ["source_record_id", "processing_status"])
+    # The ledger is written last, so a run that was interrupted takes the same batch number when it is repeated.
+    batch = full_ledger.agg(F.coalesce(F.max("batch_id"), F.lit(0)) + 1).first()[0]
+    append_new(audit_rows(frame, batch), os.path.join(warehouse, "source_audit_dim"), ["source_record_id", "batch_id"])
     # event_month leads the key so the anti-join against stored facts reads only the batch's months.
     append_new(fact_rows(frame, locations), os.path.join(warehouse, "event_fact"),
                ["event_month", "event_id", "event_time"], partition_by="event_month")
@@ -297,8 +299,7 @@ def run_load(spark: SparkSession, raw: DataFrame, ledger: DataFrame, gazetteer:
                ["event_id", "source_record_id"])
     if results_path:
         append_new(load_results(frame), results_path, ["staging_id"])
-    next_batch = full_ledger.agg(F.coalesce(F.max("batch_id"), F.lit(0)) + 1).first()[0]
-    append_new(ledger_rows(frame, next_batch), own_ledger_path, ["staging_id", "batch_id"])
+    append_new(ledger_rows(frame, batch), own_ledger_path, ["staging_id", "batch_id"])
     return load_results(frame)
 
 

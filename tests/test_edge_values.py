@@ -5,7 +5,7 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from hazardlake.functions import dates, formatting, loss, urls
+from hazardlake.functions import dates, fields, formatting, loss, urls
 from hazardlake.operators import web
 from hazardlake.sources import profiles
 
@@ -18,6 +18,9 @@ CASES = [
     (loss.parse_loss_rounded, "string", {"9223372036.854775808B": None, "1.5K": 1500}),
     (lambda c: dates.parse_event_date(c, F.lit("2025-01-05 10:00:00").cast("timestamp")).cast("date"), "string", {"2025-01-05\n": None, "2025-1-5": datetime.date(2025, 1, 5)}),
     (urls.unwrap_redirect, "string", {"/l/?uddg=http://a.test/p?q=1": "http://a.test/p?q=1", "http://a.test/?x": "http://a.test/?x"}),
+    (dates.epoch_to_time, "bigint", {10**17: None, -10**17: None, 0: None, 86_400_001: datetime.datetime(1970, 1, 2, 0, 0, 0, 1000)}),
+    (lambda c: fields.packet_affected(c, c), "int", {2_000_000_000: 2**31 - 1, 0: None, 3: 6, -5: None}),
+    (fields.profile_year, "string", {"\t2015\n": 2015, " 2015": 2015, "2015\n1": None, "99999999999": None}),
     (lambda c: profiles.event_date(c), "int", {1_000_000_000: None, 2015: datetime.date(2015, 6, 15)}),
 ]
 
