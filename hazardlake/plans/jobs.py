@@ -19,7 +19,7 @@ from hazardlake.operators import coverage, dedup
 from hazardlake.operators import gazetteer as gaz
 from hazardlake.operators import locations as locs
 from hazardlake.operators import web
-from hazardlake.plans import analytics, dashboard
+from hazardlake.plans import analytics, dashboard, masters
 from hazardlake.plans import warehouse as wh
 from hazardlake.plans.facts import report_facts
 from hazardlake.sources import packets, profiles, quakes, staging
@@ -415,7 +415,7 @@ def duplicate_pairs(spark: SparkSession, data_dir: str, hours: float = 48.0, met
 
 def elect_masters(spark: SparkSession, data_dir: str, hours: float = 48.0, meters: float = 100_000.0) -> DataFrame:
     nodes, candidates = dedup_candidates(spark, data_dir)
-    return dedup.elect_masters(nodes, candidates, hours, meters)
+    return dedup.elect_masters(nodes, candidates, hours, meters).drop("master_time")
 
 
 def _clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -437,6 +437,19 @@ def dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return back.select("event_id", "is_master_event", "master_event_id", F.col("cluster_size").cast("bigint"))
 
 
+def dedup_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the facts of successful loads with their links, then add the reports that no load has seen.
+
+    Returns every fact of the clusters that a new one belongs to.
+    """
+    raw, ledger, store = _raw(spark, data_dir), _ledger(spark, data_dir), fresh_folder(spark, "masters")
+    facts = masters.matchable_facts(raw, _gazetteer(spark, data_dir))
+    loaded = ledger.where("status = 'success'").select(F.col("staging_id").alias("event_id"))
+    masters.add_facts(facts.join(loaded, "event_id", "left_semi"), store)
+    new = facts.join(ledger.select(F.col("staging_id").alias("event_id")), "event_id", "left_anti")
+    return masters.add_facts(new, store).select("event_id", "is_new", "is_master_event", "master_event_id", "cluster_size", "relinked")
+
+
 def event_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     clusters = _clusters(spark, data_dir)
     src = _raw(spark, data_dir).select(F.col("staging_id").alias("event_id"), "source_name")
