@@ -11,7 +11,7 @@ from __future__ import annotations
 import inspect
 import sys
 
-from hazardlake.plans import jobs
+from hazardlake.plans import jobs, updates
 from hazardlake.session import build_session
 
 
@@ -30,7 +30,7 @@ def main(argv: list[str]) -> int:
         print(__doc__)
         return 2
     name, data_dir, out_dir, *params = argv
-    job = getattr(jobs, name, None)
+    job = getattr(jobs, name, getattr(updates, name, None))
     if job is None or name.startswith("_") or not callable(job):
         print(f"unknown job: {name}")
         return 2

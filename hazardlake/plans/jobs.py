@@ -8,6 +8,7 @@ into a fresh folder under the session's checkpoint root and return what they wro
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +16,11 @@ from pyspark.sql import functions as F
 from hazardlake.functions import classify as cls
 from hazardlake.functions import dates, fields
 from hazardlake.functions import loss as lossf
-from hazardlake.operators import coverage, dedup
+from hazardlake.operators import coverage, dedup, nearest
 from hazardlake.operators import gazetteer as gaz
 from hazardlake.operators import locations as locs
 from hazardlake.operators import web
-from hazardlake.plans import analytics, dashboard, masters
+from hazardlake.plans import analytics, dashboard
 from hazardlake.plans import warehouse as wh
 from hazardlake.plans.facts import report_facts
 from hazardlake.sources import packets, profiles, quakes, staging
@@ -170,14 +171,14 @@ def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "quake_responses")
 
 
-def _report_bad_bodies(spark: SparkSession, responses: DataFrame) -> None:
+def report_bad_bodies(spark: SparkSession, responses: DataFrame) -> None:
     """Lists the responses that yield no features, with the reason, in a folder of their own."""
     quakes.quarantined_bodies(responses).write.mode("errorifexists").parquet(fresh_folder(spark, "quake-quarantine"))
 
 
 def scan_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = _responses(spark, data_dir)
-    _report_bad_bodies(spark, responses)
+    report_bad_bodies(spark, responses)
     return quakes.scan_geojson(responses).select(*quakes.SCAN_COLUMNS)
 
 
@@ -251,6 +252,13 @@ def radius_join(spark: SparkSession, data_dir: str, radius_m: float = 1_000.0) -
     return locs.nearest_known(probes, known_locations(gz), radius_m)
 
 
+def reverse_geocode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest known place of every report with coordinates, its country and how far away it is."""
+    places = gaz.attach_country(_gazetteer(spark, data_dir).withColumn("g_country_iso2", F.col("country_iso2")), _codes(spark, data_dir))
+    return nearest.nearest_place(_raw(spark, data_dir), places).withColumnRenamed("name", "place_name").select(
+        "staging_id", "place_name", "country_iso3", "distance_m")
+
+
 def _timed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = _raw(spark, data_dir).where(F.col("event_time").isNotNull())
     placed = gaz.fill_coordinates(gaz.attach_place(raw, _gazetteer(spark, data_dir)))
@@ -437,19 +445,6 @@ def dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return back.select("event_id", "is_master_event", "master_event_id", F.col("cluster_size").cast("bigint"))
 
 
-def dedup_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the facts of successful loads with their links, then add the reports that no load has seen.
-
-    Returns every fact of the clusters that a new one belongs to.
-    """
-    raw, ledger, store = _raw(spark, data_dir), _ledger(spark, data_dir), fresh_folder(spark, "masters")
-    facts = masters.matchable_facts(raw, _gazetteer(spark, data_dir))
-    loaded = ledger.where("status = 'success'").select(F.col("staging_id").alias("event_id"))
-    masters.add_facts(facts.join(loaded, "event_id", "left_semi"), store)
-    new = facts.join(ledger.select(F.col("staging_id").alias("event_id")), "event_id", "left_anti")
-    return masters.add_facts(new, store).select("event_id", "is_new", "is_master_event", "master_event_id", "cluster_size", "relinked")
-
-
 def event_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     clusters = _clusters(spark, data_dir)
     src = _raw(spark, data_dir).select(F.col("staging_id").alias("event_id"), "source_name")
@@ -467,6 +462,18 @@ def monthly_by_group_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.monthly_by_group(analytics.filter_master_events(facts))
 
 
+def reconcile_country_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deaths per country, year and type: what the country profiles say beside the single events of other feeds."""
+    raw = _raw(spark, data_dir).where(F.col("event_time").isNotNull())
+    profile = F.coalesce(F.col("source_name") == profiles.SOURCE_NAME, F.lit(False))
+    totals = raw.where(profile).dropDuplicates([c for c in raw.columns if c not in ("staging_id", "ingested_at", "raw_json")])
+    singles = _clusters(spark, data_dir).where("is_master_event").select(F.col("event_id").alias("staging_id"))
+    events = raw.where(~profile).join(singles, "staging_id")
+    both = totals.withColumn("profile", F.lit(True)).unionByName(events.withColumn("profile", F.lit(False)))
+    both = gaz.attach_country(gaz.attach_place(both, _gazetteer(spark, data_dir)), _codes(spark, data_dir))
+    return analytics.reconcile_country_years(both.withColumn("disaster_type", cls.classify_disaster(F.col("disaster_type"))["disaster_type"]))
+
+
 def _placed_facts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """(facts, locations) from one scan of the staging rows: fact columns with the source name, and each
     report's location (first writer wins) after the gazetteer fill."""
@@ -622,7 +629,7 @@ def _ingest(spark: SparkSession, data_dir: str, records: DataFrame) -> DataFrame
 def ingest_quake_responses(spark: SparkSession, data_dir: str, start=None, end=None, min_magnitude: float = 4.0,
                            as_of=None) -> DataFrame:
     responses = _responses(spark, data_dir)
-    _report_bad_bodies(spark, responses)
+    report_bad_bodies(spark, responses)
     recs = quakes.quake_records(responses, read_table(spark, data_dir, "quake_details"),
                                 read_table(spark, data_dir, "loss_documents"), start, end, min_magnitude, as_of)
     written = _ingest(spark, data_dir, recs)
@@ -658,16 +665,18 @@ def stage_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.withColumn("processed", F.lit(False))
 
 
+def feed_records(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """The distinct records of all three feeds in the shared schema, payloads included."""
+    feeds = (quakes.quake_records(_responses(spark, data_dir), read_table(spark, data_dir, "quake_details"),
+                                  read_table(spark, data_dir, "loss_documents"), as_of=as_of),
+             profiles.profile_records(_profiles(spark, data_dir)),
+             packets.normalize_packets(_packets(spark, data_dir), dates.as_of_column(as_of)))
+    return reduce(DataFrame.unionByName, [staging.distinct_records(staging.to_record_schema(f)) for f in feeds])
+
+
 def union_sources(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Records the three feeds would stage into an empty staging table, side by side in one schema."""
-    quake = staging.distinct_records(staging.to_record_schema(quakes.quake_records(
-        _responses(spark, data_dir), read_table(spark, data_dir, "quake_details"),
-        read_table(spark, data_dir, "loss_documents"), as_of=as_of)))
-    prof = staging.distinct_records(staging.to_record_schema(profiles.profile_records(_profiles(spark, data_dir))))
-    pkt = staging.distinct_records(staging.to_record_schema(
-        packets.normalize_packets(_packets(spark, data_dir), dates.as_of_column(as_of))))
-    both = quake.unionByName(prof).unionByName(pkt)
-    return both.drop("raw_json")
+    return feed_records(spark, data_dir, as_of).drop("raw_json")
 
 
 def export_json(spark: SparkSession, data_dir: str) -> DataFrame:
