@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazardlake.llm import byte_bpe, mixing, quality_model, quality_rules, secret_scan, simhash, token_counts, toxicity
+from hazardlake.llm import (byte_bpe, mixing, quality_model, quality_rules, ranked_search, secret_scan, simhash, token_counts,
+                            toxicity, vantage_search)
 from hazardlake.session import ship_package
 from hazardlake.tables import table_path
 
@@ -83,3 +84,16 @@ def check_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return quality_rules.apply_rules(documents(spark, data_dir).select("doc_id", "text")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"), "kept")
+
+
+
+def find_nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    ship_package(spark)
+    vectors = spark.read.parquet(table_path(data_dir, "embeddings")).select("vec_id", "embedding")
+    return vantage_search.nearest_vectors(vectors.where(F.col("vec_id") % 20 == 0), vectors)
+
+
+def rank_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that say most about each benchmark item."""
+    return ranked_search.rank_documents(documents(spark, data_dir), spark.read.parquet(table_path(data_dir, "benchmark")))
