@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hazardlake.llm.words import bind, running
+
 # Tokens that one unit of an attachment expands to: an image tile, a second of audio, a document page.
 UNIT_TOKENS = {"image": 256, "audio": 25, "document": 512}
 
@@ -29,6 +31,17 @@ def escape(text: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(text, r"\\", r"\\\\"), _CONTROL, r"$1\\")
 
 
+def escape_role(role: Column) -> Column:
+    """The role on one line: a line end in it would end the role and begin the text."""
+    return F.replace(escape(role), F.lit("\n"), F.lit("\\n"))
+
+
+def unescape_role(role: Column) -> Column:
+    """The inverse of ``escape_role``: of the strings that begin with a backslash, only a line end is an ``n``."""
+    tokens = F.regexp_extract_all(role, F.lit(r"(?s)(\\n|\\\\|\\|[^\\]+)"), F.lit(1))
+    return F.array_join(F.transform(tokens, lambda t: F.when(t == "\\n", F.lit("\n")).otherwise(unescape(t))), "")
+
+
 def unescape(text: Column) -> Column:
     """The inverse of ``escape``: of each backslash and the one that may follow, the second stays."""
     return F.regexp_replace(text, r"\\(\\?)", "$1")
@@ -48,16 +61,25 @@ def visit_parts(parts: Column, unit_tokens: dict[str, int] = UNIT_TOKENS) -> tup
     rates = F.create_map(*[F.lit(x) for pair in unit_tokens.items() for x in pair])
     attached = lambda p: F.coalesce(p["kind"].isin(list(unit_tokens)), F.lit(False))
 
-    def visit(part: Column, i: Column) -> Column:
-        placeholder = F.concat(F.lit("<|"), part["kind"], F.lit("_"), i.cast("string"), F.lit("|>"))
-        return F.when(attached(part), placeholder).otherwise(escape(F.coalesce(part["text"], F.lit(""))))
+    def visit(parts: Column, edges: Column) -> Column:
+        # The texts between two attachments are one text: a control string may begin in one part and end in another.
+        def run(i: Column) -> Column:
+            start, stop = F.get(edges, i), F.get(edges, i + 1)
+            texts = F.transform(F.slice(parts, start + 2, stop - start - 1), lambda p: F.coalesce(p["text"], F.lit("")))
+            placeholder = F.concat(F.lit("<|"), F.get(parts, stop)["kind"], F.lit("_"), stop.cast("string"), F.lit("|>"))
+            return F.concat(escape(F.array_join(texts, "")), F.coalesce(placeholder, F.lit("")))
+
+        return F.array_join(F.transform(F.sequence(F.lit(0), F.size(edges) - 2), run), "")
 
     def record(part: Column, i: Column) -> Column:
         tokens = F.element_at(rates, part["kind"]) * F.coalesce(part["units"], F.lit(1))
         return F.when(attached(part), F.struct(part["kind"].alias("kind"), part["ref"].alias("ref"), i.alias("place"),
                                                tokens.cast("long").alias("tokens")))
 
-    return F.array_join(F.transform(parts, visit), ""), F.array_compact(F.transform(parts, record))
+    places = F.array_compact(F.transform(parts, lambda p, i: F.when(attached(p), i)))
+    text = bind(F.struct(parts.alias("parts"), F.concat(F.array(F.lit(-1)), places, F.array(F.size(parts))).alias("edges")),
+                lambda message: visit(message["parts"], message["edges"]))
+    return text, F.array_compact(F.transform(parts, record))
 
 
 def format_chats(messages: DataFrame, trained_role: str = "assistant") -> DataFrame:
@@ -71,23 +93,21 @@ def format_chats(messages: DataFrame, trained_role: str = "assistant") -> DataFr
     """
     body, attachments = visit_parts(F.coalesce(F.col("parts"), F.array().cast(f"array<{PART}>")))
     role = F.coalesce(F.col("role"), F.lit(""))
-    head = F.concat(F.lit(TURN_START), escape(role), F.lit("\n"))
+    head = F.concat(F.lit(TURN_START), escape_role(role), F.lit("\n"))
     turn = F.struct(F.col("turn"), role.alias("role"), body.alias("body"), head.alias("head"), attachments.alias("attachments"))
     chats = messages.select("conv_id", turn.alias("turn")).groupBy("conv_id").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
 
     sizes = F.transform("turns", lambda t: F.length(t["head"]) + F.length(t["body"]) + len(TURN_END))
-    first = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,length:int>>").alias("spans"))
 
-    def place(acc: Column, t: Column) -> Column:
-        start = acc["at"] + F.length(t["head"])
-        span = F.struct(start.alias("start"), F.length(t["body"]).alias("length"))
-        return F.struct((start + F.length(t["body"]) + len(TURN_END)).alias("at"),
-                        F.when(t["role"] == trained_role, F.concat(acc["spans"], F.array(span))).otherwise(acc["spans"]).alias("spans"))
+    def spans(starts: Column) -> Column:
+        said = F.transform("turns", lambda t, i: F.when(t["role"] == trained_role, F.struct(
+            (F.get(starts, i) + F.length(t["head"])).cast("int").alias("start"), F.length(t["body"]).alias("length"))))
+        return F.array_compact(said)
 
     return chats.select(
         "conv_id",
         F.array_join(F.transform("turns", lambda t: F.concat(t["head"], t["body"], F.lit(TURN_END))), "").alias("formatted"),
-        F.aggregate("turns", first, place, lambda acc: acc["spans"]).alias("loss_spans"),
+        bind(running(sizes), spans).alias("loss_spans"),
         F.flatten(F.transform("turns", lambda t: t["attachments"])).alias("attachments"))
 
 
@@ -96,7 +116,7 @@ def read_turns(formatted: Column) -> Column:
     marked = F.filter(F.split(formatted, r"<\|turn\|>"), lambda t: t != "")
     bare = F.transform(marked, lambda t: F.left(t, F.length(t) - len(TURN_END)))
     return F.transform(bare, lambda t: F.struct(
-        unescape(F.substring_index(t, "\n", 1)).alias("role"),
+        unescape_role(F.substring_index(t, "\n", 1)).alias("role"),
         unescape(F.substring(t, F.length(F.substring_index(t, "\n", 1)) + 2, F.length(t))).alias("text")))
 
 

@@ -16,7 +16,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazardlake.llm.words import as_row
+from hazardlake.llm.words import as_row, bind, running
 
 
 @dataclass(frozen=True)
@@ -124,16 +124,16 @@ def _spans(text: Column, rule: Rule, place: int) -> Column:
     lengths = lambda xs: F.transform(xs, lambda x: F.length(x))
     steps = F.arrays_zip(lengths(F.split(text, rule.pattern)).alias("gap"), lengths(found).alias("own"),
                          lengths(measured).alias("measured"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,place:int,kind:string,end:int>>").alias("out"))
 
-    def step(acc: Column, x: Column) -> Column:
-        begin = acc["at"] + x["gap"]
-        end = begin + F.coalesce(x["own"], F.lit(0))
-        span = F.struct(begin.alias("start"), F.lit(place).alias("place"), F.lit(rule.kind).alias("kind"), end.alias("end"))
-        return F.struct(end.alias("at"), F.when(x["measured"] >= rule.min_chars, F.concat(acc["out"], F.array(span)))
-                        .otherwise(acc["out"]).alias("out"))
+    def placed(steps: Column) -> Column:
+        size = F.transform(steps, lambda x: x["gap"] + F.coalesce(x["own"], F.lit(0)))
+        spans = bind(running(size), lambda ends: F.transform(steps, lambda x, i: F.struct(
+            (F.get(ends, i) + x["gap"]).cast("int").alias("start"), F.lit(place).alias("place"), F.lit(rule.kind).alias("kind"),
+            F.get(ends, i + 1).cast("int").alias("end"), x["measured"].alias("measured"))))
+        return F.transform(F.filter(spans, lambda s: s["measured"] >= rule.min_chars),
+                           lambda s: F.struct(s["start"].alias("start"), s["place"].alias("place"), s["kind"].alias("kind"), s["end"].alias("end")))
 
-    return F.aggregate(steps, start, step, lambda acc: acc["out"])
+    return bind(steps, placed)
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -158,12 +158,14 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 
 def redact(text: Column, secrets: Column, mask: str = "[secret]") -> Column:
     """The text with every span masked; spans that overlap become one mask."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    def masked(reach: Column) -> Column:
+        # Before each span stands what no earlier span reaches; the rest follows the last one.
+        def piece(s: Column, i: Column) -> Column:
+            gap = F.substring(text, (F.get(reach, i) + 1).cast("int"), (s["start"] - F.get(reach, i)).cast("int"))
+            return F.when(s["start"] >= F.get(reach, i), F.concat(gap, F.lit(mask))).otherwise(F.lit(""))
 
-    def step(acc: Column, s: Column) -> Column:
-        gap = F.substring(text, acc["at"] + 1, s["start"] - acc["at"])
-        return F.struct(F.greatest(acc["at"], s["end"]).alias("at"),
-                        F.when(s["start"] >= acc["at"], F.concat(acc["out"], gap, F.lit(mask))).otherwise(acc["out"]).alias("out"))
+        rest = F.substring(text, (F.element_at(reach, -1) + 1).cast("int"), F.length(text))
+        return F.concat(F.array_join(F.transform(secrets, piece), ""), rest)
 
-    rest = lambda acc: F.concat(acc["out"], F.substring(text, acc["at"] + 1, F.length(text)))
-    return F.when(F.size(secrets) > 0, F.aggregate(secrets, start, step, rest)).otherwise(text)
+    ends = F.transform(secrets, lambda s: s["end"])
+    return F.when(F.size(secrets) > 0, bind(running(ends, F.greatest), masked)).otherwise(text)

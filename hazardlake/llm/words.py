@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 # Words are runs of anything but the ASCII blanks: space, tab, newline, vertical tab, form feed, return.
 BLANKS = r"[\x20\x09-\x0D]+"
+# Numbers that ``running`` combines at a time.
+RUN_BLOCK = 256
 
 
 def words(text: Column) -> Column:
@@ -29,3 +31,22 @@ def as_row(df: DataFrame, **derived: Column) -> DataFrame:
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use`` of a value that is computed once, however often - and in whatever lambda - it is used."""
     return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running(numbers: Column, combine: Callable[[Column, Column], Column] = lambda a, b: a + b) -> Column:
+    """For each number of an array, all numbers before it combined (their sum), starting from 0; one more for them all.
+
+    Blocks are combined on their own and then with each other, so that long arrays are not copied at every step.
+    """
+    def scan(xs: Column) -> Column:
+        first = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<long>").alias("before"))
+        return F.aggregate(xs, first, lambda acc, x: F.struct(
+            combine(acc["at"], x.cast("long")).alias("at"), F.concat(acc["before"], F.array(acc["at"])).alias("before")))
+
+    def join(blocks: Column) -> Column:
+        return bind(scan(F.transform(blocks, lambda b: b["at"])), lambda outer: F.concat(
+            F.flatten(F.transform(blocks, lambda b, i: F.transform(b["before"], lambda x: combine(F.get(outer["before"], i), x)))),
+            F.array(outer["at"])))
+
+    return bind(numbers, lambda xs: bind(
+        F.transform(F.sequence(F.lit(0), F.size(xs), F.lit(RUN_BLOCK)), lambda i: scan(F.slice(xs, i + 1, RUN_BLOCK))), join))

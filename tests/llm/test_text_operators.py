@@ -60,6 +60,14 @@ def test_secrets_are_found_and_masked(spark, odd_docs, no_docs):
     assert secret_scan.find_secrets(no_docs).count() == 0
 
 
+def test_texts_with_very_many_secrets(spark):
+    """Made-up credentials, thousands in one text."""
+    text = "é token=abcdefgh12 " * 5_000
+    found = secret_scan.find_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string"))
+    r = found.select(F.size("secrets"), F.element_at("secrets", -1)["start"], secret_scan.redact(F.col("row.text"), F.col("secrets"))).collect()[0]
+    assert tuple(r) == (5_000, 19 * 4_999 + 2, "é [secret] " * 5_000)
+
+
 def test_rule_statistics_equal_a_plain_count(spark, odd_docs, no_docs):
     repeated = "a b c d e f g h i " * 3 + "\nline\nline\n\n# $ x"
     docs = odd_docs.select("text").union(spark.createDataFrame([(repeated,), ("the cat and dog " + " ".join(map(str, range(100, 130))),)], "text string"))
