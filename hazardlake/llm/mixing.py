@@ -86,7 +86,8 @@ def mix_plan(docs: DataFrame, weigh=cycled_weights, max_epochs: int = 3, seed: i
     queued = (units.join(cells, ["queue", "cell"])
               .withColumn("delivered", F.col("before") + F.sum("words").over(in_cell)))
     has_words = F.col("target") > 0
-    last_epoch = F.when(has_words, F.lit(max_epochs - 1)).otherwise(F.lit(0))
+    # A source is gone through as often as its target asks for; the last time may be cut off by the budget.
+    last_epoch = F.when(has_words, F.least(F.lit(max_epochs - 1), F.floor(F.col("target") / F.col("source_size")))).otherwise(F.lit(0)).cast("int")
     # The budget is spent at finish time 1; documents of sources without words fall anywhere before it.
     finish = F.when(has_words, (F.col("epoch") * F.col("source_size") + F.col("delivered")) / F.col("target")).otherwise(
         F.pmod("mark", F.lit(1 << 30)) / F.lit(float(1 << 30)))
