@@ -76,7 +76,12 @@ def number_paragraphs(pages: DataFrame) -> DataFrame:
 
 
 def context_batches(pages: DataFrame, limit: int = CONTEXT_PARAGRAPHS) -> DataFrame:
-    """Per request, the first ``limit`` paragraphs in (page rank, position) order, as structs and JSON.
+    """Per request, the first ``limit`` paragraphs in (page rank, position) order, as structs and JSON."""
+    return _contexts(pages, limit).drop("last_rank")
+
+
+def _contexts(pages: DataFrame, limit: int) -> DataFrame:
+    """``context_batches``, with the rank of the last page that gives a paragraph.
 
     Works on whole pages: only the first ``limit`` pages of a request can contribute, and each page's
     array is sliced to the request's remaining quota, so no request is exploded to paragraph rows.
@@ -93,9 +98,31 @@ def context_batches(pages: DataFrame, limit: int = CONTEXT_PARAGRAPHS) -> DataFr
     sliced = (first.withColumn("quota", quota).where(F.col("quota") > 0)
               .select("request_id", "rank", F.slice(items, 1, F.col("quota")).alias("items")))
     grouped = sliced.groupBy("request_id").agg(F.array_sort(F.collect_list(F.struct("rank", "items"))).alias("pages"))
-    flat = grouped.select("request_id", F.flatten(F.transform("pages", lambda p: p["items"])).alias("items"))
+    flat = grouped.select("request_id", F.flatten(F.transform("pages", lambda p: p["items"])).alias("items"),
+                          F.element_at("pages", -1)["rank"].alias("last_rank"))
     return flat.select("request_id", F.size("items").cast("int").alias("paragraph_count"), "items",
-                       F.to_json("items").alias("context_json"))
+                       F.to_json("items").alias("context_json"), "last_rank")
+
+
+def plan_model_calls(pages: DataFrame, fetched: DataFrame, responses: DataFrame, limit: int = CONTEXT_PARAGRAPHS) -> DataFrame:
+    """The requests whose context the model has yet to answer, why, and under which attempt number.
+
+    ``pages`` are those of ``extract_paragraphs``, ``fetched`` tells when each page was (request_id, rank, fetched_at).
+    Only the answer of the highest attempt counts. It is 'unusable' if it is no list of events, not even an empty one,
+    and 'outdated' if a page of the context was fetched after it came.
+    """
+    contexts = _contexts(pages, limit)
+    newest = (contexts.select("request_id", "last_rank").join(pages.select("request_id", "rank"), "request_id")
+              .where(F.col("rank") <= F.col("last_rank")).join(fetched, ["request_id", "rank"])
+              .groupBy("request_id").agg(F.max("fetched_at").alias("fetched_at")))
+    last = F.max_by(F.struct("attempt", "responded_at", _event_array(F.col("response_text")).isNotNull().alias("usable")), F.col("attempt"))
+    answers = responses.groupBy("request_id").agg(last.alias("answer"))
+    reason = (F.when(F.col("answer").isNull(), "unanswered").when(~F.col("answer.usable"), "unusable")
+              .when(F.col("fetched_at") > F.col("answer.responded_at"), "outdated"))
+    return (contexts.join(newest, "request_id", "left").join(answers, "request_id", "left").withColumn("reason", reason)
+            .where(F.col("reason").isNotNull())
+            .select("request_id", "reason", (F.coalesce("answer.attempt", F.lit(0)) + 1).cast("int").alias("next_attempt"),
+                    "paragraph_count", "context_json"))
 
 
 def extract_search_hits(result_pages: DataFrame, max_urls: int = DEFAULT_MAX_URLS) -> DataFrame:

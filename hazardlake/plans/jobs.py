@@ -555,6 +555,12 @@ def context_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return web.context_batches(extract_paragraphs(spark, data_dir))
 
 
+def plan_model_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contexts that still have to go to the extraction model."""
+    fetched = _pages(spark, data_dir).select("request_id", "rank", "fetched_at")
+    return web.plan_model_calls(extract_paragraphs(spark, data_dir), fetched, _answers(spark, data_dir))
+
+
 def parse_model_output(spark: SparkSession, data_dir: str) -> DataFrame:
     return web.model_events(_answers(spark, data_dir)).select(*web.PARSED_COLUMNS)
 

@@ -41,20 +41,27 @@ def test_load_rerun_converges(spark, sf_small):
         assert same_rows(now, snapshot[t]), t
 
 
-def test_interrupted_load_converges(spark, sf_small):
-    raw, ledger, gz, codes = _inputs(spark, sf_small)
-    warehouse = fresh_folder(spark, "wh-stop")
-    frame = wh.load_frame(wh.pending(raw, ledger), gz, codes)
-    # A run that stopped after writing facts only: the rerun finishes every table exactly once.
-    locations = wh.location_assignments(frame)
-    wh.append_new(wh.fact_rows(frame, locations), os.path.join(warehouse, "event_fact"),
-                  ["event_id", "event_time"], partition_by="event_month")
-    wh.run_load(spark, raw, ledger, gz, codes, warehouse)
-    clean = fresh_folder(spark, "wh-clean")
-    wh.run_load(spark, raw, ledger, gz, codes, clean)
+def test_a_load_stopped_after_every_write_converges(spark, data_root, monkeypatch):
+    """One warehouse, whose load stops after its first write, is run again, stops after its second, and so on."""
+    inputs, append = _inputs(spark, os.path.join(data_root, "sf0.001")), wh.append_new
+    stopped, clean = fresh_folder(spark, "wh-stop"), fresh_folder(spark, "wh-clean")
+    for last in range(1, 8):
+        writes = []
+
+        def append_and_stop(*args, **kwargs):
+            append(*args, **kwargs)
+            writes.append(args[1])
+            if len(writes) == last:
+                raise InterruptedError
+
+        monkeypatch.setattr(wh, "append_new", append_and_stop)
+        with pytest.raises(InterruptedError):
+            wh.run_load(spark, *inputs, stopped)
+    assert writes[-1].endswith("load_ledger")
+    monkeypatch.undo()
+    assert wh.run_load(spark, *inputs, stopped).count() == 0 < wh.run_load(spark, *inputs, clean).count()
     for t in TABLES:
-        a = spark.read.parquet(os.path.join(warehouse, t)).drop("processed_at", "ingest_timestamp")
-        b = spark.read.parquet(os.path.join(clean, t)).drop("processed_at", "ingest_timestamp")
+        a, b = (spark.read.parquet(os.path.join(w, t)).drop("processed_at", "ingest_timestamp") for w in (stopped, clean))
         assert same_rows(a, b), t
 
 

@@ -76,3 +76,18 @@ def test_unwrap_urls_equal_python(spark, sf_small):
     rows = [(r.request_id, r.rank, *unwrap(r.address)) for r in hits.itertuples(index=False)]
     expected = pd.DataFrame(rows, columns=["request_id", "rank", "url", "domain"])
     assert_same(jobs.unwrap_urls(spark, sf_small), expected)
+
+
+def test_contexts_that_need_a_model_call(spark):
+    """Made-up requests of two pages each; the context takes two paragraphs, so the page of rank 3 never counts."""
+    answers = {"none": [], "fine": [(1, "no", 5), (2, "[]", 5)], "prose": [(1, "[]", 5), (2, "Here: []", 5)], "old": [(3, '{"events": []}', 3)],
+               "same time": [(1, "[]", 4)], "null": [(1, None, 9)]}
+    pages = [(r, rank, "u", "t", "d", ["text"], 1) for r in answers for rank in (1, 2, 3)]
+    fetched = [(r, rank, pd.Timestamp(2024, 1, {1: 1, 2: 4, 3: 9}[rank]).to_pydatetime()) for r in answers for rank in (1, 2, 3)]
+    responses = [(r, n, text, pd.Timestamp(2024, 1, day).to_pydatetime()) for r, found in answers.items() for n, text, day in found]
+    planned = web.plan_model_calls(
+        spark.createDataFrame(pages, "request_id string, rank int, url string, title string, domain string, paragraphs array<string>, total_paragraphs int"),
+        spark.createDataFrame(fetched, "request_id string, rank int, fetched_at timestamp"),
+        spark.createDataFrame(responses, "request_id string, attempt int, response_text string, responded_at timestamp"), 2)
+    assert {r["request_id"]: (r["reason"], r["next_attempt"], r["paragraph_count"]) for r in planned.collect()} == {
+        "none": ("unanswered", 1, 2), "prose": ("unusable", 3, 2), "old": ("outdated", 4, 2), "null": ("unusable", 2, 2)}
