@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from hazardlake.functions import classify as cls
 from hazardlake.functions import dates, fields
 from hazardlake.functions import loss as lossf
-from hazardlake.operators import coverage, dedup, nearest
+from hazardlake.operators import coverage, dedup, nearest, place_reports, sequences
 from hazardlake.operators import gazetteer as gaz
 from hazardlake.operators import locations as locs
 from hazardlake.operators import web
@@ -555,6 +555,12 @@ def context_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return web.context_batches(extract_paragraphs(spark, data_dir))
 
 
+def gather_place_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What all crawled pages say about each place, every distinct text once."""
+    paragraphs = extract_paragraphs(spark, data_dir).select("url", "domain", F.explode("paragraphs").alias("text"))
+    return place_reports.gather_place_reports(paragraphs, _gazetteer(spark, data_dir))
+
+
 def plan_model_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contexts that still have to go to the extraction model."""
     fetched = _pages(spark, data_dir).select("request_id", "rank", "fetched_at")
@@ -648,6 +654,11 @@ def upsert_quake_features(spark: SparkSession, data_dir: str, table: str | None
     return quakes.merge_features(_responses(spark, data_dir), table or fresh_folder(spark, "quake-features"))
 
 
+def find_aftershocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current version of every quake as mainshock, foreshock or aftershock of its sequence."""
+    return sequences.find_sequences(upsert_quake_features(spark, data_dir))
+
+
 def ingest_country_profiles(spark: SparkSession, data_dir: str, start_date=None, end_date=None) -> DataFrame:
     recs = profiles.profile_records(_profiles(spark, data_dir), start_date, end_date)
     written = _ingest(spark, data_dir, recs)
