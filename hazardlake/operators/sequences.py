@@ -9,7 +9,7 @@ table of pairs is built, however dense a place is.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from hazardlake.functions.geo import EARTH_RADIUS_M, grid_cell, haversine_m, neighbour_cells
@@ -38,8 +38,8 @@ def window_days(magnitude: Column) -> Column:
     return F.when(magnitude >= LARGE, F.pow(F.lit(10.0), 0.032 * magnitude + 2.7389)).otherwise(_days_below_large(magnitude))
 
 
-def _largest_window(quakes: DataFrame) -> tuple[float, float, float] | None:
-    """The largest magnitude among quakes without a sequence, and the reach in metres and days of any up to it."""
+def _largest_window(quakes: DataFrame) -> Row:
+    """The largest magnitude among quakes without a sequence, and the reach in metres and days of any up to it; nulls when none is left."""
     top = F.max("magnitude")
     days = F.greatest(window_days(top), _days_below_large(F.least(top, F.lit(LARGE))))
     return quakes.where("main IS NULL").agg(
