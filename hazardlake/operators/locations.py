@@ -1,12 +1,15 @@
 """Location snapping: reuse a known location within a radius or create one, first writer wins.
 
 Processing reports one at a time in arrival order - take the earliest created location within the
-radius, else create one at the report's own point - is a sequential loop. Its result is the
-lexicographically first maximal independent set of the "within radius" graph over distinct points in
-arrival order (the creators), followed by each point's earliest creator in range. The set is computed
-in parallel rounds (Blelloch, Fineman and Shun, SPAA 2012): an undecided point none of whose earlier
-neighbours is undecided becomes a creator, and its later neighbours are settled as reusers. Every round
-decides at least the earliest undecided point; each round is checkpointed to cut lineage.
+radius, else create one at the report's own point - is a sequential loop. Whether a point creates a
+location depends only on earlier points around it, so distant places are decided at once: points are
+laid in cubes as wide as the radius, and the first open point of a cube creates a location when no cube
+around it holds an earlier open point. The open points it reaches never create one. Every round decides
+at least the earliest open point; each round is checkpointed to cut lineage.
+
+Created locations lie further apart than the radius, so a cube meets only a few of them however many
+points it holds: no pairs of points are built, and a report takes its location, name included, from the
+list of its cube.
 """
 
 from __future__ import annotations
@@ -16,75 +19,81 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazardlake.functions.geo import grid_cell, haversine_m, neighbour_cells
 from hazardlake.operators.skew import salted_join
 from hazardlake.operators.spatial import within_radius
 from hazardlake.session import cut_lineage
 
 SNAP_RADIUS_M = 1_000.0
-# Known-location tables up to this many rows are broadcast to the probes.
-LOCATION_BROADCAST_ROWS = 2_000_000
+POINT = ["latitude", "longitude"]
 
 
 def nearest_known(probes: DataFrame, locations: DataFrame, radius_m: float = SNAP_RADIUS_M) -> DataFrame:
     """For each probe (staging_id, latitude, longitude): the smallest location_id within the radius, and its distance.
 
-    Probes without a match get nulls. Known locations are broadcast when their count is under the bound,
-    so the probe side is never shuffled by cube (no skew from a crowded place).
+    Probes without a match get nulls. Probes at one point are matched once.
     """
-    n = locations.limit(LOCATION_BROADCAST_ROWS + 1).count()
-    pairs = within_radius(probes.select("staging_id", "latitude", "longitude"),
-                          locations.select("location_id", "latitude", "longitude"), radius_m,
-                          broadcast_targets=n <= LOCATION_BROADCAST_ROWS)
-    best = (pairs.groupBy(F.col("p_staging_id").alias("staging_id"))
-            .agg(F.min_by(F.struct(F.col("t_location_id").alias("location_id"), "distance_m"),
-                          F.col("t_location_id")).alias("m")))
-    return (probes.select("staging_id").join(best, "staging_id", "left")
-            .select("staging_id", F.col("m.location_id").alias("location_id"),
-                    F.col("m.distance_m").alias("distance_m")))
-
-
-def _first_writer_points(points: DataFrame, radius_m: float) -> DataFrame:
-    """Creator flag per distinct point: the ordered maximal independent set, computed in rounds.
-
-    ``points``: pid, ord (sortable arrival key), latitude, longitude. Returns pid, is_creator.
-    """
-    pts = points.select("pid", "ord", "latitude", "longitude")
-    # Each pair of points once (half neighbourhoods), directed from the earlier point to the later.
-    pairs = within_radius(pts, pts, radius_m, half=True).where(
-        (F.col("p_pid") != F.col("t_pid")) & (~F.col("same_cell") | (F.col("p_ord") < F.col("t_ord"))))
-    p_first = F.col("p_ord") < F.col("t_ord")
-    edges = cut_lineage(pairs.select(F.when(p_first, F.col("p_pid")).otherwise(F.col("t_pid")).alias("src"),
-                                     F.when(p_first, F.col("t_pid")).otherwise(F.col("p_pid")).alias("dst")))
-    undecided = cut_lineage(points.select("pid"))
-    rounds = []
-    while undecided.take(1):
-        # Edges among undecided points, re-derived from the checkpointed edge table each round.
-        live = (edges.join(undecided.withColumnRenamed("pid", "src"), "src", "left_semi")
-                .join(undecided.withColumnRenamed("pid", "dst"), "dst", "left_semi"))
-        roots = cut_lineage(undecided.join(live.select(F.col("dst").alias("pid")), "pid", "left_anti"))
-        covered = live.join(roots.withColumnRenamed("pid", "src"), "src", "left_semi").select(F.col("dst").alias("pid"))
-        undecided = cut_lineage(undecided.join(roots, "pid", "left_anti").join(covered, "pid", "left_anti"))
-        rounds.append(roots)
-    flags = points.select("pid", F.lit(False).alias("is_creator"))
-    if not rounds:
-        return flags
-    creators = reduce(DataFrame.unionByName, rounds).withColumn("is_creator", F.lit(True))
-    return points.select("pid").join(creators, "pid", "left") \
-        .select("pid", F.coalesce("is_creator", F.lit(False)).alias("is_creator"))
+    points = cut_lineage(probes.groupBy(*POINT).agg(F.count(F.lit(1)).alias("n")))
+    near = within_radius(locations.select("location_id", *POINT), points.select(*POINT), radius_m)
+    best = near.groupBy(*[F.col(f"t_{c}").alias(c) for c in POINT]).agg(
+        F.min(F.struct(F.col("p_location_id").alias("location_id"), "distance_m")).alias("m"))
+    matched = cut_lineage(points.join(best, POINT, "left"))
+    return salted_join(probes.select("staging_id", *POINT), matched, POINT, "n", "staging_id").select(
+        "staging_id", F.col("m.location_id").alias("location_id"), F.col("m.distance_m").alias("distance_m"))
 
 
-SNAP_COLUMNS = ("staging_id", "location_id", "created", "location_name", "country_iso3", "latitude", "longitude",
-                "geocoded")
+def _location(created_at: str, location_id: str) -> F.Column:
+    """A location as one value; the smallest is the earliest created."""
+    return F.struct(F.col(created_at).alias("created_at"), F.col(location_id).alias("location_id"), *POINT,
+                    "location_name", "country_iso3")
+
+
+def _first_around(points: DataFrame) -> DataFrame:
+    """The points that come first in their cube and in all cubes around it, as ``location`` and ``cell``."""
+    firsts = points.groupBy("cell").agg(F.min("own").alias("own"))
+    around = firsts.select("own", "cell", F.explode(neighbour_cells(F.col("cell"))).alias("near"))
+    here = F.min(F.when(F.col("cell") == F.col("near"), F.col("own")))
+    return (around.groupBy("near").agg(F.min("own").alias("first"), here.alias("location"))
+            .where("location.location_id = first.location_id").select("location", F.col("near").alias("cell")))
+
+
+def _take_earliest(points: DataFrame, locations: DataFrame, radius_m: float) -> DataFrame:
+    """Every point with the earliest ``location`` within the radius, null where there is none."""
+    # Size estimates do not see that the locations are fanned out; a merge join never broadcasts them.
+    near = (locations.select("location", F.explode(neighbour_cells(F.col("cell"))).alias("cell"))
+            .groupBy("cell").agg(F.collect_list("location").alias("near")).hint("merge"))
+
+    def in_reach(at):
+        distance = haversine_m(F.col("latitude"), F.col("longitude"), at["latitude"], at["longitude"])
+        return (at["location_id"] == F.col("own.location_id")) | (distance <= radius_m)
+
+    return points.drop("location").join(near, "cell", "left").select(
+        *[c for c in points.columns if c != "location"], F.array_min(F.filter("near", in_reach)).alias("location"))
 
 
-def _earliest_known(points: DataFrame, existing: DataFrame, radius_m: float) -> DataFrame:
-    """pid -> the earliest stored location (by created_at, location_id) within the radius, for points that have one."""
-    known = existing.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
-        "location_id", "created_at", "latitude", "longitude")
-    small = known.limit(LOCATION_BROADCAST_ROWS + 1).count() <= LOCATION_BROADCAST_ROWS
-    pairs = within_radius(points.select("pid", "latitude", "longitude"), known, radius_m, broadcast_targets=small)
-    return (pairs.groupBy(F.col("p_pid").alias("pid"))
-            .agg(F.min_by(F.col("t_location_id"), F.struct("t_created_at", "t_location_id")).alias("location_id")))
+def _stored_around(existing: DataFrame, points: DataFrame, radius_m: float) -> DataFrame:
+    """The stored locations in the cubes that the points can reach."""
+    known = existing.dropna(subset=POINT).select(_location("created_at", "location_id").alias("location"),
+                                                 grid_cell(F.col("latitude"), F.col("longitude"), radius_m).alias("cell"))
+    reached = points.select(F.explode(neighbour_cells(F.col("cell"))).alias("cell")).distinct()
+    return known.join(reached, "cell", "left_semi")
+
+
+def _locate(points: DataFrame, radius_m: float) -> DataFrame:
+    """The location of every point, created by the points themselves."""
+    still_open, created = points, []
+    while not still_open.isEmpty():
+        created.append(cut_lineage(_first_around(still_open)))
+        settled = cut_lineage(_take_earliest(still_open, created[-1], radius_m))
+        still_open = settled.where("location IS NULL")
+    if len(created) < 2:
+        return settled if created else points
+    # An earlier location may have been created in a later round, so every point chooses again among all.
+    return _take_earliest(points, reduce(DataFrame.unionByName, created), radius_m)
+
+
+SNAP_COLUMNS = ("staging_id", "location_id", "created", "location_name", "country_iso3", "latitude", "longitude",
+                "geocoded")
 
 
 def snap_locations(reports: DataFrame, radius_m: float = SNAP_RADIUS_M, existing: DataFrame | None = None) -> DataFrame:
@@ -97,51 +106,27 @@ def snap_locations(reports: DataFrame, radius_m: float = SNAP_RADIUS_M, existing
     Returns staging_id, location_id, created, location_name, country_iso3, latitude, longitude, geocoded,
     created_at; location_id is the creating report's staging_id.
     """
-    order = F.struct("ingested_at", "staging_id")
+    reports = reports.withColumnRenamed("location_text", "location_name")
     has_point = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    own = _location("ingested_at", "staging_id")
     located = reports.where(has_point)
-    # Distinct points, each keyed by its first report; later reports at the same point never create.
-    points = (located.groupBy("latitude", "longitude")
-              .agg(F.min(order).alias("ord"), F.count(F.lit(1)).alias("n"))
-              .select(F.col("ord.staging_id").alias("pid"), "ord", "latitude", "longitude", "n"))
-    points = cut_lineage(points)
-    prior = None
-    fresh = points
-    if existing is not None:
+    # Distinct points, each with its first report; later reports at the same point never create.
+    points = cut_lineage(located.groupBy(*POINT).agg(F.min(own).alias("own"), F.count(F.lit(1)).alias("n"))
+                         .withColumns({"cell": grid_cell(F.col("latitude"), F.col("longitude"), radius_m),
+                                       "location": F.when(F.lit(False), F.col("own"))}))
+    if existing is None:
+        placed = _locate(points, radius_m)
+    else:
         # Points near a stored location reuse it and never create, so they do not block later points.
-        prior = cut_lineage(_earliest_known(points, existing, radius_m))
-        fresh = points.join(prior, "pid", "left_anti")
-    flags = _first_writer_points(fresh, radius_m)
-    creators = fresh.join(flags.where("is_creator"), "pid", "left_semi")
-    # Each point's location: the earliest creator within range (a creator's is itself).
-    near = within_radius(fresh.select("pid", "latitude", "longitude"),
-                         creators.select("pid", "ord", "latitude", "longitude"), radius_m)
-    assigned = (near.groupBy(F.col("p_pid").alias("pid"))
-                .agg(F.min_by(F.col("t_pid"), F.col("t_ord")).alias("location_id")))
-    if prior is not None:
-        assigned = assigned.unionByName(prior)
-    # Checkpointed: the salted join reads it twice (hot-key scan and join).
-    point_loc = cut_lineage(points.join(assigned, "pid").select("latitude", "longitude", "location_id", "n"))
-    # Location attributes come from the creating report, or from the stored dimension.
-    attrs = reports.select(F.col("staging_id").alias("location_id"), F.col("location_text").alias("location_name"),
-                           F.col("country_iso3").alias("loc_country"),
-                           F.col("latitude").alias("loc_latitude"), F.col("longitude").alias("loc_longitude"),
-                           F.col("ingested_at").alias("created_at"))
-    if existing is not None:
-        stored = existing.select("location_id", "location_name", F.col("country_iso3").alias("loc_country"),
-                                 F.col("latitude").alias("loc_latitude"), F.col("longitude").alias("loc_longitude"),
-                                 "created_at")
-        attrs = stored.unionByName(attrs.join(stored.select("location_id"), "location_id", "left_anti"))
+        matched = cut_lineage(_take_earliest(points, _stored_around(existing, points, radius_m), radius_m))
+        placed = matched.where("location IS NOT NULL").unionByName(_locate(matched.where("location IS NULL"), radius_m))
     # Back to the reports; a point holding a large share of them is salted across tasks.
-    with_point = (salted_join(located.select("staging_id", "latitude", "longitude"), point_loc,
-                              ["latitude", "longitude"], "n", "staging_id")
-                  .select("staging_id", "location_id", F.lit(True).alias("pt")))
-    without_point = reports.where(~has_point).select("staging_id", F.col("staging_id").alias("location_id"),
-                                                     F.lit(False).alias("pt"))
-    out = with_point.unionByName(without_point).join(attrs, "location_id", "left")
-    return out.select(
-        "staging_id", "location_id", (F.col("staging_id") == F.col("location_id")).alias("created"),
-        "location_name", F.col("loc_country").alias("country_iso3"),
-        F.when(F.col("pt"), F.col("loc_latitude")).alias("latitude"),
-        F.when(F.col("pt"), F.col("loc_longitude")).alias("longitude"),
-        (F.col("pt") & F.col("loc_latitude").isNotNull()).alias("geocoded"), "created_at")
+    # Checkpointed: the salted join reads it twice (hot-key scan and join).
+    with_point = salted_join(located.select("staging_id", *POINT), cut_lineage(placed.select(*POINT, "n", "location")),
+                             POINT, "n", "staging_id").select("staging_id", "location", F.lit(True).alias("geocoded"))
+    without_point = reports.where(~has_point).select("staging_id", own.alias("location"), F.lit(False).alias("geocoded"))
+    at = F.col("location")
+    return with_point.unionByName(without_point).select(
+        "staging_id", at["location_id"].alias("location_id"), (F.col("staging_id") == at["location_id"]).alias("created"),
+        at["location_name"].alias("location_name"), at["country_iso3"].alias("country_iso3"),
+        *[F.when(F.col("geocoded"), at[c]).alias(c) for c in POINT], "geocoded", at["created_at"].alias("created_at"))
