@@ -113,10 +113,16 @@ def validate(cleaned: DataFrame, stored_facts: DataFrame | None = None) -> DataF
 
     Rules: null event time; an end before the start, where rows have an ``event_time_end``; the key
     (event_time, event_id) already present among earlier rows of the batch or the stored facts.
+    Repeated keys are searched on the keys alone, so only rows that share one are shuffled whole.
     """
     ends_early = F.col("event_time_end") < F.col("event_time") if "event_time_end" in cleaned.columns else F.lit(False)
-    earlier = F.row_number().over(Window.partitionBy("event_time", "staging_id").orderBy("ingested_at"))
-    out = cleaned.withColumn("_dup_in_batch", earlier > 1)
+    key = ["event_time", "staging_id"]
+    shared = cut_lineage(cleaned.where(F.col("event_time").isNotNull()).groupBy(*key).count().where("count > 1").select(*key))
+    out = cleaned.withColumn("_dup_in_batch", F.lit(False))
+    if not shared.isEmpty():
+        earlier = F.row_number().over(Window.partitionBy(*key).orderBy("ingested_at"))
+        out = (out.join(bounded_broadcast(shared), key, "left_anti").unionByName(
+            cleaned.join(bounded_broadcast(shared), key, "left_semi").withColumn("_dup_in_batch", earlier > 1)))
     if stored_facts is not None:
         keys = stored_facts.select("event_time", F.col("event_id").alias("staging_id"), F.lit(True).alias("_stored"))
         out = out.join(keys.dropDuplicates(["event_time", "staging_id"]), ["event_time", "staging_id"], "left")
@@ -148,13 +154,17 @@ def upsert_event_types(dimension: DataFrame, triples: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- the load
 
-def load_frame(pending_rows: DataFrame, gazetteer: DataFrame, country_codes: DataFrame,
-               stored_facts: DataFrame | None = None) -> DataFrame:
-    """Everything the load writes, one row per pending staging row, checkpointed once."""
-    cleaned = validate(transform_staging(pending_rows, gazetteer, country_codes), stored_facts)
+def outcome() -> F.Column:
+    """The status of a row of ``validate``."""
+    return F.when(F.col("reject_reason").isNull(), F.lit("success")).otherwise(F.lit("error"))
+
+
+def load_frame(checked: DataFrame, gazetteer: DataFrame, country_codes: DataFrame) -> DataFrame:
+    """Everything the load writes but the payloads, one row per row of ``validate``, checkpointed once."""
+    cleaned = transform_staging(checked.drop("raw_json"), gazetteer, country_codes)
     ok = F.col("reject_reason").isNull()
     out = cleaned.withColumns({
-        "status": F.when(ok, F.lit("success")).otherwise(F.lit("error")),
+        "status": outcome(),
         "event_id": F.when(ok, F.col("staging_id")),
         "event_month": F.when(ok, month_date(F.col("event_time"))),
         "event_type_id": F.when(ok, type_id(F.col("disaster_group"), F.col("class_type"), F.col("disaster_subtype"))),
@@ -242,14 +252,14 @@ def append_new(df: DataFrame, path: str, keys: list[str], partition_by: str | No
 
     The stored table is probed with the batch's keys (broadcast when their count is within the bound),
     so it is scanned but never shuffled, and a key led by the partition column prunes partitions at run
-    time; only the stored keys the batch repeats - rows of an interrupted run - meet the batch in the
-    anti-join.
+    time; only where it holds some of them - rows of an interrupted run - does the batch pass an anti-join.
     """
     existing = read_or_none(df.sparkSession, path)
     if existing is not None:
         batch_keys = bounded_broadcast(df.select(*keys).distinct())
-        repeated = existing.select(*keys).join(batch_keys, keys, "left_semi")
-        df = df.join(repeated, keys, "left_anti").select(*df.columns)
+        repeated = cut_lineage(existing.select(*keys).join(batch_keys, keys, "left_semi"))
+        if not repeated.isEmpty():
+            df = df.join(bounded_broadcast(repeated), keys, "left_anti").select(*df.columns)
     writer = df.write.mode("append")
     if partition_by:
         # Rebalance on the partition column: rows of one value meet in few files, and adaptive execution
@@ -277,8 +287,10 @@ def run_load(spark: SparkSession, raw: DataFrame, ledger: DataFrame, gazetteer:
         full_ledger = full_ledger.unionByName(own)
     # Fact keys are staging ids, so a stored fact with a pending row's key was written by an interrupted
     # run of that same row: it is resumed (the keyed appends skip it), not rejected as a duplicate.
-    rows = failed(raw, full_ledger).select(*raw.columns) if retry_failed else pending(raw, full_ledger)
-    frame = load_frame(rows, gazetteer, country_codes)
+    ids = raw.select("staging_id")
+    ids = cut_lineage((failed(ids, full_ledger) if retry_failed else pending(ids, full_ledger)).select("staging_id").distinct())
+    checked = validate(raw.join(bounded_broadcast(ids), "staging_id", "left_semi"))
+    frame = load_frame(checked, gazetteer, country_codes)
     stored_locations = read_or_none(spark, os.path.join(warehouse, "location_dim"))
     locations = cut_lineage(location_assignments(frame, existing=stored_locations))
     types_path = os.path.join(warehouse, "event_type_dim")
@@ -291,7 +303,8 @@ def run_load(spark: SparkSession, raw: DataFrame, ledger: DataFrame, gazetteer:
     append_new(magnitude_rows(frame), os.path.join(warehouse, "magnitude_dim"), ["magnitude_id"])
     # The ledger is written last, so a run that was interrupted takes the same batch number when it is repeated.
     batch = full_ledger.agg(F.coalesce(F.max("batch_id"), F.lit(0)) + 1).first()[0]
-    append_new(audit_rows(frame, batch), os.path.join(warehouse, "source_audit_dim"), ["source_record_id", "batch_id"])
+    # Audit rows carry the payloads, straight from the staging table.
+    append_new(audit_rows(checked.withColumn("status", outcome()), batch), os.path.join(warehouse, "source_audit_dim"), ["source_record_id", "batch_id"])
     # event_month leads the key so the anti-join against stored facts reads only the batch's months.
     append_new(fact_rows(frame, locations), os.path.join(warehouse, "event_fact"),
                ["event_month", "event_id", "event_time"], partition_by="event_month")
