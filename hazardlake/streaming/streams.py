@@ -23,17 +23,14 @@ PACKET_WATERMARK = "7 days"
 
 
 def _file_stream(spark: SparkSession, path: str, max_files: int | None) -> DataFrame:
-    """A Parquet file stream over ``path``: a folder, or '<folder>/<glob>' to pick its files by name."""
-    folder, pattern = path, None
-    if path.endswith(".parquet") or any(ch in os.path.basename(path) for ch in "*?["):
-        folder, pattern = os.path.dirname(path), os.path.basename(path)
+    """A Parquet file stream over ``path``: a file, a folder of files, or a glob that picks some of them by name."""
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema).option("latestFirst", False)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    folder, name = os.path.split(path.rstrip("/"))
+    # A stream takes a plain path for a folder; as a glob, the name may stand for a single file as well.
+    return reader.parquet(path if any(ch in path for ch in "*?[{") else os.path.join(folder, f"{{{name}}}"))
 
 
 def stream_etl(spark: SparkSession, raw_path: str, ledger: DataFrame, gazetteer: DataFrame,

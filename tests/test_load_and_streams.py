@@ -172,3 +172,14 @@ def test_monthly_stream_replays_a_batch_that_was_not_committed(spark, data_root,
         commit.unlink()
     streams.stream_monthly(spark, raw, out, str(checkpoint))
     assert sorted(map(repr, streams.latest_snapshot(spark, out).collect())) == sorted(map(repr, first))
+
+
+def test_streams_read_a_table_of_several_files(spark, data_root, tmp_path):
+    whole = os.path.join(data_root, "sf0.001", "raw_events.parquet")
+    parts = str(tmp_path / "raw_events.parquet")
+    spark.read.parquet(whole).repartition(3).write.parquet(parts)
+    series = []
+    for i, path in enumerate((whole, parts)):
+        out = streams.stream_monthly(spark, path, str(tmp_path / f"series-{i}"), str(tmp_path / f"checkpoint-{i}"), max_files=2)
+        series.append(sorted(map(repr, streams.latest_snapshot(spark, out).collect())))
+    assert series[0] and series[0] == series[1]
