@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hazardlake.functions.geo import EARTH_RADIUS_M, grid_cell, haversine_m, neighbour_cells
 from hazardlake.operators.skew import salted_join
-from hazardlake.session import cut_lineage
+from hazardlake.session import cut_lineage, store_round
 from hazardlake.tables import bounded_broadcast
 
 DAY_MICROS = 86_400_000_000
@@ -63,7 +63,7 @@ def find_sequences(quakes: DataFrame) -> DataFrame:
     turn = F.struct((-F.col("magnitude")).alias("rank"), F.col("event_time").alias("since"), F.col("feature_id").alias("id"),
                     F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
     state = quakes.select(*columns).dropna().withColumn("turn", turn)
-    state = cut_lineage(state.withColumn("main", F.when(F.lit(False), F.col("turn"))))
+    state = store_round(state.withColumn("main", F.when(F.lit(False), F.col("turn"))))
     while (largest := _largest_window(state))[0] is not None:
         magnitude, meters, days = largest
         box = F.struct(grid_cell(F.col("latitude"), F.col("longitude"), meters).alias("cell"),
@@ -85,7 +85,7 @@ def find_sequences(quakes: DataFrame) -> DataFrame:
 
         found = F.array_min(F.filter("mains", takes_in))
         # A quake may still pass to a mainshock that is found later but comes before its present one.
-        state = cut_lineage(boxed.join(bounded_broadcast(cut_lineage(reach)), "box", "left").select(
+        state = store_round(boxed.join(bounded_broadcast(cut_lineage(reach)), "box", "left").select(
             *columns, "turn", F.least("main", found).alias("main")))
 
     members = state.select("feature_id", "event_time", F.col("main.id").alias("mainshock_id"), F.col("main.since").alias("since"))
