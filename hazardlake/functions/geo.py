@@ -59,3 +59,27 @@ def neighbour_cells(cell: Column) -> Column:
     return F.flatten(F.transform(offsets, lambda dx: F.flatten(F.transform(offsets, lambda dy: F.transform(
         offsets, lambda dz: F.struct((cell["cx"] + dx).alias("cx"), (cell["cy"] + dy).alias("cy"),
                                      (cell["cz"] + dz).alias("cz")))))))
+
+
+# Cubes along the side of a tile. A wider tile has fewer cubes at its border, but more that must be compared inside it.
+TILE_CUBES = 8
+
+
+def _tile(cell: Column, offset: tuple[int, int, int] = (0, 0, 0)) -> Column:
+    return F.struct(*[F.floor((cell[c] + d) / TILE_CUBES).alias(c) for c, d in zip(("cx", "cy", "cz"), offset)])
+
+
+def grid_tile(cell: Column) -> Column:
+    """The tile, a block of cubes, that holds the cube."""
+    return _tile(cell)
+
+
+def tiles_around(cell: Column) -> Column:
+    """The tiles that hold the 27 cubes around and including ``cell``: one for most cubes, up to 8 in a tile's corner."""
+    corners = [(dx, dy, dz) for dx in (-1, 1) for dy in (-1, 1) for dz in (-1, 1)]
+    return F.array_distinct(F.array(*[_tile(cell, corner) for corner in corners]))
+
+
+def are_neighbours(a: Column, b: Column) -> Column:
+    """Whether two cubes touch or are the same."""
+    return (F.abs(a["cx"] - b["cx"]) <= 1) & (F.abs(a["cy"] - b["cy"]) <= 1) & (F.abs(a["cz"] - b["cz"]) <= 1)

@@ -7,9 +7,10 @@ laid in cubes as wide as the radius, and the first open point of a cube creates
 around it holds an earlier open point. The open points it reaches never create one. Every round decides
 at least the earliest open point; each round is checkpointed to cut lineage.
 
-Created locations lie further apart than the radius, so a cube meets only a few of them however many
-points it holds: no pairs of points are built, and a report takes its location, name included, from the
-list of its cube.
+Neighbouring cubes meet in tiles, blocks of cubes wide enough that most cubes have all their neighbours in
+one tile. Created locations lie further apart than the radius, so a tile meets a bounded number of them however
+many points it holds: no pairs of points are built, and a report takes its location, name included, from the
+list of its tile.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazardlake.functions.geo import grid_cell, haversine_m, neighbour_cells
+from hazardlake.functions.geo import are_neighbours, grid_cell, grid_tile, haversine_m, neighbour_cells, tiles_around
 from hazardlake.operators.skew import salted_join
 from hazardlake.operators.spatial import within_radius
 from hazardlake.session import cut_lineage
@@ -48,27 +49,39 @@ def _location(created_at: str, location_id: str) -> F.Column:
                     "location_name", "country_iso3")
 
 
+def _near_tiles(rows: DataFrame) -> DataFrame:
+    """``rows`` once for each ``tile`` that holds a cube around their ``cell``."""
+    return rows.withColumn("tile", F.explode(tiles_around(F.col("cell"))))
+
+
 def _first_around(points: DataFrame) -> DataFrame:
     """The points that come first in their cube and in all cubes around it, as ``location`` and ``cell``."""
-    firsts = points.groupBy("cell").agg(F.min("own").alias("own"))
-    around = firsts.select("own", "cell", F.explode(neighbour_cells(F.col("cell"))).alias("near"))
-    here = F.min(F.when(F.col("cell") == F.col("near"), F.col("own")))
-    return (around.groupBy("near").agg(F.min("own").alias("first"), here.alias("location"))
-            .where("location.location_id = first.location_id").select("location", F.col("near").alias("cell")))
+    firsts = _near_tiles(points.groupBy("cell").agg(F.min("own").alias("location")))
+    together = firsts.groupBy("tile").agg(F.collect_list(F.struct("location", "cell")).alias("firsts"))
+
+    def comes_first(at):
+        around = F.filter("firsts", lambda other: are_neighbours(at["cell"], other["cell"]))
+        return (grid_tile(at["cell"]) == F.col("tile")) & (
+            F.array_min(around)["location"]["location_id"] == at["location"]["location_id"])
+
+    return together.select(F.inline(F.filter("firsts", comes_first)))
 
 
 def _take_earliest(points: DataFrame, locations: DataFrame, radius_m: float) -> DataFrame:
     """Every point with the earliest ``location`` within the radius, null where there is none."""
     # Size estimates do not see that the locations are fanned out; a merge join never broadcasts them.
-    near = (locations.select("location", F.explode(neighbour_cells(F.col("cell"))).alias("cell"))
-            .groupBy("cell").agg(F.collect_list("location").alias("near")).hint("merge"))
+    near = (_near_tiles(locations.select("location", "cell"))
+            .groupBy("tile").agg(F.collect_list(F.struct("location", "cell")).alias("near")).hint("merge"))
 
     def in_reach(at):
-        distance = haversine_m(F.col("latitude"), F.col("longitude"), at["latitude"], at["longitude"])
-        return (at["location_id"] == F.col("own.location_id")) | (distance <= radius_m)
-
-    return points.drop("location").join(near, "cell", "left").select(
-        *[c for c in points.columns if c != "location"], F.array_min(F.filter("near", in_reach)).alias("location"))
+        to = at["location"]
+        distance = haversine_m(F.col("latitude"), F.col("longitude"), to["latitude"], to["longitude"])
+        return are_neighbours(F.col("cell"), at["cell"]) & (
+            (to["location_id"] == F.col("own.location_id")) | (distance <= radius_m))
+
+    return points.drop("location").withColumn("tile", grid_tile(F.col("cell"))).join(near, "tile", "left").select(
+        *[c for c in points.columns if c != "location"],
+        F.array_min(F.filter("near", in_reach))["location"].alias("location"))
 
 
 def _stored_around(existing: DataFrame, points: DataFrame, radius_m: float) -> DataFrame:

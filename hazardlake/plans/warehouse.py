@@ -26,7 +26,7 @@ from hazardlake.functions.loss import parse_loss
 from hazardlake.operators.gazetteer import attach_country, attach_place, fill_coordinates
 from hazardlake.operators.locations import snap_locations
 from hazardlake.session import cut_lineage
-from hazardlake.tables import bounded_broadcast, read_or_none
+from hazardlake.tables import BROADCAST_ROW_LIMIT, bounded_broadcast, read_or_none
 
 TRIPLE = ("disaster_group", "disaster_type", "disaster_subtype")
 NULL_EVENT_TIME = "null_event_time"
@@ -269,6 +269,19 @@ def append_new(df: DataFrame, path: str, keys: list[str], partition_by: str | No
     writer.parquet(path)
 
 
+def rows_to_load(raw: DataFrame, ledger: DataFrame, retry_failed: bool = False) -> DataFrame:
+    """The pending rows, or with ``retry_failed`` those whose every earlier attempt failed.
+
+    Whole rows carry payloads, so they are shuffled only where both the tried and the chosen ids are many.
+    """
+    tried = ledger.select("staging_id")
+    if not retry_failed and tried.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT:
+        return pending(raw.where("staging_id IS NOT NULL"), F.broadcast(cut_lineage(tried)))
+    ids = raw.select("staging_id")
+    ids = cut_lineage((failed(ids, ledger) if retry_failed else pending(ids, ledger)).select("staging_id").distinct())
+    return raw.join(bounded_broadcast(ids), "staging_id", "left_semi")
+
+
 def run_load(spark: SparkSession, raw: DataFrame, ledger: DataFrame, gazetteer: DataFrame,
              country_codes: DataFrame, warehouse: str, results_path: str | None = None,
              retry_failed: bool = False) -> DataFrame:
@@ -287,9 +300,7 @@ def run_load(spark: SparkSession, raw: DataFrame, ledger: DataFrame, gazetteer:
         full_ledger = full_ledger.unionByName(own)
     # Fact keys are staging ids, so a stored fact with a pending row's key was written by an interrupted
     # run of that same row: it is resumed (the keyed appends skip it), not rejected as a duplicate.
-    ids = raw.select("staging_id")
-    ids = cut_lineage((failed(ids, full_ledger) if retry_failed else pending(ids, full_ledger)).select("staging_id").distinct())
-    checked = validate(raw.join(bounded_broadcast(ids), "staging_id", "left_semi"))
+    checked = validate(rows_to_load(raw, full_ledger, retry_failed))
     frame = load_frame(checked, gazetteer, country_codes)
     stored_locations = read_or_none(spark, os.path.join(warehouse, "location_dim"))
     locations = cut_lineage(location_assignments(frame, existing=stored_locations))

@@ -3,6 +3,10 @@
 import random
 from datetime import datetime, timedelta
 
+from pyspark.sql import functions as F
+
+from hazardlake.functions.geo import grid_cell, grid_tile, neighbour_cells
+from hazardlake.operators import locations
 from hazardlake.operators.locations import SNAP_COLUMNS, snap_locations
 from tests.test_brute_force import haversine
 
@@ -53,3 +57,12 @@ def test_stored_locations_come_first(spark):
 
 def test_no_reports(spark):
     assert snap_locations(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_scattered_points_are_seldom_copied(spark):
+    """Every cube around a point lies in a tile that gets the point, and most points go to one or two tiles."""
+    at = spark.range(2000).select("id", grid_cell(F.rand(1) * 180 - 90, F.rand(2) * 360 - 180, 1000.0).alias("cell")).localCheckpoint()
+    copies = locations._near_tiles(at).select("id", "tile")
+    needed = at.select("id", F.explode(neighbour_cells(F.col("cell"))).alias("near")).select("id", grid_tile(F.col("near")).alias("tile"))
+    assert sorted(copies.collect()) == sorted(needed.distinct().collect())
+    assert copies.count() < 2.5 * at.count()

@@ -25,6 +25,12 @@ def test_parse_loss_cases(spark):
                    None, None, None, None, 3500000, -3200000, 1000000, 500, None, None]
 
 
+def test_parse_loss_trims_each_text_once(spark):
+    """One trim for the text and one for the number before its suffix, however often the rules look at them."""
+    parsed = spark.createDataFrame([("5K",)], "t string").select(loss.parse_loss(F.col("t")).alias("usd"))
+    assert parsed._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace(") == 2
+
+
 def test_parse_loss_rounded_cases(spark):
     values = ["4.1M", "10.9", "12", " 12 ", "12.00", "5D", "2.5K", "0.0005K", "1.5 ", "", None, "inf M", "3M"]
     got = apply(spark, values, loss.parse_loss_rounded)

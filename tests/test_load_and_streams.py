@@ -142,6 +142,17 @@ def plan_text(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_first_load_shuffles_no_payloads(spark, monkeypatch):
+    """More reports than a broadcast may hold, none or one of them tried before."""
+    monkeypatch.setattr("hazardlake.tables.BROADCAST_ROW_LIMIT", 10)
+    monkeypatch.setattr(wh, "BROADCAST_ROW_LIMIT", 10)
+    raw = spark.range(50).select(F.col("id").alias("staging_id"), F.lit("{}").alias("raw_json"))
+    for tried in (0, 1):
+        chosen = wh.rows_to_load(raw, spark.range(tried).select(F.col("id").alias("staging_id")))
+        assert "SortMergeJoin" not in plan_text(chosen)
+        assert sorted(r["staging_id"] for r in chosen.collect()) == list(range(tried, 50))
+
+
 @pytest.mark.parametrize("name", ["monthly_by_group", "kpi_totals", "geocode", "radius_join", "duplicate_pairs",
                                   "transform_staging", "extract_paragraphs", "context_batches", "parse_model_output",
                                   "build_packets", "top_search_hits", "join_quake_losses", "normalize_packets",
