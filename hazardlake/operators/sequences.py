find_aftershocks: read only undecided quakes in each round

Symptom: Every round of find_aftershocks read and stored all quakes again, although most already had their final mainshock.
Evidence: Over 154,345 quakes it read 9,532,792 rows and shuffled 348 MB; a quake was read three times a round.
Fix: Quakes whose mainshock can no longer change are stored apart and left out of later rounds, and the next window is worked out while a round is written.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1146 -> 995 s, shuffle 1.54 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 6.29 -> 1.63 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 303 -> 303 MB; at 6 GB of input CPU 3024 -> 1464 s, shuffle 3.18 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 37.32 -> 7.57 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 1124 -> 761 s, shuffle 1.54 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 6.29 -> 1.63 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 303 -> 303 MB.

@@ -9,12 +9,15 @@ table of pairs is built, however dense a place is.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row
+import math
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hazardlake.functions.geo import EARTH_RADIUS_M, grid_cell, haversine_m, neighbour_cells
 from hazardlake.operators.skew import salted_join
-from hazardlake.session import cut_lineage, store_round
+from hazardlake.session import cut_lineage, fresh_folder
 from hazardlake.tables import bounded_broadcast
 
 DAY_MICROS = 86_400_000_000
@@ -38,13 +41,26 @@ def window_days(magnitude: Column) -> Column:
     return F.when(magnitude >= LARGE, F.pow(F.lit(10.0), 0.032 * magnitude + 2.7389)).otherwise(_days_below_large(magnitude))
 
 
-def _largest_window(quakes: DataFrame) -> Row:
-    """The largest magnitude among quakes without a sequence, and the reach in metres and days of any up to it; nulls when none is left."""
-    top = F.max("magnitude")
+def _store(quakes: DataFrame, previous: float = math.inf) -> tuple[DataFrame, dict[str, float | None]]:
+    """One round's quakes, stored as Parquet by ``stage``, and the largest window still open.
+
+    An open quake has no mainshock yet. A taken one may still pass to a mainshock that is found later but comes before its
+    present one. A settled one cannot: its mainshock is larger than ``previous``, the largest magnitude open before the round.
+
+    The window is the largest magnitude of the open quakes and the reach in metres and days of any up to it; the magnitude is
+    null when none is open. It is worked out while the quakes are written, which saves reading them once more.
+    """
+    top = F.max(F.when(F.col("main").isNull(), F.col("magnitude")))
     days = F.greatest(window_days(top), _days_below_large(F.least(top, F.lit(LARGE))))
-    return quakes.where("main IS NULL").agg(
-        top, F.greatest(F.lit(1.0), F.least(window_m(top), F.lit(2 * EARTH_RADIUS_M))),
-        F.greatest(F.lit(0.001), F.least(days, F.lit(LONGEST_DAYS)))).first()
+    largest = Observation()
+    measured = quakes.observe(
+        largest, top.alias("magnitude"), F.greatest(F.lit(1.0), F.least(window_m(top), F.lit(2 * EARTH_RADIUS_M))).alias("meters"),
+        F.greatest(F.lit(0.001), F.least(days, F.lit(LONGEST_DAYS))).alias("days"))
+    staged = measured.withColumn("stage", F.when(F.col("main").isNull(), "open").when(
+        F.col("main.rank") < F.lit(-previous), "settled").otherwise("taken"))
+    path = fresh_folder(quakes.sparkSession, "round")
+    staged.write.partitionBy("stage").parquet(path)
+    return quakes.sparkSession.read.schema(staged.schema).parquet(path), largest.get
 
 
 def _around(cell: Column, bucket: Column) -> Column:
@@ -63,14 +79,16 @@ def find_sequences(quakes: DataFrame) -> DataFrame:
     turn = F.struct((-F.col("magnitude")).alias("rank"), F.col("event_time").alias("since"), F.col("feature_id").alias("id"),
                     F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
     state = quakes.select(*columns).dropna().withColumn("turn", turn)
-    state = store_round(state.withColumn("main", F.when(F.lit(False), F.col("turn"))))
-    while (largest := _largest_window(state))[0] is not None:
-        magnitude, meters, days = largest
+    state, largest = _store(state.withColumn("main", F.when(F.lit(False), F.col("turn"))))
+    settled = []
+    while (magnitude := largest["magnitude"]) is not None:
+        meters, days = largest["meters"], largest["days"]
+        settled.append(state.where("stage = 'settled'"))
         box = F.struct(grid_cell(F.col("latitude"), F.col("longitude"), meters).alias("cell"),
                        F.floor(F.unix_micros("event_time") / F.lit(days * DAY_MICROS)).alias("bucket"))
-        boxed = state.withColumn("box", box)
+        boxed = state.where("stage <> 'settled'").withColumn("box", box)
         # Much smaller quakes have much smaller windows; they wait for smaller boxes.
-        firsts = boxed.where(F.col("main").isNull() & (F.col("magnitude") >= magnitude - 1)).groupBy("box").agg(F.min("turn").alias("turn"))
+        firsts = boxed.where((F.col("stage") == "open") & (F.col("magnitude") >= magnitude - 1)).groupBy("box").agg(F.min("turn").alias("turn"))
         mains = (firsts.select("turn", "box", F.explode(_around(F.col("box.cell"), F.col("box.bucket"))).alias("near"))
                  .groupBy("near").agg(F.min("turn").alias("first"), F.min(F.when(F.col("box") == F.col("near"), F.col("turn"))).alias("own"))
                  .where(F.col("own") == F.col("first")))
@@ -84,12 +102,13 @@ def find_sequences(quakes: DataFrame) -> DataFrame:
             return (m["id"] == F.col("feature_id")) | ((m < F.col("turn")) & (apart <= window_days(-m["rank"])) & near)
 
         found = F.array_min(F.filter("mains", takes_in))
-        # A quake may still pass to a mainshock that is found later but comes before its present one.
-        state = store_round(boxed.join(bounded_broadcast(cut_lineage(reach)), "box", "left").select(
-            *columns, "turn", F.least("main", found).alias("main")))
+        state, largest = _store(boxed.join(bounded_broadcast(cut_lineage(reach)), "box", "left").select(
+            *columns, "turn", F.least("main", found).alias("main")), magnitude)
 
-    members = state.select("feature_id", "event_time", F.col("main.id").alias("mainshock_id"), F.col("main.since").alias("since"))
-    sizes = members.groupBy("mainshock_id").agg(F.count(F.lit(1)).alias("sequence_size")).withColumn("rows", F.col("sequence_size"))
+    members = reduce(DataFrame.unionByName, settled, state).select(
+        "feature_id", "event_time", F.col("main.id").alias("mainshock_id"), F.col("main.since").alias("since"))
+    # Checkpointed: the salted join reads it more than once.
+    sizes = cut_lineage(members.groupBy("mainshock_id").agg(F.count(F.lit(1)).alias("sequence_size"))).withColumn("rows", F.col("sequence_size"))
     role = (F.when(F.col("feature_id") == F.col("mainshock_id"), "mainshock")
             .when(F.col("event_time") < F.col("since"), "foreshock").otherwise("aftershock"))
     return salted_join(members, sizes, ["mainshock_id"], "rows", "feature_id").select(

@@ -4,6 +4,7 @@ import datetime
 import math
 import random
 
+from hazardlake.operators import sequences
 from hazardlake.operators.sequences import find_sequences
 from tests.test_nearest import distance
 
@@ -54,3 +55,15 @@ def test_odd_quakes(spark):
     check(spark, [("a", START, -900.0, 0.0, 0.0), ("b", START, 0.0, 0.0, 0.0), ("c", START + day, -0.0, 50.0, 0.0)])
     lacking = [("a", None, 5.0, 0.0, 0.0), ("b", START, None, 0.0, 0.0), ("c", START, math.nan, 0.0, 0.0), (None, START, 5.0, 0.0, 0.0)]
     assert find_sequences(spark.createDataFrame(lacking, DDL)).count() == 0
+
+
+def test_settled_quakes_are_not_stored_again(spark, monkeypatch):
+    """A made-up large quake with aftershocks, and ever smaller ones far away that take more rounds."""
+    hour, stored = datetime.timedelta(hours=1), []
+    quakes = [("main", START, 8.0, 0.0, 0.0), *[(f"after{i}", START + i * hour, 3.0, 0.0, 0.0) for i in range(1, 50)]]
+    quakes += [(f"far{i}", START, 7.0 - i, 60.0, 20.0 * i) for i in range(6)]
+    store = sequences._store
+    monkeypatch.setattr(sequences, "_store", lambda *a: stored.append(store(*a)) or stored[-1])
+    check(spark, quakes)
+    rows = [quakes.count() for quakes, _ in stored]
+    assert len(rows) > 4 and rows[0] == len(quakes) and max(rows[3:]) < 10
